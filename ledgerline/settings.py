@@ -97,3 +97,8 @@ AUDIT_RETRY = "RetrySubmission"
 
 # Gauge names: submission-item.<status in lower case>.count
 GAUGE_TEMPLATE = "submission-item.{status}.count"
+
+# Addressing of file-ready messages to the exchange (deployment settings).
+INFORMATION_TYPE = "information-type"
+RECIPIENT_OR_SENDER = "dms-submission"
+LOCATION_PREFIX = ""
