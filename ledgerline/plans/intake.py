@@ -10,6 +10,7 @@ the same batch adds nothing.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,6 +166,18 @@ def intake_decisions(admitted: DataFrame, requests: DataFrame, ledger: DataFrame
     )
 
 
+def _other_batches(spark: SparkSession, folder: str, batch_id: str) -> DataFrame | None:
+    """Rows written by earlier batches (any batch but ``batch_id``), or None."""
+    if not _exists(spark, folder):
+        return None
+    rows = spark.read.parquet(folder)
+    return rows.where(F.col("batch").cast("string") != F.lit(batch_id)).drop("batch")
+
+
+def _write_batch(df: DataFrame, folder: str, batch_id: str) -> None:
+    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+
 def run_intake(
     spark: SparkSession,
     requests: DataFrame,
@@ -173,6 +186,7 @@ def run_intake(
     as_of: datetime = settings.DEFAULT_AS_OF,
     out_dir: str | None = None,
     store_root: str | None = None,
+    batch_id: str = "0",
 ) -> DataFrame:
     """Admit one batch; with ``out_dir`` also store, record and audit it.
 
@@ -180,25 +194,31 @@ def run_intake(
     ``ledger`` (appended Submitted rows), ``audit_submissions``,
     ``rejected_requests`` (quarantine) and, unless ``store_root`` is given,
     ``objects`` holding the packages at ``sdes/<owner>/<correlation_id>.zip``.
-    Deliveries already in ``intake_results`` are skipped, and keys accepted
-    by earlier runs count as taken, so a rerun adds nothing.
+
+    Every output of a batch lives in its own ``batch=<batch_id>`` folder and
+    is overwritten as a whole, so replaying a batch (after a failure, or by
+    rerunning it) rewrites the same rows instead of adding more. Deliveries
+    handled by other batches are skipped, and keys they accepted count as
+    taken. Package paths and bytes are fixed per request, so rewriting a
+    package is harmless.
     """
-    results_path = f"{out_dir}/intake_results" if out_dir else None
-    ledger_path = f"{out_dir}/ledger" if out_dir else None
     previous = None
-    if results_path and _exists(spark, results_path):
-        previous = spark.read.parquet(results_path)
-        requests = requests.join(previous.select("request_id"), "request_id", "left_anti")
-        parts = parts.join(previous.select("request_id"), "request_id", "left_anti")
-    if ledger_path and _exists(spark, ledger_path):
-        ledger = ledger.select(*LEDGER_COLUMNS).unionByName(spark.read.parquet(ledger_path).select(*LEDGER_COLUMNS))
+    if out_dir:
+        previous = _other_batches(spark, f"{out_dir}/intake_results", batch_id)
+        earlier_rows = _other_batches(spark, f"{out_dir}/ledger", batch_id)
+        if previous is not None:
+            requests = requests.join(previous.select("request_id"), "request_id", "left_anti")
+            parts = parts.join(previous.select("request_id"), "request_id", "left_anti")
+        if earlier_rows is not None:
+            ledger = ledger.select(*LEDGER_COLUMNS).unionByName(earlier_rows.select(*LEDGER_COLUMNS))
     admitted = validation.admit_requests(requests, parts)
     decisions = intake_decisions(admitted, requests, ledger)
     result = decisions.select("request_id", "owner", "accepted", "id", "correlation_id", "errors")
     if not out_dir:
-        return result if previous is None else previous.unionByName(result)
+        return result
 
     decisions = decisions.checkpoint(eager=True)
+    result = decisions.select("request_id", "owner", "accepted", "id", "correlation_id", "errors")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BINARY_BATCH_ROWS)
     chosen = decisions.where("accepted").select("request_id", "id", "correlation_id")
     typed = admitted.where("accepted").select(
@@ -227,11 +247,11 @@ def run_intake(
         F.col("received_at").alias("last_updated"),
         F.lit(None).cast("timestamp").alias("locked_at"),
     )
-    rows.select(*LEDGER_COLUMNS).write.mode("append").parquet(ledger_path)
-    packaging.submission_audit_events(rows, reqs.drop("id", "correlation_id")).write.mode("append").parquet(f"{out_dir}/audit_submissions")
-    decisions.where(~F.col("accepted")).select("request_id", "owner", "errors").write.mode("append").parquet(f"{out_dir}/rejected_requests")
-    result.write.mode("append").parquet(results_path)
-    return spark.read.parquet(results_path)
+    _write_batch(rows.select(*LEDGER_COLUMNS), f"{out_dir}/ledger", batch_id)
+    _write_batch(packaging.submission_audit_events(rows, reqs.drop("id", "correlation_id")), f"{out_dir}/audit_submissions", batch_id)
+    _write_batch(decisions.where(~F.col("accepted")).select("request_id", "owner", "errors"), f"{out_dir}/rejected_requests", batch_id)
+    _write_batch(result, f"{out_dir}/intake_results", batch_id)
+    return spark.read.parquet(f"{out_dir}/intake_results").drop("batch")
 
 
 def intake_batch(
@@ -241,6 +261,11 @@ def intake_batch(
     out_dir: str | None = None,
     store_root: str | None = None,
 ) -> DataFrame:
-    """One row per delivery: accepted, id, correlation id and errors."""
+    """One row per delivery: accepted, id, correlation id and errors.
+
+    The batch is tagged by its input folder, so rerunning the same input
+    into the same ``out_dir`` rewrites its own outputs and adds nothing.
+    """
     requests, parts = _inputs(spark, tables_dir)
-    return run_intake(spark, requests, parts, scanned_ledger(spark, tables_dir), as_of, out_dir, store_root)
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return run_intake(spark, requests, parts, scanned_ledger(spark, tables_dir), as_of, out_dir, store_root, batch_id=f"t{tag}")

@@ -22,6 +22,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def table_glob(tables_dir: str, name: str) -> str:
+    """A pattern matching exactly one table file.
+
+    A streaming file source reads folders or patterns, not single files; the
+    one-character class turns the file name into a pattern without widening it.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.[p]arquet"
+
+
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder (or file) of Parquet files of one input table as a stream."""
     use_utc(spark)
