@@ -22,7 +22,8 @@ from ledgerline.functions.text import absent
 from ledgerline.operators import packaging, validation
 from ledgerline.plans.common import scanned_ledger
 from ledgerline.schemas import LEDGER_COLUMNS
-from ledgerline.sources.tables import read_table
+from ledgerline.session import cut
+from ledgerline.sources.tables import read_table, spread
 
 DUPLICATE_ERROR = "submissionReference: " + settings.ERR_DUPLICATE_KEY
 
@@ -31,12 +32,12 @@ DUPLICATE_ERROR = "submissionReference: " + settings.ERR_DUPLICATE_KEY
 BINARY_BATCH_ROWS = "64"
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables_dir, "requests"), read_table(spark, tables_dir, "request_parts")
+def load_requests(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return spread(read_table(spark, tables_dir, "requests")), spread(read_table(spark, tables_dir, "request_parts"))
 
 
 def assemble_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    requests, parts = _inputs(spark, tables_dir)
+    requests, parts = load_requests(spark, tables_dir)
     return packaging.assemble_requests(requests, parts)
 
 
@@ -45,11 +46,11 @@ def validate_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.validate_attachments(*_inputs(spark, tables_dir))
+    return validation.validate_attachments(*load_requests(spark, tables_dir))
 
 
 def screen_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.screen_forms(*_inputs(spark, tables_dir))
+    return validation.screen_forms(*load_requests(spark, tables_dir))
 
 
 def admit_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,7 +60,7 @@ def admit_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     fields, rejected ones to ``<out_dir>/rejected_requests``, one row per
     error.
     """
-    requests, parts = _inputs(spark, tables_dir)
+    requests, parts = load_requests(spark, tables_dir)
     admitted = validation.admit_requests(requests, parts)
     if out_dir:
         typed = validation.distinct_requests(requests).join(
@@ -72,11 +73,11 @@ def admit_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def intake_rejection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.intake_rejection_report(validation.admit_requests(*_inputs(spark, tables_dir)))
+    return validation.intake_rejection_report(validation.admit_requests(*load_requests(spark, tables_dir)))
 
 
 def intake_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.intake_daily_summary(validation.admit_requests(*_inputs(spark, tables_dir)))
+    return validation.intake_daily_summary(validation.admit_requests(*load_requests(spark, tables_dir)))
 
 
 def accepted_assembled(requests: DataFrame, parts: DataFrame, admitted: DataFrame) -> DataFrame:
@@ -89,9 +90,14 @@ def accepted_assembled(requests: DataFrame, parts: DataFrame, admitted: DataFram
     return packaging.assemble_requests(reqs, prts).join(accepted, "request_id")
 
 
+def admitted_once(requests: DataFrame, parts: DataFrame) -> DataFrame:
+    """Admission results, computed once and kept for the branches that reuse them."""
+    return cut(validation.admit_requests(requests, parts))
+
+
 def submission_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    requests, parts = _inputs(spark, tables_dir)
-    admitted = validation.admit_requests(requests, parts)
+    requests, parts = load_requests(spark, tables_dir)
+    admitted = admitted_once(requests, parts)
     assembled = accepted_assembled(requests, parts, admitted)
     return assembled.select(
         "request_id", packaging.submission_mark(F.col("form"), F.col("attachments"), F.col("submission_mark")).alias("submission_mark")
@@ -108,8 +114,8 @@ def assign_identifiers(df: DataFrame) -> DataFrame:
 
 def metadata_documents(spark: SparkSession, tables_dir: str, as_of: datetime = settings.DEFAULT_AS_OF) -> DataFrame:
     """One routing XML document per accepted request, under its assigned id."""
-    requests, parts = _inputs(spark, tables_dir)
-    assembled = assign_identifiers(accepted_assembled(requests, parts, validation.admit_requests(requests, parts)))
+    requests, parts = load_requests(spark, tables_dir)
+    assembled = assign_identifiers(accepted_assembled(requests, parts, admitted_once(requests, parts)))
     contents = packaging.package_contents(assembled, as_of)
     return contents.select("request_id", "id", "correlation_id", F.col("metadata_xml").alias("xml"))
 
@@ -123,8 +129,8 @@ def build_packages_for(spark: SparkSession, assembled: DataFrame, as_of: datetim
 
 def build_packages(spark: SparkSession, tables_dir: str, as_of: datetime = settings.DEFAULT_AS_OF) -> DataFrame:
     """The entries of every accepted request's package, under its assigned id."""
-    requests, parts = _inputs(spark, tables_dir)
-    assembled = assign_identifiers(accepted_assembled(requests, parts, validation.admit_requests(requests, parts)))
+    requests, parts = load_requests(spark, tables_dir)
+    assembled = assign_identifiers(accepted_assembled(requests, parts, admitted_once(requests, parts)))
     return build_packages_for(spark, assembled, as_of)
 
 
@@ -211,7 +217,7 @@ def run_intake(
             parts = parts.join(previous.select("request_id"), "request_id", "left_anti")
         if earlier_rows is not None:
             ledger = ledger.select(*LEDGER_COLUMNS).unionByName(earlier_rows.select(*LEDGER_COLUMNS))
-    admitted = validation.admit_requests(requests, parts)
+    admitted = admitted_once(requests, parts)
     decisions = intake_decisions(admitted, requests, ledger)
     result = decisions.select("request_id", "owner", "accepted", "id", "correlation_id", "errors")
     if not out_dir:
@@ -266,6 +272,6 @@ def intake_batch(
     The batch is tagged by its input folder, so rerunning the same input
     into the same ``out_dir`` rewrites its own outputs and adds nothing.
     """
-    requests, parts = _inputs(spark, tables_dir)
+    requests, parts = load_requests(spark, tables_dir)
     tag = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return run_intake(spark, requests, parts, scanned_ledger(spark, tables_dir), as_of, out_dir, store_root, batch_id=f"t{tag}")

@@ -17,7 +17,7 @@ from ledgerline import settings
 from ledgerline.operators import lifecycle, messages
 from ledgerline.plans.common import AS_OF_SQL, scanned_ledger, with_ledger
 from ledgerline.sources import notifications as feed
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, spread
 
 
 def _write(df: DataFrame, out_dir: str | None, name: str) -> None:
@@ -26,7 +26,7 @@ def _write(df: DataFrame, out_dir: str | None, name: str) -> None:
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.classify_feed(read_table(spark, tables_dir, "notification_feed"))
+    return feed.classify_feed(spread(read_table(spark, tables_dir, "notification_feed")))
 
 
 def ingest_notifications(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

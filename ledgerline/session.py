@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -57,3 +57,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Materialise a small intermediate result in the checkpoint folder.
+
+    Used where several branches of a job reuse one expensive, compact result
+    (per-request validation outcomes, for instance): it is computed once,
+    stored reliably, and its lineage no longer reaches back to the raw files.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

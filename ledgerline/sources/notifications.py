@@ -38,9 +38,12 @@ def classify_feed(feed: DataFrame) -> DataFrame:
     optional ``failureReason`` is absent, null or a string.
     """
     body = F.regexp_replace(F.col("body"), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    parsed = feed.withColumn("_trimmed", body).withColumn(
-        "_doc",
-        F.when(F.col("_trimmed").startswith("{") & F.col("_trimmed").endswith("}"), F.expr("try_parse_json(_trimmed)")),
+    trimmed = feed.select("seq", "received_at", "body", body.alias("_trimmed"))
+    parsed = trimmed.select(
+        "seq",
+        "received_at",
+        "body",
+        F.when(F.col("_trimmed").startswith("{") & F.col("_trimmed").endswith("}"), F.expr("try_parse_json(_trimmed)")).alias("_doc"),
     )
     is_object = F.coalesce(F.expr("schema_of_variant(_doc)").startswith("OBJECT"), F.lit(False))
     strings_ok = F.lit(True)
@@ -54,16 +57,17 @@ def classify_feed(feed: DataFrame) -> DataFrame:
         .when(~(strings_ok & reason_ok), F.lit(MISSING_FIELD))
         .when(~kind_ok, F.lit(UNKNOWN_KIND))
     )
-    return parsed.select(
-        "seq",
-        "received_at",
-        "body",
+    info = F.struct(
         F.when(is_object, _field_string("notification")).alias("notification"),
         F.when(is_object, _field_string("filename")).alias("filename"),
         F.when(is_object, _field_string("correlationID")).alias("correlation_id"),
         F.when(is_object & (reason_type == F.lit("STRING")), _field_string("failureReason")).alias("failure_reason"),
         reason.alias("reason"),
     )
+    # The fields come out of a generator: a filter on them cannot be pushed
+    # below it, so the body is parsed once per row instead of once for every
+    # reference in a pushed-down predicate.
+    return parsed.select("seq", "received_at", "body", F.inline(F.array(info)))
 
 
 def valid_notifications(classified: DataFrame) -> DataFrame:
