@@ -40,6 +40,11 @@ EVENT = T.StructType(
         T.StructField("notification", T.StringType()),
         T.StructField("failure_reason", T.StringType()),
         T.StructField("user", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("failure_type", T.StringType()),
+        T.StructField("created", T.TimestampType()),
+        T.StructField("last_updated", T.TimestampType()),
+        T.StructField("locked_at", T.TimestampType()),
     ]
 )
 
@@ -69,7 +74,13 @@ FINAL = "final"
 
 # Order of events at the same instant: creation first, then answers,
 # notifications and retries.
-RANK = {"intake": 0, "send": 1, "notification": 2, "retry": 3}
+RANK = {"snapshot": -1, "intake": 0, "send": 1, "notification": 2, "retry": 3}
+
+# Fields of a submission's state, as kept between events.
+STATE_FIELDS = [
+    "correlation_id", "owner", "id", "callback_url", "location", "content_length", "content_md5",
+    "failure_type", "failure_reason", "created", "locked_at", "last_updated", "to_status",
+]
 
 
 def _event(df: DataFrame, kind: str, at: str, **cols) -> DataFrame:
@@ -90,6 +101,18 @@ def _event(df: DataFrame, kind: str, at: str, **cols) -> DataFrame:
     return df.select(*out)
 
 
+def snapshot_events(ledger: DataFrame) -> DataFrame:
+    """Stored ledger rows as events that set a submission's whole state."""
+    return _event(
+        ledger,
+        "snapshot",
+        "last_updated",
+        location=F.col("object_summary.location"),
+        content_length=F.col("object_summary.content_length"),
+        content_md5=F.col("object_summary.content_md5"),
+    )
+
+
 def intake_events(accepted: DataFrame) -> DataFrame:
     """``accepted`` has request_id, owner, id, correlation_id, callback_url, received_at."""
     return _event(
@@ -117,17 +140,20 @@ def retry_events(retries: DataFrame, keys: DataFrame) -> DataFrame:
 class SubmissionFold:
     """The lifecycle state machine for one submission, fed its events in order."""
 
-    def __init__(self, as_of: datetime):
-        moment = pd.Timestamp(as_of)
-        self.end = moment.tz_convert(None) if moment.tzinfo else moment
+    def __init__(self, as_of: datetime | None, row: dict | None = None, steps: int = 0):
+        if as_of is not None:
+            moment = pd.Timestamp(as_of)
+            self.end = moment.tz_convert(None) if moment.tzinfo else moment
         self.lock = pd.Timedelta(settings.LOCK_TTL)
         self.timeout = pd.Timedelta(settings.ITEM_TIMEOUT)
         self.retention = pd.Timedelta(settings.RETENTION)
-        self.row: dict | None = None
+        self.row: dict | None = row
+        self.steps = steps
         self.changes: list[dict] = []
 
     def emit(self, at, old, new, cause) -> None:
-        self.changes.append({**self.row, "step": len(self.changes) + 1, "at": at, "from_status": old, "to_status": new, "cause": cause})
+        self.steps += 1
+        self.changes.append({**self.row, "step": self.steps, "at": at, "from_status": old, "to_status": new, "cause": cause})
 
     def clock(self, now) -> None:
         """Fire the timeout and expiry that fall due by ``now``."""
@@ -146,6 +172,15 @@ class SubmissionFold:
         at = e.at
         self.clock(at)
         row = self.row
+        if e.kind == "snapshot":
+            self.row = {
+                "correlation_id": e.correlation_id, "owner": e.owner, "id": e.id, "callback_url": e.callback_url,
+                "location": e.location, "content_length": e.content_length, "content_md5": e.content_md5,
+                "failure_type": e.failure_type, "failure_reason": e.failure_reason, "created": e.created,
+                "locked_at": None if pd.isna(e.locked_at) else e.locked_at, "last_updated": e.last_updated,
+                "to_status": e.status,
+            }
+            return
         if e.kind == "intake":
             if row is None:
                 self.row = {

@@ -86,3 +86,56 @@ def test_intake_stream_matches_batch(spark, small_dir, scratch):
     assert same(streamed, intake.intake_batch(spark, small_dir))
     accepted = streamed.where("accepted").count()
     assert spark.read.parquet(f"{out}/ledger").count() == accepted
+
+
+def test_dispatch_stream_matches_outboxes(spark, sf_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators import messages
+    from ledgerline.streaming import dispatch
+
+    src = os.path.join(scratch, "ledger")
+    paths = split_table(sf_dir, "ledger", src, 2)
+    later = hold_back(paths, 1)
+    out = os.path.join(scratch, "dispatch")
+    run_to_end(dispatch.start_dispatch_stream(spark, src, out))
+    for aside, path in later:
+        os.rename(aside, path)
+    run_to_end(dispatch.start_dispatch_stream(spark, src, out))
+    ledger = scanned_ledger(spark, sf_dir)
+    got = dispatch.messages_written(spark, out)
+    want_ready = messages.file_ready_outbox(ledger).select("correlation_id")
+    want_cb = messages.callback_outbox(ledger).select("correlation_id")
+    assert same(got.where(F.col("channel") == "file_ready").select("correlation_id"), want_ready)
+    assert same(got.where(F.col("channel") == "callback").select("correlation_id"), want_cb)
+
+
+def test_lifecycle_stream_late_notification_and_retry(spark, scratch):
+    from datetime import datetime
+
+    import pyarrow as pa
+
+    from ledgerline import schemas
+    from ledgerline.streaming import lifecycle
+
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(tables)
+    t = datetime(2024, 1, 20, 10, 0, 0)
+    summary = {"location": "sdes/svc/c1.zip", "content_length": 10, "content_md5": "aGFzaA==", "last_modified": t}
+    ledger = [
+        {"id": "ABCDEFGHIJKL", "owner": "svc", "callback_url": "http://svc.mdtp/cb", "status": "Completed", "object_summary": summary,
+         "failure_type": None, "failure_reason": None, "correlation_id": "c1", "created": t, "last_updated": t, "locked_at": None},
+    ]
+    later = datetime(2024, 1, 21, 10, 0, 0)
+    # Made-up exchange notifications and an operator retry for the test.
+    feed_rows = [{"seq": 1, "received_at": later, "body": '{"notification":"FileProcessed","filename":"c1.zip","correlationID":"c1"}'}]
+    retries = [{"seq": 1, "owner": "svc", "id": "ABCDEFGHIJKL", "user": "ops", "received_at": datetime(2024, 1, 22, 10, 0, 0)}]
+    for name, rows in [("ledger", ledger), ("notification_feed", feed_rows), ("retry_requests", retries), ("send_outcomes", [])]:
+        schema = spark.createDataFrame([], schemas.TABLES[name]).toArrow().schema
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(tables, f"{name}.parquet"))
+    out = os.path.join(scratch, "life")
+    changes = lifecycle.stream_lifecycle(spark, tables, out).orderBy("step").collect()
+    assert [(c["from_status"], c["to_status"], c["cause"]) for c in changes] == [
+        ("Completed", "Processed", "FileProcessed"),
+        ("Processed", "Submitted", "retry"),
+    ]
