@@ -49,6 +49,32 @@ def validate_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.validate_attachments(*load_requests(spark, tables_dir))
 
 
+# Attachment checks in SQL: count, then duplicate names, then the first file
+# (in upload order) that is too large or of a type not accepted.
+VALIDATE_ATTACHMENTS_SQL = """
+WITH r AS (SELECT DISTINCT request_id FROM requests),
+a AS (
+  SELECT request_id,
+         list(struct_pack(name := name, ct := content_type, size := octet_length(content)) ORDER BY position) AS atts
+  FROM request_parts WHERE part = 'attachment' GROUP BY request_id
+),
+c AS (
+  SELECT r.request_id, a.atts,
+         list_filter(a.atts, lambda x: x.size > 5000000
+                     OR NOT coalesce(x.ct IN ('application/pdf', 'image/jpeg', 'application/octet-stream'), false))[1] AS bad
+  FROM r LEFT JOIN a USING (request_id)
+)
+SELECT request_id,
+       CASE WHEN atts IS NULL THEN NULL
+            WHEN len(atts) > 5 THEN 'attachments: error.maxNumber'
+            WHEN len(list_distinct(list_transform(atts, lambda x: x.name))) < len(atts) THEN 'attachments: error.duplicate-names'
+            WHEN bad IS NULL THEN NULL
+            WHEN bad.size > 5000000 THEN 'attachments/' || bad.name || ': error.file-size'
+            ELSE 'attachments/' || bad.name || ': error.mime-type' END AS error
+FROM c
+"""
+
+
 def screen_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.screen_forms(*load_requests(spark, tables_dir))
 
