@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import cut
+
 _PID = "_range_pid"
 _MID = "_range_mid"
 
@@ -39,7 +41,10 @@ def row_numbers(
     groups = [F.col(c) for c in partition_by]
     order = _as_sort(order_by)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    # The ranged rows are stored once: the per-partition counts and the rows
+    # must see the same partitions, and range bounds come from sampling that
+    # Spark seeds per RDD, so two separate computations could disagree.
+    ranged = cut(
         df.repartitionByRange(n, *groups, *order)
         .sortWithinPartitions(*groups, *order)
         .withColumn(_PID, F.spark_partition_id())

@@ -23,8 +23,10 @@ def accept_ledger(raw: DataFrame) -> DataFrame:
     Spellings are compared exactly: nothing is trimmed or case-folded, so a
     document written by older code with ``submitted`` or ``Failed `` is set
     aside rather than silently counted. Null status fails the check too.
+    The predicate is a plain conjunction so that it reaches the Parquet scan
+    as pushed filters.
     """
-    return raw.where(F.coalesce(_status_ok() & _failure_ok(), F.lit(False))).select(*LEDGER_COLUMNS)
+    return raw.where(_status_ok() & _failure_ok()).select(*LEDGER_COLUMNS)
 
 
 def reject_ledger(raw: DataFrame) -> DataFrame:
