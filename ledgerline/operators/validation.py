@@ -121,48 +121,51 @@ def screen_forms(requests: DataFrame, parts: DataFrame) -> DataFrame:
     return form_results(requests, part_summaries(parts))
 
 
-def attachment_lists(summaries: DataFrame) -> DataFrame:
-    """Per request with attachments: their (name, type, size) in upload order."""
-    item = F.struct("position", "name", "content_type", "size")
+def attachment_facts(summaries: DataFrame) -> DataFrame:
+    """Per request with attachments: count, distinct names and the first bad file.
+
+    All three are aggregates with a map-side partial step (the distinct
+    count expands on name), so a request with an enormous number of parts is
+    still combined task by task and never gathered into one list.
+    """
+    too_big = F.col("size") > F.lit(settings.MAX_ATTACHMENT_BYTES)
+    bad_type = ~F.coalesce(F.col("content_type").isin(*settings.ACCEPTED_ATTACHMENT_TYPES), F.lit(False))
+    bad = F.struct(F.col("name"), too_big.alias("too_big"))
     return (
         summaries.where(F.col("part") == F.lit("attachment"))
         .groupBy("request_id")
-        .agg(F.sort_array(F.collect_list(item)).alias("attachments"))
+        .agg(
+            F.count(F.lit(1)).alias("attachments"),
+            F.count_distinct("name").alias("names"),
+            F.min_by(F.when(too_big | bad_type, bad), F.when(too_big | bad_type, F.col("position"))).alias("first_bad"),
+        )
     )
 
 
-def attachment_error(attachments: Column) -> Column:
+def attachment_error(count: Column, names: Column, first_bad: Column) -> Column:
     """The first problem: count, duplicate names, then each file (size before type)."""
-    names = F.transform(attachments, lambda a: a["name"])
-    bad = F.filter(
-        attachments,
-        lambda a: (a["size"] > F.lit(settings.MAX_ATTACHMENT_BYTES))
-        | ~F.coalesce(a["content_type"].isin(*settings.ACCEPTED_ATTACHMENT_TYPES), F.lit(False)),
-    )
-    first_bad = F.try_element_at(bad, F.lit(1))
-    file_error = F.when(
-        first_bad.isNotNull(),
-        F.concat(
-            F.lit("attachments/"),
-            first_bad["name"],
-            F.lit(": "),
-            F.when(first_bad["size"] > F.lit(settings.MAX_ATTACHMENT_BYTES), F.lit(settings.ERR_FILE_SIZE)).otherwise(
-                F.lit(settings.ERR_MIME_TYPE)
-            ),
-        ),
+    file_error = F.concat(
+        F.lit("attachments/"),
+        first_bad["name"],
+        F.lit(": "),
+        F.when(first_bad["too_big"], F.lit(settings.ERR_FILE_SIZE)).otherwise(F.lit(settings.ERR_MIME_TYPE)),
     )
     return (
-        F.when(attachments.isNull(), F.lit(None))
-        .when(F.size(attachments) > F.lit(settings.MAX_ATTACHMENTS), F.lit("attachments: " + settings.ERR_MAX_ATTACHMENTS))
-        .when(F.size(F.array_distinct(names)) < F.size(names), F.lit("attachments: " + settings.ERR_DUPLICATE_NAMES))
-        .otherwise(file_error)
+        F.when(count.isNull(), F.lit(None))
+        .when(count > F.lit(settings.MAX_ATTACHMENTS), F.lit("attachments: " + settings.ERR_MAX_ATTACHMENTS))
+        .when(names < count, F.lit("attachments: " + settings.ERR_DUPLICATE_NAMES))
+        .when(first_bad.isNotNull(), file_error)
     )
 
 
 def attachment_results(requests: DataFrame, summaries: DataFrame) -> DataFrame:
-    lists = attachment_lists(summaries)
-    joined = distinct_requests(requests).select("request_id").join(lists, "request_id", "left")
-    return joined.select("request_id", attachment_error(F.col("attachments")).alias("error"), F.coalesce(F.size("attachments"), F.lit(0)).alias("attachment_count"))
+    facts = attachment_facts(summaries)
+    joined = distinct_requests(requests).select("request_id").join(facts, "request_id", "left")
+    return joined.select(
+        "request_id",
+        attachment_error(F.col("attachments"), F.col("names"), F.col("first_bad")).alias("error"),
+        F.coalesce(F.col("attachments"), F.lit(0)).alias("attachment_count"),
+    )
 
 
 def validate_attachments(requests: DataFrame, parts: DataFrame) -> DataFrame:
