@@ -124,6 +124,9 @@ def intake_events(accepted: DataFrame) -> DataFrame:
 
 
 def send_events(outcomes: DataFrame) -> DataFrame:
+    """Send answers; a log row repeated exactly counts once (in a stream, within a batch)."""
+    if outcomes.isStreaming:
+        return _event(outcomes, "send", "attempted_at")
     return _event(outcomes.dropDuplicates(), "send", "attempted_at")
 
 
@@ -223,9 +226,13 @@ class SubmissionFold:
             self.emit(at, status, settings.SUBMITTED, "retry")
 
     def finish(self) -> list[dict]:
-        self.clock(self.end)
+        """Close the submission: fire the clock at the end moment, if there is
+        one, and add a ``final`` row with the state reached."""
+        end = getattr(self, "end", None)
+        if end is not None:
+            self.clock(end)
         if self.row is not None:
-            self.emit(self.end, self.row["to_status"], self.row["to_status"], FINAL)
+            self.emit(end if end is not None else self.row["last_updated"], self.row["to_status"], self.row["to_status"], FINAL)
         return self.changes
 
 
@@ -236,7 +243,23 @@ def _frame(changes: list[dict]) -> pd.DataFrame:
     return pd.DataFrame(changes, columns=_CHANGE_COLUMNS)
 
 
-def fold_partition(batches, as_of: datetime, flush_every: int = 10_000):
+def _seed(e) -> dict | None:
+    """A starting row from the ``s_*`` columns of an event, when it carries one."""
+    status = getattr(e, "s_to_status", None)
+    if status is None or (isinstance(status, float) and pd.isna(status)):
+        return None
+    row = {name: getattr(e, f"s_{name}") for name in STATE_FIELDS if name != "correlation_id"}
+    row["correlation_id"] = e.correlation_id
+    for name in ("created", "locked_at", "last_updated"):
+        value = row[name]
+        row[name] = None if value is None or pd.isna(value) else pd.Timestamp(value)
+    for name, value in list(row.items()):
+        if not isinstance(value, pd.Timestamp) and value is not None and not isinstance(value, str) and pd.isna(value):
+            row[name] = None
+    return row
+
+
+def fold_partition(batches, as_of: datetime | None, flush_every: int = 10_000, seeded: bool = False):
     """Fold a partition of events sorted by correlation id and time.
 
     One pass over the rows: a new correlation id closes the previous
@@ -251,7 +274,9 @@ def fold_partition(batches, as_of: datetime, flush_every: int = 10_000):
             if fold is None or e.correlation_id != key:
                 if fold is not None:
                     out.extend(fold.finish())
-                fold, key = SubmissionFold(as_of), e.correlation_id
+                start = _seed(e) if seeded else None
+                steps = int(getattr(e, "s_steps", 0) or 0) if seeded else 0
+                fold, key = SubmissionFold(as_of, start, steps), e.correlation_id
             fold.apply(e)
         if len(out) >= flush_every:
             yield _frame(out)
@@ -274,6 +299,17 @@ def replay(events: DataFrame, as_of: datetime = settings.DEFAULT_AS_OF) -> DataF
     return ordered.mapInPandas(lambda it: fold_partition(it, as_of), CHANGE)
 
 
+def advance(events: DataFrame) -> DataFrame:
+    """Fold new events onto known submissions whose rows ride along as ``s_*``.
+
+    Like :func:`replay`, but each submission starts from the row carried by
+    its events instead of from an intake event, and no clock moment closes
+    it: the ``final`` row is the state reached after the last event.
+    """
+    ordered = events.repartition("correlation_id").sortWithinPartitions("correlation_id", "at", "rank", "seq")
+    return ordered.mapInPandas(lambda it: fold_partition(it, None, seeded=True), CHANGE)
+
+
 def history(changes: DataFrame) -> DataFrame:
     """Status changes only, without the closing state rows."""
     return changes.where(F.col("cause") != F.lit(FINAL)).select(

@@ -89,6 +89,9 @@ def ledger_documents(ledger: DataFrame) -> DataFrame:
 def write_ledger_table(ledger: DataFrame, path: str) -> None:
     """Store the ledger as Parquet partitioned by UTC creation day.
 
+    The path must not exist yet: a ledger version is written once, next to
+    the version it was derived from, never over it.
+
     Day partitions let a day filter prune files, and expiry drops whole
     folders. Rows are clustered by owner and status inside each day so that
     row-group statistics skip most of a day for owner or status filters.
@@ -97,7 +100,7 @@ def write_ledger_table(ledger: DataFrame, path: str) -> None:
         ledger.withColumn("created_date", F.to_date("created"))
         .repartition("created_date")
         .sortWithinPartitions("owner", "status")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("created_date")
         .parquet(path)
     )
@@ -105,4 +108,4 @@ def write_ledger_table(ledger: DataFrame, path: str) -> None:
 
 def write_ledger_documents(ledger: DataFrame, path: str) -> None:
     """Store the ledger as JSON lines, one document per row."""
-    ledger_documents(ledger).select("json").write.mode("overwrite").text(path)
+    ledger_documents(ledger).select("json").write.mode("errorifexists").text(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -25,6 +26,13 @@ def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def read_latest_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the newest batch folder: the current published snapshot."""
+    rows = spark.read.parquet(folder)
+    latest = rows.agg(F.max("batch")).first()[0]
+    return rows.where(F.col("batch") == F.lit(latest)).drop("batch")
+
+
 def run_stream(
     stream: DataFrame,
     checkpoint: str,

@@ -3,8 +3,8 @@
 The ledger arrives as a stream of rows. The counts are stateful streaming
 aggregates kept in the checkpoint's state store, keyed by status (five keys)
 or by owner and day (bounded by owners times the retention period). After
-every micro-batch the complete current result replaces the published
-snapshot.
+every micro-batch the complete current result is published as a new batch
+folder; readers take the newest.
 """
 
 from __future__ import annotations
@@ -18,12 +18,14 @@ from ledgerline.operators import reports
 from ledgerline.session import new_run_dir
 from ledgerline.sources.ledger import accept_ledger
 from ledgerline.sources.tables import stream_table, table_glob
-from ledgerline.streaming.common import run_stream, run_to_end
+from ledgerline.streaming.common import read_latest_batch, run_stream, run_to_end, write_batch
 
 
 def _publish(folder: str):
+    """Publish each batch's complete result as ``<folder>/batch=<id>``."""
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(folder)
+        write_batch(batch, folder, batch_id)
 
     return each
 
@@ -44,7 +46,7 @@ def start_status_counts(spark: SparkSession, ledger_path: str, out_dir: str, ava
     counts = rows.groupBy("status").agg(F.count(F.lit(1)).alias("count"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        gauges_from_counts(batch).write.mode("overwrite").parquet(f"{out_dir}/gauges")
+        write_batch(gauges_from_counts(batch), f"{out_dir}/gauges", batch_id)
 
     return run_stream(counts, f"{out_dir}/_checkpoint", each, output_mode="complete", available_now=available_now)
 
@@ -52,7 +54,7 @@ def start_status_counts(spark: SparkSession, ledger_path: str, out_dir: str, ava
 def stream_status_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "gauges")
     run_to_end(start_status_counts(spark, table_glob(tables_dir, "ledger"), out_dir))
-    return spark.read.parquet(f"{out_dir}/gauges")
+    return read_latest_batch(spark, f"{out_dir}/gauges")
 
 
 def start_daily_outcome_summary(spark: SparkSession, ledger_path: str, out_dir: str, available_now: bool = True) -> StreamingQuery:
@@ -64,4 +66,4 @@ def start_daily_outcome_summary(spark: SparkSession, ledger_path: str, out_dir:
 def stream_daily_outcome_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "daily")
     run_to_end(start_daily_outcome_summary(spark, table_glob(tables_dir, "ledger"), out_dir))
-    return spark.read.parquet(f"{out_dir}/daily_outcome_summary")
+    return read_latest_batch(spark, f"{out_dir}/daily_outcome_summary")

@@ -1,27 +1,34 @@
 """Continuous lifecycle: keep every submission's state current from its events.
 
-Stored ledger rows (as snapshots), send answers, notifications and manual
-retries are read as streams and unioned into one event stream keyed by
-correlation id. ``applyInPandasWithState`` keeps each submission's row in
-the state store and folds each micro-batch's events in time order through
-the same state machine as the batch replay, emitting every status change.
+Send answers, notifications and manual retries are read as streams and
+unioned into one event stream keyed by correlation id. The stored ledger is
+the starting state: each event is joined (stream-static) to its ledger row,
+events older than that row's last update are already reflected in it and
+are dropped, and so are events naming no row.
+
+Each micro-batch then folds its events per submission, in time order,
+through the same state machine as the batch replay: events are
+hash-partitioned by correlation id, sorted, and folded in one pass per
+partition with ``mapInPandas``. A submission starts from its newest row
+written by an earlier batch, else from its ledger row. The batch writes
+every status change and, per submission it touched, the row it reached (a
+``final`` row, or the ``expired`` change that removes it). Both outputs are
+written per batch, so a replayed batch rewrites its own rows; the rows
+reached form the current state, newest batch first.
+
 There is no event-time watermark, so a late notification is never dropped:
-it still reopens a completed row. A submission's state is removed when it
-expires 30 days after creation. Timeouts and expiry fire when a later event
-for the submission arrives; a periodic batch sweep (``fail_timed_out``,
-``expire_items``) covers quiet rows.
+it still reopens a completed row. Timeouts and expiry fire when a later
+event for the submission arrives; the batch sweeps (``fail_timed_out``,
+``expire_items``) cover quiet rows. On a large ledger, bucket it by
+correlation id so that each micro-batch's join reads only matching buckets,
+and compact the state folder now and then to its newest row per key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerline.operators import replay
 from ledgerline.session import new_run_dir
@@ -30,72 +37,73 @@ from ledgerline.sources.ledger import accept_ledger
 from ledgerline.sources.tables import read_table, stream_table, table_glob
 from ledgerline.streaming.common import read_batches, run_stream, run_to_end, write_batch
 
-_STATE_TYPES = {f.name: f.dataType for f in replay.CHANGE.fields}
-STATE = T.StructType(
-    [T.StructField(name, _STATE_TYPES.get(name, T.StringType())) for name in replay.STATE_FIELDS]
-    + [T.StructField("steps", T.IntegerType())]
-)
-_STATE_TYPES["to_status"] = T.StringType()
+# Columns of a reached row that seed the next fold, by their change-row names.
+SEED = {
+    "owner": "owner", "id": "id", "callback_url": "callback_url", "location": "location",
+    "content_length": "content_length", "content_md5": "content_md5", "failure_type": "failure_type",
+    "failure_reason": "failure_reason", "created": "created", "locked_at": "locked_at",
+    "last_updated": "last_updated", "to_status": "to_status",
+}
 
 
-def _to_python(value):
-    if value is None:
-        return None
-    if isinstance(value, float) and pd.isna(value):
-        return None
-    if value is pd.NaT:
-        return None
-    if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime()
-    return value
-
-
-def fold_with_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one micro-batch of a submission's events to its stored state."""
-    row, steps = None, 0
-    if state.exists:
-        stored = dict(zip(STATE.fieldNames(), state.get))
-        steps = stored.pop("steps") or 0
-        row = stored
-        for name in ("created", "locked_at", "last_updated"):
-            row[name] = None if row[name] is None else pd.Timestamp(row[name])
-    events = pd.concat(list(batches)).sort_values(["at", "rank", "seq"], kind="stable", na_position="first")
-    fold = replay.SubmissionFold(None, row, steps)
-    for e in events.itertuples(index=False):
-        fold.apply(e)
-    if fold.row is None:
-        if state.exists:
-            state.remove()
-    else:
-        state.update(tuple(_to_python(fold.row.get(n)) for n in replay.STATE_FIELDS) + (fold.steps,))
-    if fold.changes:
-        yield pd.DataFrame(fold.changes, columns=[f.name for f in replay.CHANGE.fields])
+SNAPSHOT_COLUMNS = {
+    "owner": "owner", "id": "id", "callback_url": "callback_url", "location": "object_summary.location",
+    "content_length": "object_summary.content_length", "content_md5": "object_summary.content_md5",
+    "failure_type": "failure_type", "failure_reason": "failure_reason", "created": "created",
+    "locked_at": "locked_at", "last_updated": "last_updated", "to_status": "status",
+}
 
 
 def lifecycle_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The four inputs as one event stream keyed by correlation id."""
-    ledger_rows = accept_ledger(stream_table(spark, table_glob(tables_dir, "ledger"), "ledger"))
+    """New events on stored submissions, each carrying its ledger row as ``s_*``."""
+    ledger = accept_ledger(read_table(spark, tables_dir, "ledger"))
+    snapshots = ledger.select("correlation_id", *[F.col(src).alias(f"s_{dst}") for dst, src in SNAPSHOT_COLUMNS.items()])
     outcomes = stream_table(spark, table_glob(tables_dir, "send_outcomes"), "send_outcomes")
     notes = feed.valid_notifications(feed.classify_feed(stream_table(spark, table_glob(tables_dir, "notification_feed"), "notification_feed")))
     retries = stream_table(spark, table_glob(tables_dir, "retry_requests"), "retry_requests")
-    keys = accept_ledger(read_table(spark, tables_dir, "ledger")).select("owner", "id", "correlation_id")
-    return (
-        replay.snapshot_events(ledger_rows)
-        .unionByName(replay._event(outcomes, "send", "attempted_at"))
+    events = (
+        replay.send_events(outcomes)
         .unionByName(replay.notification_events(notes))
-        .unionByName(replay.retry_events(retries, keys))
+        .unionByName(replay.retry_events(retries, ledger.select("owner", "id", "correlation_id")))
     )
+    return (
+        events.join(snapshots, "correlation_id")
+        .where(F.col("at") > F.col("s_last_updated"))
+        .withColumn("s_steps", F.lit(0))
+    )
+
+
+def _latest_rows(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
+    """Per submission, the newest row reached in a batch before ``batch_id``."""
+    try:
+        rows = spark.read.parquet(state_dir)
+    except Exception:
+        return None
+    rows = rows.where(F.col("batch") < F.lit(batch_id))
+    cols = [*SEED.values(), "step"]
+    latest = rows.groupBy("correlation_id").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("st"))
+    return latest.select("correlation_id", *[F.col(f"st.{c}").alias(f"st_{c}") for c in cols], F.lit(True).alias("st_known"))
 
 
 def start_lifecycle_stream(spark: SparkSession, events: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
-    changes = events.groupBy("correlation_id").applyInPandasWithState(
-        fold_with_state, replay.CHANGE, STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    state_dir = f"{out_dir}/state"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/changes", batch_id)
-
-    return run_stream(changes, f"{out_dir}/_checkpoint", each, available_now=available_now)
+        seeded = batch
+        earlier = _latest_rows(spark, state_dir, batch_id)
+        if earlier is not None:
+            seeded = batch.join(earlier, "correlation_id", "left")
+            known = F.coalesce(F.col("st_known"), F.lit(False))
+            for name, col in SEED.items():
+                seeded = seeded.withColumn(f"s_{name}", F.when(known, F.col(f"st_{col}")).otherwise(F.col(f"s_{name}")))
+            seeded = seeded.withColumn("s_steps", F.when(known, F.col("st_step") - F.lit(1)).otherwise(F.col("s_steps")))
+        changes = replay.advance(seeded).persist()
+        write_batch(changes.where(F.col("cause") != F.lit(replay.FINAL)), f"{out_dir}/changes", batch_id)
+        reached = changes.groupBy("correlation_id").agg(F.max_by(F.struct(*[c for c in replay.CHANGE.fieldNames() if c != "correlation_id"]), F.col("step")).alias("r"))
+        write_batch(reached.select("correlation_id", "r.*"), state_dir, batch_id)
+        changes.unpersist()
+
+    return run_stream(events, f"{out_dir}/_checkpoint", each, available_now=available_now)
 
 
 def changes_written(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -106,4 +114,4 @@ def stream_lifecycle(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Run the lifecycle stream over the tables until caught up; return every change."""
     out_dir = out_dir or new_run_dir(spark, "lifecycle")
     run_to_end(start_lifecycle_stream(spark, lifecycle_events(spark, tables_dir), out_dir))
-    return changes_written(spark, out_dir).where(F.col("cause") != F.lit(replay.FINAL))
+    return changes_written(spark, out_dir)

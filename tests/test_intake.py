@@ -227,6 +227,7 @@ def valid_request(rid: str, **changes):
 
 
 def test_fixed_validation_cases(spark):
+    # Requests made up for the test, each breaking one rule.
     reqs = [
         valid_request("ok"),
         valid_request("ref", submission_reference="foobar"),
@@ -261,6 +262,7 @@ def test_fixed_validation_cases(spark):
 
 
 def test_fixed_attachment_cases(spark):
+    # Files made up for the test, including a deliberately broken form.
     big = b"x" * 5_000_001
     exact = b"x" * 5_000_000
     parts = [("a", 0, "form", "form.pdf", "application/pdf", pdf_bytes(4))]

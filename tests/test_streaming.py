@@ -11,7 +11,7 @@ from ledgerline.plans import intake, tracking
 from ledgerline.plans.common import scanned_ledger
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming import feeds, gauges
-from ledgerline.streaming.common import run_to_end
+from ledgerline.streaming.common import read_latest_batch, run_to_end
 from ledgerline.streaming.intake import start_intake_stream
 from tests.compare import spark_rows
 
@@ -70,8 +70,8 @@ def test_gauge_streams_restart(spark, sf_dir, scratch):
     run_to_end(gauges.start_status_counts(spark, src, out1))
     run_to_end(gauges.start_daily_outcome_summary(spark, src, out2))
     ledger = scanned_ledger(spark, sf_dir)
-    assert same(spark.read.parquet(f"{out1}/gauges"), reports.status_counts(ledger))
-    assert same(spark.read.parquet(f"{out2}/daily_outcome_summary"), reports.daily_outcome_summary(ledger))
+    assert same(read_latest_batch(spark, f"{out1}/gauges"), reports.status_counts(ledger))
+    assert same(read_latest_batch(spark, f"{out2}/daily_outcome_summary"), reports.daily_outcome_summary(ledger))
 
 
 def test_intake_stream_matches_batch(spark, small_dir, scratch):
