@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import settings
-from ledgerline.functions import archives, identifiers
+from ledgerline.functions import archives, digests, identifiers
 from ledgerline.functions.text import absent
 from ledgerline.operators import packaging, validation
 from ledgerline.plans.common import scanned_ledger
 from ledgerline.schemas import LEDGER_COLUMNS
-from ledgerline.session import cut
+from ledgerline.session import cut, new_run_dir
+from ledgerline.sources.batches import other_batches, write_batch
 from ledgerline.sources.tables import read_table, spread
 
 DUPLICATE_ERROR = "submissionReference: " + settings.ERR_DUPLICATE_KEY
@@ -138,6 +139,53 @@ def assign_identifiers(df: DataFrame) -> DataFrame:
     ).withColumn("correlation_id", identifiers.derived_uuid(F.col("owner"), F.col("request_id")))
 
 
+def assigned_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accepted request: its submission reference and correlation id.
+
+    The caller's reference is kept; otherwise one is derived, as is every
+    correlation id, from the owner and delivery id, so a rerun gives the same.
+    """
+    requests, parts = load_requests(spark, tables_dir)
+    admitted = admitted_once(requests, parts).where("accepted").select("request_id", "owner")
+    reqs = validation.distinct_requests(requests).select("request_id", "submission_reference")
+    return assign_identifiers(admitted.join(reqs, "request_id")).select("request_id", "owner", "id", "correlation_id")
+
+
+def audit_submissions(spark: SparkSession, tables_dir: str, as_of: datetime = settings.DEFAULT_AS_OF) -> DataFrame:
+    """One submission audit event per accepted request; ``hash`` is its package's MD5."""
+    requests, parts = load_requests(spark, tables_dir)
+    assembled = assign_identifiers(accepted_assembled(requests, parts, admitted_once(requests, parts)))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BINARY_BATCH_ROWS)
+    zipped = packaging.build_zips(packaging.package_contents(assembled, as_of))
+    return zipped.select(
+        F.lit(settings.AUDIT_SUBMIT).alias("event"),
+        "id",
+        "owner",
+        "correlation_id",
+        "customer_id",
+        "form_id",
+        "classification_type",
+        "business_area",
+        digests.base64_md5(F.col("zip")).alias("hash"),
+    )
+
+
+def store_packages(spark: SparkSession, tables_dir: str, store_root: str | None = None, as_of: datetime = settings.DEFAULT_AS_OF) -> DataFrame:
+    """Store every accepted request's package and describe the stored objects.
+
+    Packages go to ``<store_root>/sdes/<owner>/<correlation_id>.zip``; without
+    a root, to a fresh folder under the checkpoint folder.
+    """
+    requests, parts = load_requests(spark, tables_dir)
+    assembled = assign_identifiers(accepted_assembled(requests, parts, admitted_once(requests, parts)))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BINARY_BATCH_ROWS)
+    zipped = packaging.build_zips(packaging.package_contents(assembled, as_of)).withColumn(
+        "location", packaging.package_location(F.col("owner"), F.col("correlation_id"))
+    )
+    root = store_root or new_run_dir(spark, "objects")
+    return cut(archives.store_packages(zipped, root))
+
+
 def metadata_documents(spark: SparkSession, tables_dir: str, as_of: datetime = settings.DEFAULT_AS_OF) -> DataFrame:
     """One routing XML document per accepted request, under its assigned id."""
     requests, parts = load_requests(spark, tables_dir)
@@ -160,12 +208,6 @@ def build_packages(spark: SparkSession, tables_dir: str, as_of: datetime = setti
     return build_packages_for(spark, assembled, as_of)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 def intake_decisions(admitted: DataFrame, requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per request: accepted, id, correlation id and errors after the key checks.
 
@@ -198,18 +240,6 @@ def intake_decisions(admitted: DataFrame, requests: DataFrame, ledger: DataFrame
     )
 
 
-def _other_batches(spark: SparkSession, folder: str, batch_id: str) -> DataFrame | None:
-    """Rows written by earlier batches (any batch but ``batch_id``), or None."""
-    if not _exists(spark, folder):
-        return None
-    rows = spark.read.parquet(folder)
-    return rows.where(F.col("batch").cast("string") != F.lit(batch_id)).drop("batch")
-
-
-def _write_batch(df: DataFrame, folder: str, batch_id: str) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
-
-
 def run_intake(
     spark: SparkSession,
     requests: DataFrame,
@@ -236,8 +266,8 @@ def run_intake(
     """
     previous = None
     if out_dir:
-        previous = _other_batches(spark, f"{out_dir}/intake_results", batch_id)
-        earlier_rows = _other_batches(spark, f"{out_dir}/ledger", batch_id)
+        previous = other_batches(spark, f"{out_dir}/intake_results", batch_id)
+        earlier_rows = other_batches(spark, f"{out_dir}/ledger", batch_id)
         if previous is not None:
             requests = requests.join(previous.select("request_id"), "request_id", "left_anti")
             parts = parts.join(previous.select("request_id"), "request_id", "left_anti")
@@ -279,10 +309,10 @@ def run_intake(
         F.col("received_at").alias("last_updated"),
         F.lit(None).cast("timestamp").alias("locked_at"),
     )
-    _write_batch(rows.select(*LEDGER_COLUMNS), f"{out_dir}/ledger", batch_id)
-    _write_batch(packaging.submission_audit_events(rows, reqs.drop("id", "correlation_id")), f"{out_dir}/audit_submissions", batch_id)
-    _write_batch(decisions.where(~F.col("accepted")).select("request_id", "owner", "errors"), f"{out_dir}/rejected_requests", batch_id)
-    _write_batch(result, f"{out_dir}/intake_results", batch_id)
+    write_batch(rows.select(*LEDGER_COLUMNS), f"{out_dir}/ledger", batch_id)
+    write_batch(packaging.submission_audit_events(rows, reqs.drop("id", "correlation_id")), f"{out_dir}/audit_submissions", batch_id)
+    write_batch(decisions.where(~F.col("accepted")).select("request_id", "owner", "errors"), f"{out_dir}/rejected_requests", batch_id)
+    write_batch(result, f"{out_dir}/intake_results", batch_id)
     return spark.read.parquet(f"{out_dir}/intake_results").drop("batch")
 
 

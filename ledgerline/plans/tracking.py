@@ -337,3 +337,40 @@ SELECT id, owner, callback_url, CASE WHEN due AND won THEN 'Completed' ELSE stat
 FROM j
 """
 )
+
+
+def callback_outbox(spark: SparkSession, tables_dir: str, as_of: datetime = settings.DEFAULT_AS_OF) -> DataFrame:
+    """The callback each owner receives for its due Processed and Failed rows."""
+    return messages.callback_outbox(scanned_ledger(spark, tables_dir), as_of)
+
+
+
+def audit_notifications(spark: SparkSession, tables_dir: str, as_of: datetime = settings.DEFAULT_AS_OF) -> DataFrame:
+    """One audit event per informational or applied notification, repeats included."""
+    ledger = scanned_ledger(spark, tables_dir)
+    labelled = lifecycle.match_notifications(feed.valid_notifications(_classified(spark, tables_dir)), ledger, as_of)
+    return lifecycle.notification_audit_events(labelled, ledger)
+
+
+AUDIT_NOTIFICATIONS_SQL = (
+    _FEED_SQL.replace("WITH f AS", "WITH l AS (SELECT * FROM ledger WHERE status IN ('Submitted', 'Forwarded', 'Processed', 'Failed', 'Completed') AND (failure_type IS NULL OR failure_type IN ('sdes', 'timeout'))), f AS")
+    + f"""
+SELECT 'SdesCallback' AS event, c.seq, l.id, l.owner, c.correlation_id, c.notification AS status, c.failure_reason
+FROM c JOIN l USING (correlation_id)
+WHERE c.reason IS NULL AND {_LABEL_SQL} IN ('informational', 'applied')
+"""
+)
+
+
+def audit_retries(spark: SparkSession, tables_dir: str, as_of: datetime = settings.DEFAULT_AS_OF) -> DataFrame:
+    """One retry audit event per retry request that names a ledger row."""
+    _, audit, _ = lifecycle.retry_items(scanned_ledger(spark, tables_dir), read_table(spark, tables_dir, "retry_requests"), as_of)
+    return audit
+
+
+AUDIT_RETRIES_SQL = with_ledger(
+    """
+SELECT 'RetrySubmission' AS event, r.seq, r.id, r.owner, l.correlation_id, r."user"
+FROM retry_requests r JOIN l USING (owner, id)
+"""
+)

@@ -5,32 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerline.sources.batches import read_batches, read_latest_batch, write_batch
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``<folder>/batch=<id>``.
-
-    A replayed batch after a restart overwrites its own folder, so every row
-    lands exactly once however often a batch is retried.
-    """
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
-
-
-def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """All rows written by :func:`write_batch`, without the batch column."""
-    try:
-        return spark.read.schema(schema).parquet(folder)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
-def read_latest_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the newest batch folder: the current published snapshot."""
-    rows = spark.read.parquet(folder)
-    latest = rows.agg(F.max("batch")).first()[0]
-    return rows.where(F.col("batch") == F.lit(latest)).drop("batch")
+__all__ = ["read_batches", "read_latest_batch", "run_stream", "run_to_end", "write_batch"]
 
 
 def run_stream(

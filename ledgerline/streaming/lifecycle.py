@@ -26,6 +26,7 @@ and compact the state folder now and then to its newest row per key.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -77,7 +78,7 @@ def _latest_rows(spark: SparkSession, state_dir: str, batch_id: int) -> DataFram
     """Per submission, the newest row reached in a batch before ``batch_id``."""
     try:
         rows = spark.read.parquet(state_dir)
-    except Exception:
+    except AnalysisException:
         return None
     rows = rows.where(F.col("batch") < F.lit(batch_id))
     cols = [*SEED.values(), "step"]

@@ -126,3 +126,25 @@ def test_validate_attachments_sql(spark, data_root):
     for folder in ("sf0.01", "odd"):
         d = f"{data_root}/{folder}"
         assert_same(intake.validate_attachments(spark, d), duck(d), intake.VALIDATE_ATTACHMENTS_SQL)
+
+
+def test_callback_bodies_and_identifiers(spark, sf_dir, small_dir):
+    out = tracking.callback_outbox(spark, sf_dir).collect()
+    assert out
+    for r in out:
+        body = json.loads(r["body"])
+        assert body["status"] == r["status"] and body["status"] in ("Processed", "Failed")
+        assert "objectSummary" in body and all(v is not None for v in body.values())
+    first = sorted(map(tuple, intake.assigned_identifiers(spark, small_dir).collect()))
+    again = sorted(map(tuple, intake.assigned_identifiers(spark, small_dir).collect()))
+    assert first == again and first
+
+
+def test_stored_packages_match_audit_hashes(spark, small_dir, scratch):
+    stored = {r["request_id"]: r for r in intake.store_packages(spark, small_dir, store_root=scratch).collect()}
+    audits = intake.audit_submissions(spark, small_dir).collect()
+    ids = {r["request_id"]: r["correlation_id"] for r in intake.assigned_identifiers(spark, small_dir).collect()}
+    assert len(stored) == len(audits) == len(ids)
+    by_corr = {ids[k]: v for k, v in stored.items()}
+    for a in audits:
+        assert by_corr[a["correlation_id"]]["content_md5"] == a["hash"]
