@@ -1,7 +1,8 @@
 """ISO date-time parsing for the time of receipt.
 
 The accepted shape is ``yyyy-MM-ddTHH:mm[:ss[.fffffffff]]`` with an optional
-offset (``Z`` or ``+HH:MM[:SS]``) and an optional ``[zone]``. The offset and
+offset (``Z`` or ``+HH:MM[:SS]``) and an optional ``[zone]``; the letters
+``T`` and ``Z`` may be lower case, as the JVM's ISO parser allows. The offset and
 zone are dropped: the local date-time is taken as UTC. Spark's own cast would
 shift by the offset, accept a bare date or a space for ``T`` and refuse a
 zone suffix, so the shape is checked with a pattern and only the local part
@@ -14,14 +15,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SHAPE = (
-    r"\A(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d{0,9})?)?)"
-    r"(?:Z|[+-]\d{2}:\d{2}(?::\d{2})?)?(?:\[[A-Za-z0-9_+\-/]+\])?\z"
+    r"\A(\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}(?::\d{2}(?:\.\d{0,9})?)?)"
+    r"(?:[Zz]|[+-]\d{2}:\d{2}(?::\d{2})?)?(?:\[[A-Za-z0-9_+\-/]+\])?\z"
 )
 
 
 def local_part(text: Column) -> Column:
     """The local date-time text, without offset or zone; null when not ISO."""
-    return F.when(text.rlike(_SHAPE), F.regexp_replace(F.regexp_extract(text, _SHAPE, 1), r"\.$", ""))
+    return F.when(text.rlike(_SHAPE), F.upper(F.regexp_replace(F.regexp_extract(text, _SHAPE, 1), r"\.$", "")))
 
 
 def receipt_time(text: Column) -> Column:

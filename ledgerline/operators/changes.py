@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import settings
 from ledgerline.schemas import LEDGER_COLUMNS
-from ledgerline.session import checkpoint_root, ts
+from ledgerline.session import cut, ts
 
 
 def _overwrite(ledger: DataFrame, last: DataFrame, keys: list[str], as_of: datetime) -> DataFrame:
@@ -86,9 +86,6 @@ def insert_decisions(ledger: DataFrame, candidates: DataFrame, order: list[str],
     accepted, so each round makes progress; real batches settle in a few
     rounds. Each round's state is checkpointed to keep plans small.
     """
-    spark = candidates.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     sort_key = F.struct(*order, "candidate")
     cands = candidates.select("candidate", "owner", "id", "correlation_id", sort_key.alias("_ord"))
     clash = cands.join(ledger.select("owner", "id"), ["owner", "id"], "left_semi").select("candidate").unionByName(
@@ -99,7 +96,7 @@ def insert_decisions(ledger: DataFrame, candidates: DataFrame, order: list[str],
     accepted_parts = []
     rounds = 0
     while True:
-        undecided = undecided.checkpoint(eager=True)
+        undecided = cut(undecided)
         if undecided.isEmpty():
             break
         rounds += 1
@@ -107,12 +104,12 @@ def insert_decisions(ledger: DataFrame, candidates: DataFrame, order: list[str],
             raise RuntimeError("insert decisions did not settle")
         first_ref = undecided.groupBy("owner", "id").agg(F.min("_ord").alias("_f1"))
         first_corr = undecided.groupBy("correlation_id").agg(F.min("_ord").alias("_f2"))
-        winners = (
+        winners = cut(
             undecided.join(first_ref, ["owner", "id"])
             .join(first_corr, "correlation_id")
             .where((F.col("_ord") == F.col("_f1")) & (F.col("_ord") == F.col("_f2")))
             .select("candidate", "owner", "id", "correlation_id")
-        ).checkpoint(eager=True)
+        )
         accepted_parts.append(winners.select("candidate"))
         rest = undecided.join(winners.select("candidate"), "candidate", "left_anti")
         losers = rest.join(winners.select("owner", "id"), ["owner", "id"], "left_semi").select("candidate").unionByName(

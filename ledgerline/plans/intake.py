@@ -279,7 +279,7 @@ def run_intake(
     if not out_dir:
         return result
 
-    decisions = decisions.checkpoint(eager=True)
+    decisions = cut(decisions)
     result = decisions.select("request_id", "owner", "accepted", "id", "correlation_id", "errors")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BINARY_BATCH_ROWS)
     chosen = decisions.where("accepted").select("request_id", "id", "correlation_id")
@@ -292,7 +292,7 @@ def run_intake(
     zipped = packaging.build_zips(packaging.package_contents(assembled, as_of)).withColumn(
         "location", packaging.package_location(F.col("owner"), F.col("correlation_id"))
     )
-    stored = archives.store_packages(zipped, store_root or f"{out_dir}/objects").checkpoint(eager=True)
+    stored = cut(archives.store_packages(zipped, store_root or f"{out_dir}/objects"))
     rows = reqs.join(stored, "request_id").select(
         "request_id",
         "id",

@@ -28,7 +28,7 @@ KEYS = {
     "business_area": "metadata.businessArea",
 }
 ISO = re.compile(
-    r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(?:\.\d{0,9})?)?(?:Z|[+-]\d{2}:\d{2}(?::\d{2})?)?(?:\[[A-Za-z0-9_+\-/]+\])?"
+    r"(\d{4})-(\d{2})-(\d{2})[Tt](\d{2}):(\d{2})(?::(\d{2})(?:\.\d{0,9})?)?(?:[Zz]|[+-]\d{2}:\d{2}(?::\d{2})?)?(?:\[[A-Za-z0-9_+\-/]+\])?"
 )
 
 
@@ -239,6 +239,11 @@ def test_fixed_validation_cases(spark):
         valid_request("offset", time_of_receipt="2022-02-01T12:30:45+05:00"),
         valid_request("nanos", time_of_receipt="2022-02-01T12:30:45.123456789"),
         valid_request("zone", time_of_receipt="2022-02-01T12:30:45+01:00[Europe/Paris]"),
+        valid_request("lower", time_of_receipt="2022-02-01t12:30:45z"),
+        valid_request("nosecs", time_of_receipt="2022-02-01T12:30"),
+        valid_request("bare", time_of_receipt="2022-02-01"),
+        valid_request("space", time_of_receipt="2022-02-01 12:30:45"),
+        valid_request("feb30", time_of_receipt="2022-02-30T12:30:45"),
         valid_request("newline", submission_reference="1234567890AB\n"),
         valid_request("emoji", customer_id="\U0001F600" * 16),
         valid_request("emoji2", customer_id="\U0001F600" * 17),
@@ -247,6 +252,9 @@ def test_fixed_validation_cases(spark):
     df = spark.createDataFrame([tuple(r.values()) for r in reqs], REQUEST_COLS)
     got = {r["request_id"]: list(r["errors"]) for r in validation.validate_fields(df).collect()}
     assert got["ok"] == [] and got["offset"] == [] and got["nanos"] == [] and got["zone"] == [] and got["emoji"] == []
+    assert got["lower"] == [] and got["nosecs"] == []
+    for bad in ("bare", "space", "feb30"):
+        assert got[bad] == ["metadata.timeOfReceipt: timeOfReceipt.invalid"]
     assert got["ref"] == ["submissionReference: submissionReference.invalid"]
     assert got["newline"] == ["submissionReference: submissionReference.invalid"]
     assert got["url"] == ["callbackUrl: callbackUrl.invalid"]
@@ -259,6 +267,7 @@ def test_fixed_validation_cases(spark):
     typed = {r["request_id"]: r for r in validation.typed_fields(df).collect()}
     assert typed["offset"]["receipt"] == datetime(2022, 2, 1, 12, 30, 45)
     assert typed["ok"]["store_flag"] is True
+    assert typed["lower"]["receipt"] == datetime(2022, 2, 1, 12, 30, 45)
 
 
 def test_fixed_attachment_cases(spark):
