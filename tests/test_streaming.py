@@ -139,3 +139,22 @@ def test_lifecycle_stream_late_notification_and_retry(spark, scratch):
         ("Completed", "Processed", "FileProcessed"),
         ("Processed", "Submitted", "retry"),
     ]
+
+
+def test_intake_stream_over_several_batches_and_a_restart(spark, sf_dir, scratch):
+    src = os.path.join(scratch, "requests")
+    paths = split_table(sf_dir, "requests", src, 3)
+    later = hold_back(paths, 1)
+    out = os.path.join(scratch, "intake")
+    parts = read_table(spark, sf_dir, "request_parts")
+    ledger = scanned_ledger(spark, sf_dir)
+    run_to_end(start_intake_stream(spark, src, parts, ledger, out, max_files_per_trigger=1))
+    for aside, path in later:
+        os.rename(aside, path)
+    run_to_end(start_intake_stream(spark, src, parts, ledger, out, max_files_per_trigger=1))
+    streamed = spark.read.parquet(f"{out}/intake_results").drop("batch")
+    assert streamed.select("request_id").distinct().count() == streamed.count()
+    assert same(streamed, intake.intake_batch(spark, sf_dir))
+    rows = spark.read.parquet(f"{out}/ledger")
+    assert rows.count() == streamed.where("accepted").count()
+    assert rows.select("owner", "id").distinct().count() == rows.count()
