@@ -2,16 +2,18 @@
 
 Every input becomes an event on one correlation id: intake creates the row,
 send answers, notifications and retries change it, and the 24-hour timeout
-and 30-day expiry fire from the clock. Events are gathered per correlation
-id by one shuffle and folded in time order by a small state machine running
-in ``applyInPandas``. The fold is inherently sequential per submission; a
-submission's events are few (a handful of sends and notifications), and
-exact repeats of a send answer are dropped before the shuffle.
+and 30-day expiry fire from the clock. Events are hash-partitioned by
+correlation id in one shuffle, sorted within each partition, and folded in
+time order by a small state machine in one ``mapInPandas`` pass per
+partition, with no per-group call. The fold is inherently sequential per
+submission; a submission's events are few (a handful of sends and
+notifications), and exact repeats of a send answer are dropped before the
+shuffle.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import settings
-from ledgerline.session import ts
 
 EVENT = T.StructType(
     [
