@@ -312,8 +312,9 @@ def advance(events: DataFrame) -> DataFrame:
 
 
 def history(changes: DataFrame) -> DataFrame:
-    """Status changes only, without the closing state rows."""
-    return changes.where(F.col("cause") != F.lit(FINAL)).select(
+    """Status changes only: no closing state rows, and no event that left the status as it was."""
+    moved = ~F.col("from_status").eqNullSafe(F.col("to_status"))
+    return changes.where((F.col("cause") != F.lit(FINAL)) & moved).select(
         "correlation_id", "owner", "id", "step", "at", "from_status", "to_status", "cause"
     )
 
