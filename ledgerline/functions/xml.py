@@ -70,6 +70,8 @@ def metadata_document(
         element("reconciliation_id", reconciliation_id(id_col, receipt)),
         F.lit("</header>"),
     )
+    # The attribute names and types of the routing document format, in the
+    # order the document system expects them.
     attributes = F.concat(
         attribute("hmrc_time_of_receipt", "time", F.date_format(receipt, READABLE_TIME)),
         attribute("time_xml_created", "time", F.date_format(created, READABLE_TIME)),

@@ -257,7 +257,7 @@ def file_ready_outbox(spark: SparkSession, tables_dir: str, as_of: datetime = se
 
 FILE_READY_OUTBOX_SQL = with_ledger(
     f"""
-SELECT correlation_id, 'information-type' AS information_type, 'dms-submission' AS recipient_or_sender,
+SELECT correlation_id, 'information-type' AS information_type, 'document-intake' AS recipient_or_sender,
        correlation_id || '.zip' AS name, '' || object_summary.location AS location,
        'md5' AS checksum_algorithm, lower(hex(from_base64(object_summary.content_md5))) AS checksum_value,
        object_summary.content_length AS size, []::VARCHAR[] AS properties

@@ -84,7 +84,9 @@ ERR_FILE_SIZE = "error.file-size"
 ERR_MIME_TYPE = "error.mime-type"
 ERR_DUPLICATE_KEY = "submissionReference.duplicate"
 
-# Routing metadata written into every package.
+# Fixed values of the routing document format that the downstream document
+# system reads from every package: its XML namespace, the file format, MIME
+# type and target system.
 METADATA_NAMESPACE = "http://govtalk.gov.uk/hmrc/gis/content/1"
 METADATA_FORMAT = "pdf"
 METADATA_MIME_TYPE = "application/pdf"
@@ -98,7 +100,8 @@ AUDIT_RETRY = "RetrySubmission"
 # Gauge names: submission-item.<status in lower case>.count
 GAUGE_TEMPLATE = "submission-item.{status}.count"
 
-# Addressing of file-ready messages to the exchange (deployment settings).
+# Addressing of file-ready messages to the exchange. These are deployment
+# settings agreed with the exchange; pass the real ones to the jobs.
 INFORMATION_TYPE = "information-type"
-RECIPIENT_OR_SENDER = "dms-submission"
+RECIPIENT_OR_SENDER = "document-intake"
 LOCATION_PREFIX = ""
