@@ -28,9 +28,15 @@ from ledgerline.sources.tables import read_table, spread
 
 DUPLICATE_ERROR = "submissionReference: " + settings.ERR_DUPLICATE_KEY
 
-# Package bytes can reach tens of megabytes per row; keep Arrow batches small
-# in the stages that carry them.
-BINARY_BATCH_ROWS = "64"
+# Package bytes can reach tens of megabytes per row. Arrow batches sent to
+# Python are capped by bytes as well as rows, so a batch of large packages
+# stays small while batches of ordinary rows keep their usual length.
+ARROW_BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = str(64 * 1024 * 1024)
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    spark.conf.set(ARROW_BATCH_BYTES_CONF, ARROW_BATCH_BYTES)
 
 
 def load_requests(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -155,7 +161,7 @@ def audit_submissions(spark: SparkSession, tables_dir: str, as_of: datetime = se
     """One submission audit event per accepted request; ``hash`` is its package's MD5."""
     requests, parts = load_requests(spark, tables_dir)
     assembled = assign_identifiers(accepted_assembled(requests, parts, admitted_once(requests, parts)))
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BINARY_BATCH_ROWS)
+    bound_arrow_batches(spark)
     zipped = packaging.build_zips(packaging.package_contents(assembled, as_of))
     return zipped.select(
         F.lit(settings.AUDIT_SUBMIT).alias("event"),
@@ -178,7 +184,7 @@ def store_packages(spark: SparkSession, tables_dir: str, store_root: str | None
     """
     requests, parts = load_requests(spark, tables_dir)
     assembled = assign_identifiers(accepted_assembled(requests, parts, admitted_once(requests, parts)))
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BINARY_BATCH_ROWS)
+    bound_arrow_batches(spark)
     zipped = packaging.build_zips(packaging.package_contents(assembled, as_of)).withColumn(
         "location", packaging.package_location(F.col("owner"), F.col("correlation_id"))
     )
@@ -196,7 +202,7 @@ def metadata_documents(spark: SparkSession, tables_dir: str, as_of: datetime = s
 
 def build_packages_for(spark: SparkSession, assembled: DataFrame, as_of: datetime) -> DataFrame:
     """Build each accepted request's zip and list its entries read back from the bytes."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BINARY_BATCH_ROWS)
+    bound_arrow_batches(spark)
     zipped = packaging.build_zips(packaging.package_contents(assembled, as_of))
     return packaging.zip_listing(zipped)
 
@@ -281,7 +287,7 @@ def run_intake(
 
     decisions = cut(decisions)
     result = decisions.select("request_id", "owner", "accepted", "id", "correlation_id", "errors")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BINARY_BATCH_ROWS)
+    bound_arrow_batches(spark)
     chosen = decisions.where("accepted").select("request_id", "id", "correlation_id")
     typed = admitted.where("accepted").select(
         "request_id", F.col("store").alias("store_flag"), F.col("time_of_receipt").alias("receipt"), "page_count"
