@@ -109,3 +109,20 @@ def write_ledger_table(ledger: DataFrame, path: str) -> None:
 def write_ledger_documents(ledger: DataFrame, path: str) -> None:
     """Store the ledger as JSON lines, one document per row."""
     ledger_documents(ledger).select("json").write.mode("errorifexists").text(path)
+
+
+def save_ledger_bucketed(ledger: DataFrame, table: str, buckets: int = 512) -> None:
+    """Store the ledger as a catalog table bucketed and sorted by correlation id.
+
+    Notifications, send answers and updates all join the ledger on its
+    correlation id. With the ledger bucketed, Spark shuffles only the other
+    side of those joins into the ledger's buckets and reads the ledger in
+    place, which on a very large ledger removes its largest shuffle. Pick
+    ``buckets`` so that one bucket file is a few hundred megabytes.
+    """
+    (
+        ledger.write.bucketBy(buckets, "correlation_id")
+        .sortBy("correlation_id")
+        .mode("errorifexists")
+        .saveAsTable(table)
+    )

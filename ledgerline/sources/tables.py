@@ -12,14 +12,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table as Parquet with its declared schema.
+    """Read one input table with its declared schema.
 
-    The schema is given rather than inferred, so column pruning and filter
-    pushdown reach the scan and a drifted file fails loudly.
+    ``tables_dir`` is a folder of ``<name>.parquet`` files, or
+    ``catalog:<database>`` to read catalog tables (for example a ledger
+    stored bucketed by correlation id, whose joins then keep the ledger side
+    in place). The schema is given rather than inferred, so column pruning
+    and filter pushdown reach the scan and a drifted file fails loudly.
     """
     use_utc(spark)
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
+    schema = schemas.TABLES[name]
+    if tables_dir.startswith(CATALOG_PREFIX):
+        table = spark.table(f"{tables_dir[len(CATALOG_PREFIX):]}.{name}")
+        return table.select(*[table[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
