@@ -42,7 +42,13 @@ def match_notifications(notifications: DataFrame, ledger: DataFrame, as_of: date
     next one sees. The ledger side is projected to the correlation id and its
     lock flag before the join.
     """
-    rows = ledger.select("correlation_id", locked_predicate(as_of).alias("_locked"), F.lit(True).alias("_found"))
+    rows = ledger.select(
+        "correlation_id",
+        F.col("id").alias("ledger_id"),
+        F.col("owner").alias("ledger_owner"),
+        locked_predicate(as_of).alias("_locked"),
+        F.lit(True).alias("_found"),
+    )
     label = (
         F.when(F.col("_found").isNull(), F.lit(NOT_FOUND))
         .when(F.col("_locked"), F.lit(DEFERRED))
@@ -50,7 +56,15 @@ def match_notifications(notifications: DataFrame, ledger: DataFrame, as_of: date
         .otherwise(F.lit(APPLIED))
     )
     return notifications.join(rows, "correlation_id", "left").select(
-        "seq", "received_at", "correlation_id", "notification", "filename", "failure_reason", label.alias("label")
+        "seq",
+        "received_at",
+        "correlation_id",
+        "notification",
+        "filename",
+        "failure_reason",
+        "ledger_id",
+        "ledger_owner",
+        label.alias("label"),
     )
 
 
@@ -79,20 +93,20 @@ def apply_notifications(ledger: DataFrame, labelled: DataFrame, as_of: datetime
     )
 
 
-def notification_audit_events(labelled: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One audit event per informational or applied notification, repeats included."""
-    return (
-        labelled.where(F.col("label").isin(INFORMATIONAL, APPLIED))
-        .join(ledger.select("correlation_id", "id", "owner"), "correlation_id")
-        .select(
-            F.lit(settings.AUDIT_NOTIFICATION).alias("event"),
-            "seq",
-            "id",
-            "owner",
-            "correlation_id",
-            F.col("notification").alias("status"),
-            "failure_reason",
-        )
+def notification_audit_events(labelled: DataFrame) -> DataFrame:
+    """One audit event per informational or applied notification, repeats included.
+
+    The matched row's id and owner come with the labels, so no second join
+    to the ledger is needed.
+    """
+    return labelled.where(F.col("label").isin(INFORMATIONAL, APPLIED)).select(
+        F.lit(settings.AUDIT_NOTIFICATION).alias("event"),
+        "seq",
+        F.col("ledger_id").alias("id"),
+        F.col("ledger_owner").alias("owner"),
+        "correlation_id",
+        F.col("notification").alias("status"),
+        "failure_reason",
     )
 
 

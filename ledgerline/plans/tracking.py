@@ -108,7 +108,7 @@ def process_notifications(
     labelled = lifecycle.match_notifications(feed.valid_notifications(classified), ledger, as_of)
     if out_dir:
         _write(feed.rejected_notifications(classified), out_dir, "notification_quarantine")
-        _write(lifecycle.notification_audit_events(labelled, ledger), out_dir, "audit_notifications")
+        _write(lifecycle.notification_audit_events(labelled), out_dir, "audit_notifications")
         _write(labelled.where(F.col("label") == F.lit(lifecycle.DEFERRED)), out_dir, "deferred_notifications")
         _write(labelled.where(F.col("label") == F.lit(lifecycle.NOT_FOUND)), out_dir, "unmatched_notifications")
     return lifecycle.apply_notifications(ledger, labelled, as_of)
@@ -349,7 +349,7 @@ def audit_notifications(spark: SparkSession, tables_dir: str, as_of: datetime =
     """One audit event per informational or applied notification, repeats included."""
     ledger = scanned_ledger(spark, tables_dir)
     labelled = lifecycle.match_notifications(feed.valid_notifications(_classified(spark, tables_dir)), ledger, as_of)
-    return lifecycle.notification_audit_events(labelled, ledger)
+    return lifecycle.notification_audit_events(labelled)
 
 
 AUDIT_NOTIFICATIONS_SQL = (
