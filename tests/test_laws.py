@@ -148,3 +148,22 @@ def test_stored_packages_match_audit_hashes(spark, small_dir, scratch):
     by_corr = {ids[k]: v for k, v in stored.items()}
     for a in audits:
         assert by_corr[a["correlation_id"]]["content_md5"] == a["hash"]
+
+
+def test_process_notifications_side_outputs(spark, sf_dir, scratch):
+    tracking.process_notifications(spark, sf_dir, out_dir=scratch)
+    labels = {r["label"]: r["n"] for r in tracking.match_notifications(spark, sf_dir).groupBy("label").agg(F.count("*").alias("n")).collect()}
+    assert spark.read.parquet(f"{scratch}/notification_quarantine").count() == tracking.notification_rejects(spark, sf_dir).count()
+    assert spark.read.parquet(f"{scratch}/audit_notifications").count() == labels.get("informational", 0) + labels.get("applied", 0)
+    assert spark.read.parquet(f"{scratch}/deferred_notifications").count() == labels.get("deferred", 0)
+    assert spark.read.parquet(f"{scratch}/unmatched_notifications").count() == labels.get("not_found", 0)
+
+
+def test_retry_side_outputs(spark, sf_dir, scratch):
+    tracking.retry_items(spark, sf_dir, out_dir=scratch)
+    misses = tracking.retry_misses(spark, sf_dir).count()
+    total = read_table(spark, sf_dir, "retry_requests").count()
+    assert spark.read.parquet(f"{scratch}/retry_misses").count() == misses
+    assert spark.read.parquet(f"{scratch}/audit_retries").count() == total - misses
+    counts = tracking.retry_timeouts(spark, sf_dir, owner="no-such-owner").collect()
+    assert [(r["owner"], r["items_retried"]) for r in counts] == [("no-such-owner", 0)]
