@@ -8,8 +8,12 @@ counts) so file bytes are never shuffled for validation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline import settings
 from ledgerline.functions import pdf, text, times, urls
@@ -82,8 +86,27 @@ def typed_fields(requests: DataFrame) -> DataFrame:
     )
 
 
-def part_summaries(parts: DataFrame) -> DataFrame:
-    """Per part: everything validation needs, computed where the bytes are read."""
+def page_reader_udf(reader: Callable[[bytes], int | None]) -> Callable[[Column], Column]:
+    """Wrap a per-file page counter (bytes -> pages, None when unreadable) as a pandas UDF.
+
+    Lets a full PDF library replace the built-in structural check; it runs on
+    the executors in Arrow batches.
+    """
+
+    @F.pandas_udf(T.LongType())
+    def pages(contents: pd.Series) -> pd.Series:
+        return contents.map(lambda b: None if b is None else reader(bytes(b))).astype("Int64")
+
+    return pages
+
+
+def part_summaries(parts: DataFrame, page_reader: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Per part: everything validation needs, computed where the bytes are read.
+
+    Pages come from the built-in JVM check unless ``page_reader`` (a Column
+    function, such as :func:`page_reader_udf` of a PDF library) is given.
+    """
+    count_pages = page_reader or pdf.page_count
     return parts.select(
         "request_id",
         "position",
@@ -91,7 +114,7 @@ def part_summaries(parts: DataFrame) -> DataFrame:
         "name",
         "content_type",
         F.octet_length("content").cast("bigint").alias("size"),
-        F.when(F.col("part") == F.lit("form"), pdf.page_count(F.col("content"))).alias("page_count"),
+        F.when(F.col("part") == F.lit("form"), count_pages(F.col("content"))).alias("page_count"),
     )
 
 
@@ -117,8 +140,8 @@ def form_results(requests: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
-def screen_forms(requests: DataFrame, parts: DataFrame) -> DataFrame:
-    return form_results(requests, part_summaries(parts))
+def screen_forms(requests: DataFrame, parts: DataFrame, page_reader: Callable[[Column], Column] | None = None) -> DataFrame:
+    return form_results(requests, part_summaries(parts, page_reader))
 
 
 def attachment_facts(summaries: DataFrame) -> DataFrame:

@@ -126,3 +126,44 @@ def save_ledger_bucketed(ledger: DataFrame, table: str, buckets: int = 512) -> N
         .mode("errorifexists")
         .saveAsTable(table)
     )
+
+
+DOCUMENT_SCHEMA = (
+    "id string, owner string, callbackUrl string, status string, "
+    "objectSummary struct<location:string, contentLength:bigint, contentMd5:string, lastModified:timestamp>, "
+    "failureType string, failureReason string, sdesCorrelationId string, "
+    "created timestamp, lastUpdated timestamp, lockedAt timestamp"
+)
+
+
+def documents_to_ledger(documents: DataFrame, column: str = "json") -> DataFrame:
+    """Typed ledger rows from JSON documents under the stored field names.
+
+    An absent field becomes null. Pass the result through
+    :func:`ledger_scan` to set aside unknown spellings.
+    """
+    d = F.from_json(F.col(column), DOCUMENT_SCHEMA, {"timestampFormat": _TIME_FORMAT})
+    doc = documents.select(d.alias("d"))
+    return doc.select(
+        F.col("d.id").alias("id"),
+        F.col("d.owner").alias("owner"),
+        F.col("d.callbackUrl").alias("callback_url"),
+        F.col("d.status").alias("status"),
+        F.struct(
+            F.col("d.objectSummary.location").alias("location"),
+            F.col("d.objectSummary.contentLength").alias("content_length"),
+            F.col("d.objectSummary.contentMd5").alias("content_md5"),
+            F.col("d.objectSummary.lastModified").alias("last_modified"),
+        ).alias("object_summary"),
+        F.col("d.failureType").alias("failure_type"),
+        F.col("d.failureReason").alias("failure_reason"),
+        F.col("d.sdesCorrelationId").alias("correlation_id"),
+        F.col("d.created").alias("created"),
+        F.col("d.lastUpdated").alias("last_updated"),
+        F.col("d.lockedAt").alias("locked_at"),
+    )
+
+
+def read_ledger_documents(spark, path: str) -> DataFrame:
+    """Read JSON-lines ledger documents (as :func:`write_ledger_documents` writes them)."""
+    return documents_to_ledger(spark.read.text(path), "value")

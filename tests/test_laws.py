@@ -167,3 +167,49 @@ def test_retry_side_outputs(spark, sf_dir, scratch):
     assert spark.read.parquet(f"{scratch}/audit_retries").count() == total - misses
     counts = tracking.retry_timeouts(spark, sf_dir, owner="no-such-owner").collect()
     assert [(r["owner"], r["items_retried"]) for r in counts] == [("no-such-owner", 0)]
+
+
+def test_documents_read_back_as_ledger(spark, sf_dir, scratch):
+    from ledgerline.sources import ledger as ledger_source
+
+    ledger = scanned_ledger(spark, sf_dir)
+    ledger_source.write_ledger_documents(ledger, f"{scratch}/docs")
+    back = ledger_source.read_ledger_documents(spark, f"{scratch}/docs")
+    assert sorted(spark_rows(back)) == sorted(spark_rows(ledger))
+
+
+def test_part_files_from_a_folder(spark, scratch):
+    import os
+
+    from ledgerline.sources.files import read_part_files
+
+    root = os.path.join(scratch, "uploads")
+    os.makedirs(os.path.join(root, "r1"))
+    # Small files made up for the test; one is empty and one is listed but absent.
+    with open(os.path.join(root, "r1", "form.pdf"), "wb") as fh:
+        fh.write(b"%PDF-1.4 made up")
+    with open(os.path.join(root, "r1", "_note.txt"), "wb") as fh:
+        fh.write(b"")
+    manifest = spark.createDataFrame(
+        [
+            ("r1", 0, "form", "form.pdf", "application/pdf", 16, "r1/form.pdf"),
+            ("r1", 1, "attachment", "_note.txt", None, 0, "r1/_note.txt"),
+            ("r1", 2, "attachment", "gone.pdf", "application/pdf", 10, "r1/gone.pdf"),
+        ],
+        "request_id string, position int, part string, name string, content_type string, size bigint, path string",
+    )
+    parts, missing = read_part_files(spark, manifest, root)
+    got = {r["position"]: bytes(r["content"]) for r in parts.collect()}
+    assert got == {0: b"%PDF-1.4 made up", 1: b""}
+    assert [r["name"] for r in missing.collect()] == ["gone.pdf"]
+
+
+def test_replaceable_page_reader(spark, sf_dir):
+    from ledgerline.operators import validation
+
+    requests, parts = intake.load_requests(spark, sf_dir)
+    default = {r["request_id"]: r["page_count"] for r in validation.screen_forms(requests, parts).collect()}
+    reader = validation.page_reader_udf(lambda data: 1 if data.startswith(b"%PDF-") else None)
+    custom = {r["request_id"]: r["page_count"] for r in validation.screen_forms(requests, parts, reader).collect()}
+    assert default.keys() == custom.keys()
+    assert all(v in (1, None) for v in custom.values())
