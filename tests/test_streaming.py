@@ -158,3 +158,48 @@ def test_intake_stream_over_several_batches_and_a_restart(spark, sf_dir, scratch
     rows = spark.read.parquet(f"{out}/ledger")
     assert rows.count() == streamed.where("accepted").count()
     assert rows.select("owner", "id").distinct().count() == rows.count()
+
+
+def test_lifecycle_stream_carries_state_across_a_restart(spark, scratch):
+    from datetime import datetime
+
+    import pyarrow as pa
+
+    from ledgerline import schemas
+    from ledgerline.streaming import lifecycle
+
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(tables)
+    t = datetime(2024, 1, 20, 10, 0, 0)
+    summary = {"location": "sdes/svc/c1.zip", "content_length": 10, "content_md5": "aGFzaA==", "last_modified": t}
+    ledger = [
+        {"id": "ABCDEFGHIJKL", "owner": "svc", "callback_url": "http://svc.mdtp/cb", "status": "Forwarded", "object_summary": summary,
+         "failure_type": None, "failure_reason": None, "correlation_id": "c1", "created": t, "last_updated": t, "locked_at": None},
+    ]
+
+    def write(name, rows, folder=False, part=0):
+        schema = spark.createDataFrame([], schemas.TABLES[name]).toArrow().schema
+        target = os.path.join(tables, f"{name}.parquet")
+        if folder:
+            os.makedirs(target, exist_ok=True)
+            target = os.path.join(target, f"part-{part}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), target)
+
+    write("ledger", ledger)
+    write("retry_requests", [])
+    write("send_outcomes", [])
+    # Made-up exchange notifications, one per run.
+    first = {"seq": 1, "received_at": datetime(2024, 1, 20, 11, 0, 0),
+             "body": '{"notification":"FileProcessed","filename":"c1.zip","correlationID":"c1"}'}
+    second = {"seq": 2, "received_at": datetime(2024, 1, 20, 12, 0, 0),
+              "body": '{"notification":"FileProcessingFailure","filename":"c1.zip","correlationID":"c1","failureReason":"bad"}'}
+    write("notification_feed", [first], folder=True, part=0)
+    out = os.path.join(scratch, "life")
+    run_to_end(lifecycle.start_lifecycle_stream(spark, lifecycle.lifecycle_events(spark, tables), out))
+    write("notification_feed", [second], folder=True, part=1)
+    run_to_end(lifecycle.start_lifecycle_stream(spark, lifecycle.lifecycle_events(spark, tables), out))
+    changes = lifecycle.changes_written(spark, out).where("cause != 'final'").orderBy("step").collect()
+    assert [(c["step"], c["from_status"], c["to_status"], c["failure_type"]) for c in changes] == [
+        (1, "Forwarded", "Processed", None),
+        (2, "Processed", "Failed", "sdes"),
+    ]
