@@ -84,3 +84,21 @@ def ingest_notifications(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the raw feed into typed notifications and rejects with a reason."""
     classified = classify_feed(feed)
     return valid_notifications(classified), rejected_notifications(classified)
+
+
+def read_feed_files(spark, path: str) -> DataFrame:
+    """Raw notification bodies that arrive as one file each, as a feed table.
+
+    Each file holds one body, pretty-printed or not, so files are read whole.
+    ``received_at`` is the file's modification time, and ``seq`` numbers the
+    files 1, 2, 3, ... by (modification time, path) with exact distributed
+    row numbers, so later arrivals get larger numbers.
+    """
+    from ledgerline.functions.ordering import row_numbers
+
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("_metadata.file_path").alias("_path"),
+    )
+    return row_numbers(files, ["received_at", "_path"], name="seq").select("seq", "received_at", "body")

@@ -213,3 +213,29 @@ def test_replaceable_page_reader(spark, sf_dir):
     custom = {r["request_id"]: r["page_count"] for r in validation.screen_forms(requests, parts, reader).collect()}
     assert default.keys() == custom.keys()
     assert all(v in (1, None) for v in custom.values())
+
+
+def test_feed_files_are_typed_like_the_feed(spark, scratch):
+    import os
+    import time as clock
+
+    from ledgerline.sources import notifications as feed
+
+    folder = os.path.join(scratch, "feed")
+    os.makedirs(folder)
+    # Made-up exchange callbacks, one per file; the second is pretty-printed, the third is cut off.
+    bodies = [
+        '{"notification":"FileReady","filename":"a.zip","correlationID":"a"}',
+        '{\n  "correlationID": "b",\n  "notification": "FileProcessed",\n  "filename": "b.zip"\n}\n',
+        '{"notification":"FileProcessed","filename":"c.zip"',
+    ]
+    for i, body in enumerate(bodies):
+        path = os.path.join(folder, f"cb-{i}.json")
+        with open(path, "w") as fh:
+            fh.write(body)
+        os.utime(path, (clock.time() + i, clock.time() + i))
+    rows = feed.read_feed_files(spark, folder)
+    valid, rejected = feed.ingest_notifications(rows)
+    assert sorted(r["seq"] for r in rows.collect()) == [1, 2, 3]
+    assert sorted((r["seq"], r["correlation_id"]) for r in valid.collect()) == [(1, "a"), (2, "b")]
+    assert [(r["seq"], r["reason"]) for r in rejected.collect()] == [(3, "malformed_json")]
