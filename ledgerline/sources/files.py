@@ -26,9 +26,12 @@ def read_part_files(spark: SparkSession, manifest: DataFrame, root: str) -> tupl
         .load(root)
         .select(F.col("path").alias("_abs"), "content")
     )
-    base = F.regexp_replace(F.lit(root.rstrip("/")), r"^file:", "")
+    base = root.rstrip("/")
+    if base.startswith("file:"):
+        base = base[len("file:"):]
     listed = manifest.withColumn("_rel", F.regexp_replace("path", r"^/+", ""))
-    read = files.withColumn("_rel", F.regexp_replace(F.regexp_replace("_abs", r"^file:", ""), F.concat(F.lit("^"), base, F.lit("/")), ""))
+    local = F.regexp_replace("_abs", r"^file:", "")
+    read = files.withColumn("_rel", F.substring(local, len(base) + 2, 1 << 30))
     joined = listed.join(read.select("_rel", "content"), "_rel", "left")
     empty = F.unhex(F.lit(""))
     have = F.col("content").isNotNull() | (F.col("size") == F.lit(0))
