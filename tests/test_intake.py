@@ -352,3 +352,40 @@ def test_intake_batch_invariants_and_rerun(spark, small_dir, scratch):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
     assert spark.read.parquet(f"{scratch}/ledger").count() == len(accepted)
     assert spark.read.parquet(f"{scratch}/audit_submissions").count() == len(accepted)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_assembly_matches_python(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    reqs = distinct(load(d, "requests"))
+    parts = sorted((p for p in load(d, "request_parts") if p["request_id"] in reqs), key=lambda p: p["position"])
+    want = {}
+    for rid in reqs:
+        mine = [p for p in parts if p["request_id"] == rid]
+        forms = [p for p in mine if p["part"] == "form"]
+        atts = [(p["name"], p["content_type"], len(p["content"]), p["content"]) for p in mine if p["part"] == "attachment"]
+        want[rid] = (forms[0]["content"] if forms else None, forms[0]["name"] if forms else None, atts)
+    got = {
+        r["request_id"]: (
+            None if r["form"] is None else bytes(r["form"]),
+            r["form_name"],
+            [(a["name"], a["content_type"], a["size"], bytes(a["content"])) for a in r["attachments"]],
+        )
+        for r in intake.assemble_requests(spark, d).collect()
+    }
+    assert got == want
+
+
+def test_admission_joins_errors_in_order(spark, sf_dir):
+    fields = {r["request_id"]: list(r["errors"]) for r in intake.validate_fields(spark, sf_dir).collect()}
+    forms = {r["request_id"]: (r["error"], r["page_count"]) for r in intake.screen_forms(spark, sf_dir).collect()}
+    atts = {r["request_id"]: r["error"] for r in intake.validate_attachments(spark, sf_dir).collect()}
+    for r in intake.admit_requests(spark, sf_dir).collect():
+        rid = r["request_id"]
+        want = fields[rid] + [e for e in (forms[rid][0], atts[rid]) if e is not None]
+        assert list(r["errors"]) == want
+        assert r["accepted"] == (want == [])
+        if r["accepted"]:
+            assert r["page_count"] == forms[rid][1] and r["store"] is not None and r["time_of_receipt"] is not None
+        else:
+            assert r["page_count"] is None and r["store"] is None and r["time_of_receipt"] is None
