@@ -36,14 +36,16 @@ def ts_before(moment: datetime, span: timedelta) -> Column:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system. When a session names none
-    (a local run), one is made and registered so that lineage cuts and stream
-    checkpoints still have a home.
+    On a cluster this must be a shared file system, and a session without
+    one is refused. A local session without one gets a fresh folder, so that
+    lineage cuts and stream checkpoints still have a home.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; checkpoints and stream progress live there")
         root = tempfile.mkdtemp(prefix="ledgerline-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
