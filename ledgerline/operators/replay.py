@@ -300,15 +300,16 @@ def replay(events: DataFrame, as_of: datetime = settings.DEFAULT_AS_OF) -> DataF
     return ordered.mapInPandas(lambda it: fold_partition(it, as_of), CHANGE)
 
 
-def advance(events: DataFrame) -> DataFrame:
+def advance(events: DataFrame, clock: datetime | None = None) -> DataFrame:
     """Fold new events onto known submissions whose rows ride along as ``s_*``.
 
     Like :func:`replay`, but each submission starts from the row carried by
-    its events instead of from an intake event, and no clock moment closes
-    it: the ``final`` row is the state reached after the last event.
+    its events instead of from an intake event. With ``clock``, timeouts and
+    expiry due by then fire before the ``final`` row; without it, the final
+    row is the state reached after the last event.
     """
     ordered = events.repartition("correlation_id").sortWithinPartitions("correlation_id", "at", "rank", "seq")
-    return ordered.mapInPandas(lambda it: fold_partition(it, None, seeded=True), CHANGE)
+    return ordered.mapInPandas(lambda it: fold_partition(it, clock, seeded=True), CHANGE)
 
 
 def history(changes: DataFrame) -> DataFrame:

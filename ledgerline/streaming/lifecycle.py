@@ -17,9 +17,10 @@ written per batch, so a replayed batch rewrites its own rows; the rows
 reached form the current state, newest batch first.
 
 There is no event-time watermark, so a late notification is never dropped:
-it still reopens a completed row. Timeouts and expiry fire when a later
-event for the submission arrives; the batch sweeps (``fail_timed_out``,
-``expire_items``) cover quiet rows. On a large ledger, bucket it by
+it still reopens a completed row. Each batch's clock is its latest event
+time: timeouts and expiry due by then fire for the submissions the batch
+touches; the batch sweeps (``fail_timed_out``, ``expire_items``) cover
+submissions that stay quiet. On a large ledger, bucket it by
 correlation id so that each micro-batch's join reads only matching buckets,
 and compact the state folder now and then to its newest row per key.
 """
@@ -98,7 +99,10 @@ def start_lifecycle_stream(spark: SparkSession, events: DataFrame, out_dir: str,
             for name, col in SEED.items():
                 seeded = seeded.withColumn(f"s_{name}", F.when(known, F.col(f"st_{col}")).otherwise(F.col(f"s_{name}")))
             seeded = seeded.withColumn("s_steps", F.when(known, F.col("st_step") - F.lit(1)).otherwise(F.col("s_steps")))
-        changes = replay.advance(seeded).persist()
+        # The batch's clock is its latest event time: timeouts and expiry due
+        # by then fire for the submissions this batch touches.
+        clock = batch.agg(F.max("at")).first()[0]
+        changes = replay.advance(seeded, clock).persist()
         write_batch(changes.where(F.col("cause") != F.lit(replay.FINAL)), f"{out_dir}/changes", batch_id)
         reached = changes.groupBy("correlation_id").agg(F.max_by(F.struct(*[c for c in replay.CHANGE.fieldNames() if c != "correlation_id"]), F.col("step")).alias("r"))
         write_batch(reached.select("correlation_id", "r.*"), state_dir, batch_id)
