@@ -203,3 +203,26 @@ def test_lifecycle_stream_carries_state_across_a_restart(spark, scratch):
         (1, "Forwarded", "Processed", None),
         (2, "Processed", "Failed", "sdes"),
     ]
+
+
+def test_dispatch_stream_with_a_sender(spark, sf_dir, scratch):
+    import pandas as pd
+    from pyspark.sql import functions as F
+
+    from ledgerline.streaming import dispatch
+
+    src = os.path.join(scratch, "ledger")
+    split_table(sf_dir, "ledger", src, 1)
+    out = os.path.join(scratch, "dispatch")
+
+    def accept_all(batch: pd.DataFrame) -> pd.DataFrame:
+        codes = [204 if ch == "file_ready" else 200 for ch in batch["channel"]]
+        return pd.DataFrame({"response_code": codes, "error": [None] * len(codes)})
+
+    run_to_end(dispatch.start_dispatch_stream(spark, src, out, send=accept_all))
+    sent = dispatch.messages_written(spark, out)
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    assert outcomes.count() == sent.count() > 0
+    by_channel = {r["channel"]: r["n"] for r in outcomes.groupBy("channel").agg(F.count("*").alias("n")).collect()}
+    assert by_channel == {r["channel"]: r["n"] for r in sent.groupBy("channel").agg(F.count("*").alias("n")).collect()}
+    assert outcomes.where("response_code is null").count() == 0
