@@ -17,6 +17,7 @@ from ledgerline import settings
 from ledgerline.operators import lifecycle, messages
 from ledgerline.plans.common import AS_OF_SQL, scanned_ledger, with_ledger
 from ledgerline.sources import notifications as feed
+from ledgerline.session import cut
 from ledgerline.sources.tables import read_table, spread
 
 
@@ -266,16 +267,36 @@ FROM l WHERE status = 'Submitted' AND (locked_at IS NULL OR locked_at < {AS_OF_S
 )
 
 
-def forward_submissions(spark: SparkSession, tables_dir: str, as_of: datetime = settings.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
-    """The next ledger after recording the exchange's answers to file-ready messages.
+def _sent(outbox: DataFrame, channel: str, send: messages.Send, as_of: datetime, out_dir: str | None) -> DataFrame:
+    """Deliver an outbox once, store one outcome per message, and return the outcomes."""
+    outcomes = cut(messages.deliver(outbox, channel, send, as_of))
+    _write(outcomes, out_dir, "outcomes")
+    return outcomes
 
-    The answers are the send log's latest file_ready attempt per row. The
-    messages themselves go to ``<out_dir>/file_ready_outbox`` as JSON.
+
+def forward_submissions(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: datetime = settings.DEFAULT_AS_OF,
+    out_dir: str | None = None,
+    send: messages.Send | None = None,
+) -> DataFrame:
+    """The next ledger after the exchange's answers to file-ready messages.
+
+    With ``send``, every due row's message is delivered now and its outcome
+    recorded (``<out_dir>/outcomes``) and applied; without it, the answers
+    are the send log's latest file_ready attempt per row. The messages go to
+    ``<out_dir>/file_ready_outbox`` as JSON.
     """
     ledger = scanned_ledger(spark, tables_dir)
+    outbox = messages.file_ready_outbox(ledger, as_of)
     if out_dir:
-        _write(messages.file_ready_json(messages.file_ready_outbox(ledger, as_of)), out_dir, "file_ready_outbox")
-    return lifecycle.apply_forward_outcomes(ledger, read_table(spark, tables_dir, "send_outcomes"), as_of)
+        _write(messages.file_ready_json(outbox), out_dir, "file_ready_outbox")
+    if send is not None:
+        answers = _sent(messages.file_ready_json(outbox), settings.CHANNEL_FILE_READY, send, as_of, out_dir)
+    else:
+        answers = read_table(spark, tables_dir, "send_outcomes")
+    return lifecycle.apply_forward_outcomes(ledger, answers, as_of)
 
 
 _ANSWER_SQL = """
@@ -306,18 +327,31 @@ FROM j
 )
 
 
-def notify_owners(spark: SparkSession, tables_dir: str, as_of: datetime = settings.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
-    """The next ledger after recording owners' answers to callbacks.
+def notify_owners(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: datetime = settings.DEFAULT_AS_OF,
+    out_dir: str | None = None,
+    send: messages.Send | None = None,
+) -> DataFrame:
+    """The next ledger after owners' answers to callbacks.
 
+    With ``send``, every due row's callback is delivered now and its outcome
+    recorded and applied; without it, the send log supplies the answers.
     The callback messages go to ``<out_dir>/callback_outbox``, and one
     latency sample per accepted callback to ``<out_dir>/latency_samples``.
     """
     from ledgerline.operators.reports import latency_samples
 
     ledger = scanned_ledger(spark, tables_dir)
-    outcomes = read_table(spark, tables_dir, "send_outcomes")
+    outbox = messages.callback_outbox(ledger, as_of)
+    if out_dir:
+        _write(outbox, out_dir, "callback_outbox")
+    if send is not None:
+        outcomes = _sent(outbox, settings.CHANNEL_CALLBACK, send, as_of, out_dir)
+    else:
+        outcomes = read_table(spark, tables_dir, "send_outcomes")
     if out_dir:
-        _write(messages.callback_outbox(ledger, as_of), out_dir, "callback_outbox")
         _write(latency_samples(outcomes, ledger), out_dir, "latency_samples")
     return lifecycle.apply_callback_outcomes(ledger, outcomes, as_of)
 

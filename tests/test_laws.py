@@ -239,3 +239,77 @@ def test_feed_files_are_typed_like_the_feed(spark, scratch):
     assert sorted(r["seq"] for r in rows.collect()) == [1, 2, 3]
     assert sorted((r["seq"], r["correlation_id"]) for r in valid.collect()) == [(1, "a"), (2, "b")]
     assert [(r["seq"], r["reason"]) for r in rejected.collect()] == [(3, "malformed_json")]
+
+
+def test_sends_are_recorded_and_applied(spark, sf_dir, scratch):
+    def answer(code):
+        def send(batch: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame({"response_code": [code] * len(batch), "error": [None] * len(batch)})
+
+        return send
+
+    ledger = scanned_ledger(spark, sf_dir)
+    due_submitted = reports_due(ledger, ["Submitted"])
+    nxt = tracking.forward_submissions(spark, sf_dir, out_dir=f"{scratch}/fwd", send=answer(204))
+    assert spark.read.parquet(f"{scratch}/fwd/outcomes").count() == due_submitted
+    assert nxt.where("status = 'Forwarded'").count() == ledger.where("status = 'Forwarded'").count() + due_submitted
+    due_cb = reports_due(ledger, ["Processed", "Failed"])
+    nxt = tracking.notify_owners(spark, sf_dir, out_dir=f"{scratch}/cb", send=answer(500))
+    assert spark.read.parquet(f"{scratch}/cb/outcomes").count() == due_cb
+    locked = nxt.where(F.col("status").isin("Processed", "Failed") & F.col("locked_at").isNotNull()).count()
+    assert locked >= due_cb
+    assert spark.read.parquet(f"{scratch}/cb/latency_samples").count() == 0
+
+
+def reports_due(ledger, statuses):
+    from ledgerline.operators.filters import due_predicate
+
+    return ledger.where(F.col("status").isin(*statuses) & due_predicate(settings.DEFAULT_AS_OF)).count()
+
+
+def test_quarantine_and_change_side_outputs(spark, sf_dir, scratch):
+    from ledgerline.operators import changes
+
+    raw = read_table(spark, sf_dir, "ledger")
+    accepted = ledger_reads.ledger_scan(spark, sf_dir, quarantine_path=f"{scratch}/q")
+    rejected = spark.read.parquet(f"{scratch}/q")
+    assert accepted.count() + rejected.count() == raw.count()
+    assert set(r["rejected_column"] for r in rejected.collect()) <= {"status", "failure_type"}
+    ledger = scanned_ledger(spark, sf_dir)
+    retries = read_table(spark, sf_dir, "retry_requests")
+    stand_in = retries.select("owner", "id", F.lit("Failed").alias("status"), F.lit("sdes").alias("failure_type"), F.col("user").alias("failure_reason"), "seq")
+    nxt, misses = changes.update_by_reference(ledger, stand_in)
+    assert misses.count() == tracking.retry_misses(spark, sf_dir).count()
+    assert nxt.count() == ledger.count()
+    tracking.retry_timeouts(spark, sf_dir, out_dir=f"{scratch}/rt")
+    timed_out = ledger.where("status = 'Completed' and failure_type = 'timeout'").count()
+    assert spark.read.parquet(f"{scratch}/rt/audit_retries").count() == timed_out
+    assert spark.read.parquet(f"{scratch}/rt/ledger").where("status = 'Completed' and failure_type = 'timeout'").count() == 0
+    intake.admit_requests(spark, sf_dir, out_dir=f"{scratch}/adm")
+    admitted = intake.admit_requests(spark, sf_dir)
+    assert spark.read.parquet(f"{scratch}/adm/accepted_requests").count() == admitted.where("accepted").count()
+    assert spark.read.parquet(f"{scratch}/adm/rejected_requests").select("request_id").distinct().count() == admitted.where("not accepted").count()
+
+
+def test_insert_appends_accepted_rows(spark):
+    from datetime import datetime
+
+    from ledgerline import schemas
+    from ledgerline.operators import changes
+
+    t = datetime(2024, 1, 30, 10, 0, 0)
+    summary = ("sdes/o/c.zip", 1, "aGFzaA==", t)
+    ledger = spark.createDataFrame([("K1", "o", "u", "Submitted", summary, None, None, "c0", t, t, None)], schemas.LEDGER)
+    rows = spark.createDataFrame(
+        [
+            ("a", "K1", "o", "u", "Submitted", summary, None, None, "c1", t, t, None, t),
+            ("b", "K1", "p", "u", "Submitted", summary, None, None, "c2", t, t, None, t),
+            ("c", "K2", "o", "u", "Submitted", summary, None, None, "c0", t, t, None, t),
+        ],
+        "candidate string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.LEDGER.fields) + ", received_at timestamp",
+    )
+    nxt, decisions = changes.insert_unique(ledger, rows, ["received_at"])
+    got = {r["candidate"]: r["accepted"] for r in decisions.collect()}
+    assert got == {"a": False, "b": True, "c": False}
+    assert nxt.count() == 2
+    assert nxt.where("correlation_id = 'c2'").first()["last_updated"] == settings.DEFAULT_AS_OF.replace(tzinfo=None)
