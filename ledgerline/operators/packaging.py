@@ -128,13 +128,19 @@ def build_zips(contents: DataFrame) -> DataFrame:
 
 
 def zip_listing(zipped: DataFrame) -> DataFrame:
-    """The entries of each built zip, read back from its bytes."""
-    kinds = F.map_from_entries(F.transform("entries", lambda e: F.struct(e["name"], e["kind"])))
-    return zipped.select("request_id", "id", kinds.alias("_kinds"), F.explode(archives.zip_entries(F.col("zip"))).alias("e")).select(
+    """The entries of each built zip, read back from its bytes.
+
+    A zip keeps its entries in the order they were written, so each listed
+    entry takes its kind from the planned entry at the same position (names
+    alone could repeat).
+    """
+    kinds = F.transform("entries", lambda e: e["kind"])
+    listed = zipped.select("request_id", "id", kinds.alias("_kinds"), F.posexplode(archives.zip_entries(F.col("zip"))).alias("pos", "e"))
+    return listed.select(
         "request_id",
         "id",
         F.col("e.name").alias("entry_name"),
-        F.element_at("_kinds", F.col("e.name")).alias("kind"),
+        F.element_at("_kinds", F.col("pos") + F.lit(1)).alias("kind"),
         F.col("e.size").alias("size"),
     )
 
