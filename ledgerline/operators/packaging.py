@@ -140,7 +140,7 @@ def zip_listing(zipped: DataFrame) -> DataFrame:
         "request_id",
         "id",
         F.col("e.name").alias("entry_name"),
-        F.element_at("_kinds", F.col("pos") + F.lit(1)).alias("kind"),
+        F.try_element_at("_kinds", F.col("pos") + F.lit(1)).alias("kind"),
         F.col("e.size").alias("size"),
     )
 
