@@ -69,7 +69,7 @@ def remove_items(ledger: DataFrame, keys: DataFrame) -> DataFrame:
     return ledger.join(keys.select("owner", "id"), ["owner", "id"], "left_anti")
 
 
-def insert_decisions(ledger: DataFrame, candidates: DataFrame, order: list[str], max_rounds: int = 1000) -> DataFrame:
+def insert_decisions(ledger: DataFrame, candidates: DataFrame, order: list[str]) -> DataFrame:
     """Decide which candidates a one-by-one insert would accept.
 
     ``candidates`` has a unique ``candidate`` key, owner, id, correlation_id
@@ -94,14 +94,10 @@ def insert_decisions(ledger: DataFrame, candidates: DataFrame, order: list[str],
     undecided = cands.join(clash, "candidate", "left_anti")
     decided = clash.distinct().select("candidate", F.lit(False).alias("accepted"))
     accepted_parts = []
-    rounds = 0
     while True:
         undecided = cut(undecided)
         if undecided.isEmpty():
             break
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("insert decisions did not settle")
         first_ref = undecided.groupBy("owner", "id").agg(F.min("_ord").alias("_f1"))
         first_corr = undecided.groupBy("correlation_id").agg(F.min("_ord").alias("_f2"))
         winners = cut(
