@@ -326,6 +326,9 @@ def test_package_names_and_xml(spark):
     assert "<attribute_name>attachment_count</attribute_name><attribute_type>int</attribute_type><attribute_values><attribute_value>1</attribute_value>" in doc
     listing = {r["entry_name"]: r["kind"] for r in intake.build_packages_for(spark, assembled, created).collect()}
     assert listing == {"correlationId-20220201-iform.pdf": "form", "correlationId-20220201-metadata.xml": "metadata", "myFile.pdf": "attachment"}
+    planned = {(r["entry_name"], r["kind"], r["size"]) for r in packaging.entry_rows(contents).collect()}
+    built = {(r["entry_name"], r["kind"], r["size"]) for r in intake.build_packages_for(spark, assembled, created).collect()}
+    assert planned == built
 
 
 def test_intake_batch_invariants_and_rerun(spark, small_dir, scratch):
