@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -246,6 +247,15 @@ def intake_decisions(admitted: DataFrame, requests: DataFrame, ledger: DataFrame
     )
 
 
+def _finished(spark: SparkSession, results: str, batch_id: str) -> bool:
+    """True when ``results`` already holds the rows of ``batch_id``."""
+    try:
+        rows = spark.read.parquet(f"{results}/batch={batch_id}")
+    except AnalysisException:
+        return False
+    return not rows.isEmpty()
+
+
 def run_intake(
     spark: SparkSession,
     requests: DataFrame,
@@ -263,14 +273,18 @@ def run_intake(
     ``rejected_requests`` (quarantine) and, unless ``store_root`` is given,
     ``objects`` holding the packages at ``sdes/<owner>/<correlation_id>.zip``.
 
-    Every output of a batch lives in its own ``batch=<batch_id>`` folder and
-    is overwritten as a whole, so replaying a batch (after a failure, or by
-    rerunning it) rewrites the same rows instead of adding more. Deliveries
-    handled by other batches are skipped, and keys they accepted count as
-    taken. Package paths and bytes are fixed per request, so rewriting a
-    package is harmless.
+    Every output of a batch lives in its own ``batch=<batch_id>`` folder.
+    The batch's results are written last and mark it finished: running a
+    finished batch again changes nothing and returns the recorded results.
+    A batch whose earlier attempt stopped before that point is redone, and
+    its partial outputs are replaced as a whole rather than added to.
+    Deliveries handled by other batches are skipped, and keys they accepted
+    count as taken. Package paths and bytes are fixed per request, so
+    rewriting a package is harmless.
     """
     previous = None
+    if out_dir and _finished(spark, f"{out_dir}/intake_results", batch_id):
+        return spark.read.parquet(f"{out_dir}/intake_results").drop("batch")
     if out_dir:
         previous = other_batches(spark, f"{out_dir}/intake_results", batch_id)
         earlier_rows = other_batches(spark, f"{out_dir}/ledger", batch_id)
