@@ -4,9 +4,8 @@ The ledger arrives as a stream of rows. The counts are stateful streaming
 aggregates kept in the checkpoint's state store, keyed by status (five keys)
 or by owner and day (owners times days: some ten thousand keys per year for
 a few dozen owners). No watermark drops late rows, since every row must be
-counted once whenever it arrives. After
-every micro-batch the complete current result is published as a new batch
-folder; readers take the newest.
+counted once whenever it arrives. After every micro-batch the complete
+current result is published as a new batch folder; readers take the newest.
 """
 
 from __future__ import annotations
