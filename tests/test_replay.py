@@ -1,4 +1,7 @@
-"""The lifecycle replay on the three end-to-end scenarios and on locks."""
+"""The lifecycle replay on the three end-to-end scenarios and on locks.
+
+Every event here is made up for the test.
+"""
 
 from __future__ import annotations
 
