@@ -115,7 +115,14 @@ def send_events(outcomes: DataFrame) -> DataFrame:
 
 
 def notification_events(notifications: DataFrame) -> DataFrame:
-    return _event(notifications, "notification", "received_at")
+    """Outcome notifications as events.
+
+    ``FileReady`` and ``FileReceived`` never change a submission, so they are
+    left out before the shuffle: a submission flooded with informational
+    copies costs nothing in the fold.
+    """
+    outcomes = notifications.where(~F.col("notification").isin(*settings.INFORMATIONAL_KINDS))
+    return _event(outcomes, "notification", "received_at")
 
 
 def retry_events(retries: DataFrame, keys: DataFrame) -> DataFrame:
