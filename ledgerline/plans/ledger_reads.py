@@ -44,29 +44,21 @@ def ledger_export(spark: SparkSession, tables_dir: str, table_path: str | None =
     return ledger_source.ledger_documents(ledger)
 
 
-def filter_by_status(spark: SparkSession, tables_dir: str, owner: str | None = None, statuses: Iterable[str] = ("failed", "PROCESSED")) -> DataFrame:
+def filter_by_status(spark: SparkSession, tables_dir: str, owner: str | None = None, statuses: Iterable[str] = ()) -> DataFrame:
+    """An owner's rows (every owner by default) in any of ``statuses``, matched ignoring case; none given means all."""
     return filters.filter_by_status(scanned_ledger(spark, tables_dir), owner, statuses)
 
 
-FILTER_BY_STATUS_SQL = with_ledger("SELECT * FROM l WHERE lower(status) IN ('failed', 'processed')")
-
-
-def filter_by_failure_type(spark: SparkSession, tables_dir: str, owner: str | None = None, words: Iterable[str] = ("timeout",)) -> DataFrame:
+def filter_by_failure_type(spark: SparkSession, tables_dir: str, owner: str | None = None, words: Iterable[str] = ()) -> DataFrame:
+    """Rows by failure: ``none``, ``set`` or listed failure types; none given means no filter."""
     return filters.filter_by_failure_type(scanned_ledger(spark, tables_dir), owner, words)
 
 
-FILTER_BY_FAILURE_TYPE_SQL = with_ledger("SELECT * FROM l WHERE failure_type IN ('timeout')")
-
-
-def filter_by_created_day(spark: SparkSession, tables_dir: str, day: date = date(2024, 1, 15), owner: str | None = None) -> DataFrame:
+def filter_by_created_day(spark: SparkSession, tables_dir: str, day: date, owner: str | None = None) -> DataFrame:
+    """Rows created on one UTC day."""
     return filters.filter_by_created_day(scanned_ledger(spark, tables_dir), day, owner)
 
 
-FILTER_BY_CREATED_DAY_SQL = with_ledger(
-    "SELECT * FROM l WHERE created >= TIMESTAMPTZ '2024-01-15 00:00:00+00' AND created < TIMESTAMPTZ '2024-01-16 00:00:00+00'"
-)
-
-
 def timed_out_items(spark: SparkSession, tables_dir: str, owner: str | None = None) -> DataFrame:
     return filters.timed_out_items(scanned_ledger(spark, tables_dir), owner)
 

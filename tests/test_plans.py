@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from ledgerline.plans import ledger_reads, reporting, tracking
 
 
@@ -12,7 +14,7 @@ def plan_text(df, capsys) -> str:
 
 
 def test_day_filter_reaches_the_scan(spark, sf_dir, capsys):
-    plan = plan_text(ledger_reads.filter_by_created_day(spark, sf_dir), capsys)
+    plan = plan_text(ledger_reads.filter_by_created_day(spark, sf_dir, date(2024, 1, 15)), capsys)
     assert "PushedFilters" in plan and "GreaterThanOrEqual(created" in plan and "LessThan(created" in plan
     assert "In(status" in plan
 

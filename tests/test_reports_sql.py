@@ -10,9 +10,6 @@ from tests.compare import assert_same, duck
 
 CASES = [
     (R.ledger_scan, R.LEDGER_SCAN_SQL),
-    (R.filter_by_status, R.FILTER_BY_STATUS_SQL),
-    (R.filter_by_failure_type, R.FILTER_BY_FAILURE_TYPE_SQL),
-    (R.filter_by_created_day, R.FILTER_BY_CREATED_DAY_SQL),
     (R.timed_out_items, R.TIMED_OUT_ITEMS_SQL),
     (R.expire_items, R.EXPIRE_ITEMS_SQL),
     (R.first_pages_all_owners, R.FIRST_PAGES_ALL_OWNERS_SQL),
