@@ -21,3 +21,16 @@ def test_runner_writes_the_result(spark, sf_dir, scratch):
 def test_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         resolve("reporting.no_such_job")
+
+
+def test_runner_passes_parameters(spark, sf_dir, scratch):
+    from datetime import date
+
+    from ledgerline.plans import ledger_reads
+
+    out = os.path.join(scratch, "day")
+    main(["ledger_reads.filter_by_created_day", sf_dir, out, "--param", "day=2024-01-15"])
+    assert spark.read.parquet(out).count() == ledger_reads.filter_by_created_day(spark, sf_dir, date(2024, 1, 15)).count()
+    out = os.path.join(scratch, "status")
+    main(["ledger_reads.filter_by_status", sf_dir, out, "--param", "statuses=failed,processed"])
+    assert spark.read.parquet(out).count() == ledger_reads.filter_by_status(spark, sf_dir, statuses=("failed", "processed")).count()
