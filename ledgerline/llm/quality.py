@@ -21,7 +21,7 @@ MAX_REPEAT_PERCENT = 30
 # A language's band of log-perplexity reaches this many interquartile ranges
 # below its lower and above its upper quartile. Repetitive but sound texts lie
 # far below the middle, so the band is wider there.
-BELOW, ABOVE = 12.0, 4.0
+BELOW, ABOVE = 12.0, 3.0
 
 
 def repeated_words(words: list[bytes]) -> int:
