@@ -19,6 +19,8 @@ MAX_EXAMPLES = 20_000
 # chance gets there about once in ten million terms.
 MIN_RATIO = 30.0
 
+STEM_LETTERS = range(4, 9)
+
 NEIGHBOURS = 15
 BLOCK = 64
 THRESHOLD = 0.7
@@ -29,9 +31,9 @@ REMEMBERED_WORDS = 500_000
 
 
 def terms_of(word: str) -> list[str]:
-    """A word without outer punctuation, and its first four and five letters for inflected forms."""
+    """A word without outer punctuation, and its beginnings, which inflected forms share."""
     bare = word.strip(EDGES)
-    return [bare, *(f"{bare[:n]}*" for n in (4, 5) if len(bare) >= n)] if bare else []
+    return [bare, *(f"{bare[:n]}*" for n in STEM_LETTERS if len(bare) >= n)] if bare else []
 
 
 class Vocabulary:
@@ -156,7 +158,7 @@ class ToxicityModel:
 
 
 def telling_terms(examples: DataFrame) -> Vocabulary:
-    """Terms that occur in toxic examples far more often than chance allows, with their IDF."""
+    """Terms found mostly in toxic examples, and far more often than chance allows, with their IDF."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -172,7 +174,7 @@ def telling_terms(examples: DataFrame) -> Vocabulary:
     rate = F.col("hits") / F.col("n")
     surprise = lambda part, base: F.when(part > 0, part * F.log(part / base)).otherwise(0.0)
     ratio = 2 * F.col("n") * (surprise(rate, share) + surprise(1 - rate, 1 - share))
-    chosen = sums.where((rate > share) & (ratio >= MIN_RATIO)).collect()
+    chosen = sums.where((rate >= 0.5) & (rate > share) & (ratio >= MIN_RATIO)).collect()
     return Vocabulary({r.term: float(np.log((1 + rows) / (1 + r.n)) + 1) for r in chosen})
 
 
