@@ -9,12 +9,12 @@ from ledgerline.llm.common import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label every linked node with the smallest node it can reach.
+    """Label linked nodes with the smallest node they can reach.
 
     ``links`` has columns ``a`` and ``b`` of one ordered type; direction,
     repeats and self-links do not matter, and links with a null end are
-    ignored. Returns ``(node, root)`` with one row per node that has a link
-    to another node; no links give an empty table.
+    ignored. Returns ``(node, root)`` for every node that is not the smallest
+    of its component; no links give an empty table.
 
     Each round hangs every node's larger neighbours, then its smaller ones,
     on the smallest node near it, until only stars remain. That takes a number

@@ -42,8 +42,8 @@ def item_sketches(items: DataFrame, shingle_words: int = SHINGLE_WORDS, min_cont
     shingles with the smallest hashes it must hold at least one. That many
     MinHash values, fixed by the size class, find every match.
     """
-    distinct = F.array_distinct(shingles(F.col("text"), shingle_words))
-    sized = items.select("item_id", distinct.alias("shingles")).withColumn("size", F.size("shingles")).where("size > 0")
+    distinct = F.array_distinct(F.flatten(F.transform("texts", lambda text: shingles(text, shingle_words))))
+    sized = items.groupBy("item_id").agg(F.collect_set("text").alias("texts")).select("item_id", distinct.alias("shingles")).withColumn("size", F.size("shingles")).where("size > 0")
     sized = sized.withColumn("needed", F.ceil(F.col("size") * F.lit(min_containment) - 1e-9).cast("int"))
     exploded = sized.select("item_id", "size", "needed", F.explode("shingles").alias("shingle"))
     hashes = F.array_sort(F.transform("shingles", lambda s: F.xxhash64(s)))
@@ -57,7 +57,7 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = SHIN
     Containment is the share of an item's distinct word shingles that occur
     anywhere in the document, and at least ``min_containment``. Words are
     compared in lower case. Null and empty texts, and items of fewer words
-    than a shingle, match nothing; repeated ids count as one document with all
+    than a shingle, match nothing; repeated ids count as one document or item with all
     their texts; rows without an id are left out; other columns are ignored.
     """
     exploded, sketches = item_sketches(items.where("item_id is not null"), shingle_words, min_containment)

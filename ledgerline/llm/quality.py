@@ -77,8 +77,9 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     measured = written(docs.select("doc_id", "lang", "text").mapInPandas(run, schema).withColumn("base_failed", failed), "quality")
     quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), 10_000)
-    spread = F.col("q")[1] - F.col("q")[0]
-    bands = measured.where("not base_failed").groupBy("lang").agg(quartiles.alias("q")).select(F.col("lang").alias("band_lang"), (F.col("q")[0] - BELOW * spread).alias("low"), (F.col("q")[1] + ABOVE * spread).alias("high"))
+    # A few documents say little about how far their language spreads.
+    spread = (F.col("q")[1] - F.col("q")[0]) * (1 + 20 / F.col("n"))
+    bands = measured.where("not base_failed").groupBy("lang").agg(quartiles.alias("q"), F.count("*").alias("n")).select(F.col("lang").alias("band_lang"), (F.col("q")[0] - BELOW * spread).alias("low"), (F.col("q")[1] + ABOVE * spread).alias("high"))
     judged = measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
     kept = ~F.col("base_failed") & F.col("log_perplexity").between(F.col("low"), F.col("high"))
     return judged.select(*measured.columns, F.coalesce(kept, F.lit(False)).alias("kept"))
