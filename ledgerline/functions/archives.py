@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.session import full_uri
+
 FIXED_TIME = (1980, 1, 1, 0, 0, 0)
 
 ENTRY_LIST = T.ArrayType(T.StructType([T.StructField("name", T.StringType()), T.StructField("size", T.LongType())]))
@@ -67,15 +69,17 @@ def store_packages(packages, root: str):
     """Write each row's ``zip`` to ``<root>/<location>`` and describe the object.
 
     ``packages`` has request_id, location (``sdes/<owner>/<correlation_id>.zip``)
-    and zip. Writing goes through the Arrow file-system layer, so ``root``
-    can be a local folder, HDFS or an object store URI. Paths are fixed per
+    and zip. ``root`` is a folder as Spark resolves it: a URI, or a path on
+    the session's default file system. Writing goes through Arrow's file systems. Paths are fixed per
     request and bytes are repeatable, so a retried task is harmless.
     """
 
+    target_root = full_uri(packages.sparkSession, root)
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
-        filesystem, base = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
+        filesystem, base = fs.FileSystem.from_uri(target_root)
         for batch in batches:
             lengths, md5s = [], []
             for location, data in zip(batch["location"], batch["zip"]):

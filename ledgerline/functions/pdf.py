@@ -13,27 +13,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CATALOG_PAGES = r"(?s)<<(?:(?!>>).)*?/Type\s*/Catalog\b(?:(?!>>).)*?/Pages\s+(\d+)\s+(\d+)\s+R"
-_PAGES_FIRST = r"(?s)<<(?:(?!>>).)*?/Pages\s+(\d+)\s+(\d+)\s+R(?:(?!>>).)*?/Type\s*/Catalog\b"
+# The last match counts in every pattern: an update in place appends new
+# versions of the objects it changes, and a new trailer.
+_ROOT = r"(?s).*/Root\s+(\d+\s+\d+)\s+R\b"
+_CATALOG = r"(?s).*(?<![0-9])(\d+\s+\d+)\s+obj\b[^>]*/Type\s*/Catalog\b"
+_PAGES = r"/Pages\s+(\d+\s+\d+)\s+R\b"
+_COUNT = r"/Count\s+(\d+)"
 
 
-def _latin1(content: Column) -> Column:
-    return F.decode(content, "ISO-8859-1")
+def _found(text: Column, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
+def _object(text: Column, reference: Column) -> Column:
+    """The last definition of the object that ``reference`` (number and generation) names."""
+    numbers = F.regexp_replace(reference, r"\s+", r"\\s+")
+    return F.call_function("regexp_extract", text, F.concat(F.lit(r"(?s).*(?<![0-9])"), numbers, F.lit(r"\s+obj\b(.*?)endobj")), F.lit(1))
 
 
 def page_count(content: Column) -> Column:
-    """Pages stated by the page tree of a readable PDF, else null."""
-    text = _latin1(content)
-    obj = F.coalesce(
-        F.nullif(F.regexp_extract(text, _CATALOG_PAGES, 1), F.lit("")),
-        F.nullif(F.regexp_extract(text, _PAGES_FIRST, 1), F.lit("")),
-    )
-    gen = F.coalesce(
-        F.nullif(F.regexp_extract(text, _CATALOG_PAGES, 2), F.lit("")),
-        F.nullif(F.regexp_extract(text, _PAGES_FIRST, 2), F.lit("")),
-    )
-    tree_pattern = F.concat(F.lit(r"(?s)(?<![0-9])"), obj, F.lit(r"\s+"), gen, F.lit(r"\s+obj\b(.*?)endobj"))
-    tree = F.call_function("regexp_extract", text, tree_pattern, F.lit(1))
-    count = F.nullif(F.regexp_extract(tree, r"/Count\s+(\d+)", 1), F.lit(""))
+    """Pages stated by the page tree of a readable PDF, else null.
+
+    The catalog is the object that the last trailer names as root, or the last
+    one of type catalog where no trailer names any.
+    """
+    text = F.decode(content, "ISO-8859-1")
+    root = F.coalesce(_found(text, _ROOT), _found(text, _CATALOG))
+    catalog = _object(text, root)
+    count = _found(_object(text, _found(catalog, _PAGES)), _COUNT)
     framed = content.isNotNull() & text.startswith("%PDF-") & text.rlike(r"%%EOF[\x00-\x20]*\z")
-    return F.when(framed & obj.isNotNull(), count.try_cast("bigint"))
+    return F.when(framed & catalog.rlike(r"/Type\s*/Catalog\b"), count.try_cast("bigint"))

@@ -32,10 +32,11 @@ def lookup_by_correlation(ledger: DataFrame, keys: DataFrame) -> DataFrame:
 
 def status_predicate(statuses: Iterable[str]) -> Column:
     """Status filter matched ignoring case; an empty list matches every row."""
-    wanted = sorted({s.lower() for s in statuses})
+    wanted = {s.lower() for s in statuses}
     if not wanted:
         return F.lit(True)
-    return F.lower(F.col("status")).isin(*wanted)
+    # Ledger rows have exact spellings, so the filter reaches the scan.
+    return F.col("status").isin([s for s in settings.STATUSES if s.lower() in wanted])
 
 
 def filter_by_status(ledger: DataFrame, owner: str | None = None, statuses: Iterable[str] = ()) -> DataFrame:

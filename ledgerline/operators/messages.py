@@ -79,7 +79,7 @@ def callback_outbox(ledger: DataFrame, as_of: datetime = settings.DEFAULT_AS_OF)
             F.col("object_summary.location").alias("location"),
             F.col("object_summary.content_length").alias("contentLength"),
             F.col("object_summary.content_md5").alias("contentMd5"),
-            F.col("object_summary.last_modified").alias("lastModified"),
+            F.struct(F.struct(F.unix_millis("object_summary.last_modified").cast("string").alias("$numberLong")).alias("$date")).alias("lastModified"),
         ).alias("objectSummary"),
         F.col("failure_type").alias("failureType"),
         F.col("failure_reason").alias("failureReason"),
@@ -110,10 +110,9 @@ Send = Callable[[pd.DataFrame], pd.DataFrame]
 def deliver(outbox: DataFrame, channel: str, send: Send, attempted_at: datetime) -> DataFrame:
     """Send every message of an outbox and record one outcome per message.
 
-    ``send`` receives a pandas batch of outbox rows and returns, for the same
-    rows in the same order, ``response_code`` (nullable) and ``error``. A
-    failure of one message never stops the others: an exception from
-    ``send`` marks the whole batch as failed with its text. Delivery is at
+    ``send`` receives one outbox row as a pandas frame and returns a frame with
+    its ``response_code`` (nullable) and ``error``. An exception from ``send``
+    marks that message as failed, with its text, and no other. Delivery is at
     least once: store the outcomes before using them, or a recomputation
     sends again.
     """
@@ -121,13 +120,15 @@ def deliver(outbox: DataFrame, channel: str, send: Send, attempted_at: datetime)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            try:
-                answer = send(batch)
-                codes = answer["response_code"].astype("Int32")
-                errors = answer["error"].astype(object)
-            except Exception as exc:  # a transport failure fails the batch, not the job
-                codes = pd.Series([None] * len(batch), dtype="Int32")
-                errors = pd.Series([str(exc)] * len(batch), dtype=object)
+            answers = []
+            for i in range(len(batch)):
+                try:
+                    answer = send(batch.iloc[[i]]).iloc[0]
+                    answers.append((answer["response_code"], answer["error"]))
+                except Exception as exc:  # a transport failure fails the message, not the job
+                    answers.append((None, str(exc)))
+            codes = pd.Series([code for code, _ in answers], dtype="Int32")
+            errors = pd.Series([error for _, error in answers], dtype=object)
             yield pd.DataFrame(
                 {
                     "correlation_id": batch["correlation_id"].values,

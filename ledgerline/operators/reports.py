@@ -202,14 +202,14 @@ def completion_latency(outcomes: DataFrame, ledger: DataFrame) -> DataFrame:
     Quantiles come from exact ranks over a range-partitioned sort, so no task
     holds all samples. With no samples the count is 0 and the rest null.
     """
-    samples = latency_samples(outcomes, ledger).select("latency_ms")
+    samples = latency_samples(outcomes, ledger).select("latency_ms", "correlation_id")
     stats = samples.agg(
         F.count(F.lit(1)).alias("samples"),
         F.min("latency_ms").alias("min_ms"),
         F.avg("latency_ms").alias("avg_ms"),
         F.max("latency_ms").alias("max_ms"),
     )
-    quantiles = exact_quantiles(samples, "latency_ms", [0.5, 0.95, 0.99])
+    quantiles = exact_quantiles(samples, "latency_ms", [0.5, 0.95, 0.99], tie_break=["correlation_id"])
     return (
         stats.join(quantiles, stats["samples"] == quantiles["n"], "left")
         .select(
@@ -251,9 +251,9 @@ def completion_latency_approx(outcomes: DataFrame, ledger: DataFrame, accuracy:
 
 def latency_by_owner(outcomes: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per owner with samples: count, exact p50 and p95, and max."""
-    samples = latency_samples(outcomes, ledger).select("owner", "latency_ms")
+    samples = latency_samples(outcomes, ledger).select("owner", "latency_ms", "correlation_id")
     maxes = samples.groupBy("owner").agg(F.max("latency_ms").alias("max_ms"))
-    quantiles = exact_quantiles(samples, "latency_ms", [0.5, 0.95], partition_by=["owner"])
+    quantiles = exact_quantiles(samples, "latency_ms", [0.5, 0.95], partition_by=["owner"], tie_break=["correlation_id"])
     return quantiles.join(maxes, "owner").select(
         "owner",
         F.col("n").alias("samples"),

@@ -10,7 +10,6 @@ the same batch adds nothing.
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -21,11 +20,10 @@ from ledgerline import settings
 from ledgerline.functions import archives, digests, identifiers
 from ledgerline.functions.text import absent
 from ledgerline.operators import packaging, validation
-from ledgerline.plans.common import scanned_ledger
 from ledgerline.schemas import LEDGER_COLUMNS
 from ledgerline.session import cut, new_run_dir
 from ledgerline.sources.batches import other_batches, write_batch
-from ledgerline.sources.tables import read_table, spread
+from ledgerline.sources.tables import read_table
 
 DUPLICATE_ERROR = "submissionReference: " + settings.ERR_DUPLICATE_KEY
 
@@ -41,7 +39,7 @@ def bound_arrow_batches(spark: SparkSession) -> None:
 
 
 def load_requests(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return spread(read_table(spark, tables_dir, "requests")), spread(read_table(spark, tables_dir, "request_parts"))
+    return read_table(spark, tables_dir, "requests"), read_table(spark, tables_dir, "request_parts")
 
 
 def assemble_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,9 +343,13 @@ def intake_batch(
 ) -> DataFrame:
     """One row per delivery: accepted, id, correlation id and errors.
 
-    The batch is tagged by its input folder, so rerunning the same input
-    into the same ``out_dir`` rewrites its own outputs and adds nothing.
+    With ``out_dir``, only requests that no finished run has handled are
+    processed, so a rerun adds nothing and requests that arrived since are
+    taken up. A run's number is that of the finished ones before it: after a
+    crash the next run has the same number and replaces what was left.
     """
     requests, parts = load_requests(spark, tables_dir)
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return run_intake(spark, requests, parts, scanned_ledger(spark, tables_dir), as_of, out_dir, store_root, batch_id=f"t{tag}")
+    finished = other_batches(spark, f"{out_dir}/intake_results", "", keep_batch=True) if out_dir else None
+    number = finished.select("batch").distinct().count() if finished is not None else 0
+    # Keys of quarantined ledger rows are taken too.
+    return run_intake(spark, requests, parts, read_table(spark, tables_dir, "ledger"), as_of, out_dir, store_root, batch_id=f"t{number:09d}")

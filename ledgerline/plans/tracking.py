@@ -18,16 +18,18 @@ from ledgerline.operators import lifecycle, messages
 from ledgerline.plans.common import AS_OF_SQL, scanned_ledger, with_ledger
 from ledgerline.sources import notifications as feed
 from ledgerline.session import cut
-from ledgerline.sources.tables import read_table, spread
+from ledgerline.sources.batches import write_batch
+from ledgerline.sources.tables import read_table
 
 
-def _write(df: DataFrame, out_dir: str | None, name: str) -> None:
+def _write(df: DataFrame, out_dir: str | None, name: str, as_of: datetime = settings.DEFAULT_AS_OF) -> None:
+    """Store a side output as the batch of the run's moment, so that a rerun replaces its own rows."""
     if out_dir:
-        df.write.mode("append").parquet(f"{out_dir.rstrip('/')}/{name}")
+        write_batch(df, f"{out_dir.rstrip('/')}/{name}", f"{as_of:%Y%m%dT%H%M%S}")
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.classify_feed(spread(read_table(spark, tables_dir, "notification_feed")))
+    return feed.classify_feed(read_table(spark, tables_dir, "notification_feed"))
 
 
 def ingest_notifications(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -108,10 +110,10 @@ def process_notifications(
     classified = _classified(spark, tables_dir)
     labelled = lifecycle.match_notifications(feed.valid_notifications(classified), ledger, as_of)
     if out_dir:
-        _write(feed.rejected_notifications(classified), out_dir, "notification_quarantine")
-        _write(lifecycle.notification_audit_events(labelled), out_dir, "audit_notifications")
-        _write(labelled.where(F.col("label") == F.lit(lifecycle.DEFERRED)), out_dir, "deferred_notifications")
-        _write(labelled.where(F.col("label") == F.lit(lifecycle.NOT_FOUND)), out_dir, "unmatched_notifications")
+        _write(feed.rejected_notifications(classified), out_dir, "notification_quarantine", as_of)
+        _write(lifecycle.notification_audit_events(labelled), out_dir, "audit_notifications", as_of)
+        _write(labelled.where(F.col("label") == F.lit(lifecycle.DEFERRED)), out_dir, "deferred_notifications", as_of)
+        _write(labelled.where(F.col("label") == F.lit(lifecycle.NOT_FOUND)), out_dir, "unmatched_notifications", as_of)
     return lifecycle.apply_notifications(ledger, labelled, as_of)
 
 
@@ -189,7 +191,7 @@ GROUP BY ALL
 def fail_timed_out(spark: SparkSession, tables_dir: str, as_of: datetime = settings.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """The next ledger with stale Forwarded rows failed; the count goes to ``out_dir``."""
     nxt, count = lifecycle.fail_timed_out(scanned_ledger(spark, tables_dir), as_of)
-    _write(count, out_dir, "timed_out_count")
+    _write(count, out_dir, "timed_out_count", as_of)
     return nxt
 
 
@@ -209,8 +211,8 @@ FROM (SELECT *, status = 'Forwarded' AND last_updated <= {AS_OF_SQL} - INTERVAL
 def retry_items(spark: SparkSession, tables_dir: str, as_of: datetime = settings.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """The next ledger after operators' retries; audit events and misses go to ``out_dir``."""
     nxt, audit, misses = lifecycle.retry_items(scanned_ledger(spark, tables_dir), read_table(spark, tables_dir, "retry_requests"), as_of)
-    _write(audit, out_dir, "audit_retries")
-    _write(misses, out_dir, "retry_misses")
+    _write(audit, out_dir, "audit_retries", as_of)
+    _write(misses, out_dir, "retry_misses", as_of)
     return nxt
 
 
@@ -242,8 +244,8 @@ def retry_timeouts(
 ) -> DataFrame:
     """Per-owner retry counts; the next ledger and audit events go to ``out_dir``."""
     nxt, counts, audit = lifecycle.retry_timeouts(scanned_ledger(spark, tables_dir), as_of, owner)
-    _write(nxt, out_dir, "ledger")
-    _write(audit, out_dir, "audit_retries")
+    _write(nxt, out_dir, "ledger", as_of)
+    _write(audit, out_dir, "audit_retries", as_of)
     return counts
 
 
@@ -270,7 +272,7 @@ FROM l WHERE status = 'Submitted' AND (locked_at IS NULL OR locked_at < {AS_OF_S
 def _sent(outbox: DataFrame, channel: str, send: messages.Send, as_of: datetime, out_dir: str | None) -> DataFrame:
     """Deliver an outbox once, store one outcome per message, and return the outcomes."""
     outcomes = cut(messages.deliver(outbox, channel, send, as_of))
-    _write(outcomes, out_dir, "outcomes")
+    _write(outcomes, out_dir, "outcomes", as_of)
     return outcomes
 
 
@@ -291,7 +293,7 @@ def forward_submissions(
     ledger = scanned_ledger(spark, tables_dir)
     outbox = messages.file_ready_outbox(ledger, as_of)
     if out_dir:
-        _write(messages.file_ready_json(outbox), out_dir, "file_ready_outbox")
+        _write(messages.file_ready_json(outbox), out_dir, "file_ready_outbox", as_of)
     if send is not None:
         answers = _sent(messages.file_ready_json(outbox), settings.CHANNEL_FILE_READY, send, as_of, out_dir)
     else:
@@ -346,13 +348,17 @@ def notify_owners(
     ledger = scanned_ledger(spark, tables_dir)
     outbox = messages.callback_outbox(ledger, as_of)
     if out_dir:
-        _write(outbox, out_dir, "callback_outbox")
+        _write(outbox, out_dir, "callback_outbox", as_of)
     if send is not None:
         outcomes = _sent(outbox, settings.CHANNEL_CALLBACK, send, as_of, out_dir)
     else:
         outcomes = read_table(spark, tables_dir, "send_outcomes")
     if out_dir:
-        _write(latency_samples(outcomes, ledger), out_dir, "latency_samples")
+        # Only rows that this run completes: the log also holds answers from before.
+        after = lifecycle.apply_callback_outcomes(ledger, outcomes, as_of).where(F.col("status") == settings.COMPLETED)
+        completed = ledger.where(F.col("status") != settings.COMPLETED).join(after.select("correlation_id"), "correlation_id", "left_semi")
+        samples = latency_samples(outcomes, completed).groupBy("owner", "correlation_id").agg(F.max("attempted_at").alias("attempted_at"), F.max("latency_ms").alias("latency_ms"))
+        _write(samples, out_dir, "latency_samples", as_of)
     return lifecycle.apply_callback_outcomes(ledger, outcomes, as_of)
 
 

@@ -33,10 +33,11 @@ def read_latest_batch(spark: SparkSession, folder: str) -> DataFrame:
     return rows.where(F.col("batch") == F.lit(latest)).drop("batch")
 
 
-def other_batches(spark: SparkSession, folder: str, batch_id: str) -> DataFrame | None:
+def other_batches(spark: SparkSession, folder: str, batch_id: str, keep_batch: bool = False) -> DataFrame | None:
     """Rows written by any batch but ``batch_id``, or None when there are none yet."""
     try:
         rows = spark.read.parquet(folder)
     except AnalysisException:
         return None
-    return rows.where(F.col("batch").cast("string") != F.lit(str(batch_id))).drop("batch")
+    rows = rows.where(F.col("batch").cast("string") != F.lit(str(batch_id)))
+    return rows if keep_batch else rows.drop("batch")

@@ -93,13 +93,14 @@ def write_ledger_table(ledger: DataFrame, path: str) -> None:
     the version it was derived from, never over it.
 
     Day partitions let a day filter prune files, and expiry drops whole
-    folders. Rows are clustered by owner and status inside each day so that
+    folders. Ranges of owner, status and correlation id spread a large day over
+    many tasks. Rows are clustered by owner and status inside each day so that
     row-group statistics skip most of a day for owner or status filters.
     """
     (
         ledger.withColumn("created_date", F.to_date("created"))
-        .repartition("created_date")
-        .sortWithinPartitions("owner", "status")
+        .repartitionByRange("created_date", "owner", "status", "correlation_id")
+        .sortWithinPartitions("created_date", "owner", "status")
         .write.mode("errorifexists")
         .partitionBy("created_date")
         .parquet(path)

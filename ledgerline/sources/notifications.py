@@ -38,13 +38,16 @@ def classify_feed(feed: DataFrame) -> DataFrame:
     optional ``failureReason`` is absent, null or a string.
     """
     body = F.regexp_replace(F.col("body"), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    # The parser stops after the first value and ignores what follows. So the
+    # body goes into a list with a mark behind it that no body can hold: the
+    # hash of the body. Only a single value leaves the mark and one list entry.
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = F.xxhash64("_trimmed")
+    framed = F.try_parse_json(F.concat(F.lit('{"doc":['), F.col("_trimmed"), F.lit('],"end":'), mark.cast("string"), F.lit("}")))
     trimmed = feed.select("seq", "received_at", "body", body.alias("_trimmed"))
-    parsed = trimmed.select(
-        "seq",
-        "received_at",
-        "body",
-        F.when(F.col("_trimmed").startswith("{") & F.col("_trimmed").endswith("}"), F.expr("try_parse_json(_trimmed)")).alias("_doc"),
-    )
+    framed_rows = trimmed.select("seq", "received_at", "body", mark.alias("_mark"), F.when(F.col("_trimmed").startswith("{") & F.col("_trimmed").endswith("}"), framed).alias("_framed"))
+    whole = F.expr("try_variant_get(_framed, '$.end', 'bigint') = _mark AND variant_get(_framed, '$.doc[1]', 'variant') IS NULL")
+    parsed = framed_rows.select("seq", "received_at", "body", F.when(whole, F.expr("variant_get(_framed, '$.doc[0]', 'variant')")).alias("_doc"))
     is_object = F.coalesce(F.expr("schema_of_variant(_doc)").startswith("OBJECT"), F.lit(False))
     strings_ok = F.lit(True)
     for field, _ in _REQUIRED:

@@ -32,20 +32,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread a scan that has fewer partitions than the session's cores.
-
-    Per-row parsing (JSON bodies, PDF bytes, field patterns) is the costly
-    part of several jobs. A large input already has one partition per file
-    split and is returned unchanged; a small one (a single file of one row
-    group) would otherwise be parsed by one task while the other cores idle.
-    """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def table_glob(tables_dir: str, name: str) -> str:
     """A pattern matching exactly one table file.
 

@@ -34,9 +34,9 @@ def run_stream(
     return writer.start()
 
 
-def run_to_end(query: StreamingQuery, timeout_s: int = 3600) -> None:
-    """Wait for an available-now stream to finish; raise its error if it failed."""
-    query.awaitTermination(timeout_s)
+def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for an available-now stream to finish, however long it takes unless limited; raise its error if it failed."""
+    query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
     if query.isActive:
         query.stop()
         raise TimeoutError("stream did not finish in time")

@@ -23,7 +23,7 @@ from ledgerline import settings
 from ledgerline.operators import messages
 from ledgerline.operators.filters import due_predicate
 from ledgerline.schemas import LEDGER, LEDGER_COLUMNS
-from ledgerline.session import new_run_dir
+from ledgerline.session import new_run_dir, ts
 from ledgerline.sources.ledger import accept_ledger
 from ledgerline.sources.tables import stream_table, table_glob
 from ledgerline.streaming.common import read_batches, run_stream, run_to_end, write_batch
@@ -75,21 +75,25 @@ def start_dispatch_stream(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         moment = as_of(batch_id) if callable(as_of) else as_of
-        earlier = read_batches(spark, held_dir, HELD)
-        if "batch" in earlier.columns:
-            latest = earlier.agg(F.max("batch")).first()[0]
-            earlier = earlier.where(F.col("batch") == F.lit(latest)) if latest is not None and latest < batch_id else earlier.limit(0)
+        # Exactly the rows the previous batch held, also when this batch is replayed.
+        earlier = read_batches(spark, held_dir, HELD).where(F.col("batch") == F.lit(batch_id - 1))
         fresh = batch.select(*LEDGER_COLUMNS)
         # A newer version of a held row replaces it.
         pool = fresh.unionByName(earlier.select(*LEDGER_COLUMNS).join(fresh.select("correlation_id"), "correlation_id", "left_anti"))
         pool = pool.where(F.col("status").isin(*settings.SENDABLE_STATUSES)).persist()
         out = dispatch_messages(pool, moment)
         write_batch(out, f"{out_dir}/messages", batch_id)
-        write_batch(pool.where(~due_predicate(moment)), held_dir, batch_id)
+        held = pool.where(~due_predicate(moment))
         if send is not None:
             for channel in (settings.CHANNEL_FILE_READY, settings.CHANNEL_CALLBACK):
                 sent = messages.deliver(out.where(F.col("channel") == F.lit(channel)), channel, send, moment)
-                write_batch(sent, f"{out_dir}/outcomes/channel={channel}", batch_id)
+                folder = f"{out_dir}/outcomes/channel={channel}"
+                write_batch(sent, folder, batch_id)
+                # A failed send locks its row; it is due again when the lock has passed.
+                accepted = F.coalesce(F.col("response_code") == settings.SUCCESS_CODES[channel], F.lit(False))
+                failed = spark.read.schema(messages.OUTCOME_SCHEMA).parquet(f"{folder}/batch={batch_id}").where(~accepted)
+                held = held.unionByName(pool.join(failed.select("correlation_id"), "correlation_id", "left_semi").select(*LEDGER_COLUMNS).withColumn("locked_at", ts(moment)))
+        write_batch(held.select(*LEDGER_COLUMNS), held_dir, batch_id)
         pool.unpersist()
 
     return run_stream(rows, f"{out_dir}/_checkpoint", each, available_now=available_now)

@@ -78,10 +78,8 @@ def test_intake_stream_matches_batch(spark, small_dir, scratch):
     src = os.path.join(scratch, "requests")
     split_table(small_dir, "requests", src, 1)
     out = os.path.join(scratch, "intake")
-    parts = read_table(spark, small_dir, "request_parts")
-    ledger = scanned_ledger(spark, small_dir)
-    run_to_end(start_intake_stream(spark, src, parts, ledger, out))
-    run_to_end(start_intake_stream(spark, src, parts, ledger, out))
+    run_to_end(start_intake_stream(spark, src, small_dir, out))
+    run_to_end(start_intake_stream(spark, src, small_dir, out))
     streamed = spark.read.parquet(f"{out}/intake_results").drop("batch")
     assert same(streamed, intake.intake_batch(spark, small_dir))
     accepted = streamed.where("accepted").count()
@@ -146,12 +144,10 @@ def test_intake_stream_over_several_batches_and_a_restart(spark, sf_dir, scratch
     paths = split_table(sf_dir, "requests", src, 3)
     later = hold_back(paths, 1)
     out = os.path.join(scratch, "intake")
-    parts = read_table(spark, sf_dir, "request_parts")
-    ledger = scanned_ledger(spark, sf_dir)
-    run_to_end(start_intake_stream(spark, src, parts, ledger, out, max_files_per_trigger=1))
+    run_to_end(start_intake_stream(spark, src, sf_dir, out, max_files_per_trigger=1))
     for aside, path in later:
         os.rename(aside, path)
-    run_to_end(start_intake_stream(spark, src, parts, ledger, out, max_files_per_trigger=1))
+    run_to_end(start_intake_stream(spark, src, sf_dir, out, max_files_per_trigger=1))
     streamed = spark.read.parquet(f"{out}/intake_results").drop("batch")
     assert streamed.select("request_id").distinct().count() == streamed.count()
     assert same(streamed, intake.intake_batch(spark, sf_dir))
