@@ -21,7 +21,7 @@ from ledgerline.llm.sharding import shard_by_bytes
 from ledgerline.llm.token_counts import token_counts
 from ledgerline.llm.toxicity import BlockMaxIndex, toxicity_scores
 from ledgerline.llm.toxicity import train as train_toxicity
-from tests.llm.conftest import SCHEMA, sentence
+from tests.llm.conftest import sentence
 from tests.llm.test_simhash import LOWER
 
 SPACE = " \t\n\r\x0b\x0c"
