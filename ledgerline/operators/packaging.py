@@ -45,6 +45,24 @@ def gather_parts(parts: DataFrame) -> DataFrame:
     )
 
 
+def file_lists(parts: DataFrame) -> DataFrame:
+    """Per request with a form: the names of the form and its attachments in upload order, and their bytes.
+
+    Of several forms the first counts. File bytes are measured where they are
+    read and not shuffled.
+    """
+    is_form = F.col("part") == "form"
+    one = F.struct("position", "name", F.octet_length("content").cast("bigint").alias("size"))
+    gathered = parts.select("request_id", F.when(is_form, one).alias("form"), F.when(F.col("part") == "attachment", one).alias("attachment"))
+    gathered = gathered.groupBy("request_id").agg(F.min("form").alias("form"), F.array_sort(F.collect_list("attachment")).alias("attachments"))
+    files = F.concat(F.array("form"), F.col("attachments"))
+    return gathered.where("form is not null").select(
+        "request_id",
+        F.transform(files, lambda f: f["name"]).alias("files"),
+        F.aggregate(files, F.lit(0).cast("bigint"), lambda total, f: total + f["size"]).alias("bytes"),
+    )
+
+
 def assemble_requests(requests: DataFrame, parts: DataFrame) -> DataFrame:
     """Each distinct request's raw fields with its form and attachment files.
 

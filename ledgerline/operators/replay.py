@@ -1,321 +1,221 @@
-"""Replaying a ledger's inputs in arrival order.
-
-Every input becomes an event on one correlation id: intake creates the row,
-send answers, notifications and retries change it, and the 24-hour timeout
-and 30-day expiry fire from the clock. Events are hash-partitioned by
-correlation id in one shuffle, sorted within each partition, and folded in
-time order by a small state machine in one ``mapInPandas`` pass per
-partition, with no per-group call. The fold is inherently sequential per
-submission; a submission's events are few (a handful of sends and
-notifications), and exact repeats of a send answer are dropped before the
-shuffle.
+"""The lifecycle of submissions, replayed from what happened to them.
+
+A submission starts from a row of its own: new from intake, or as an earlier
+run or the stored ledger left it. Answers to sends, notifications and retries
+move it on, and the end of a lock, the 24-hour timeout and the 30-day expiry
+fall due in between. Rows are partitioned by correlation id in one shuffle,
+sorted by time, and folded in one pass over each partition that holds a
+single submission's state at a time, however many events it has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline import settings
+from ledgerline.session import ts
 
-EVENT = T.StructType(
-    [
-        T.StructField("correlation_id", T.StringType()),
-        T.StructField("at", T.TimestampType()),
-        T.StructField("rank", T.IntegerType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("owner", T.StringType()),
-        T.StructField("id", T.StringType()),
-        T.StructField("callback_url", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("content_length", T.LongType()),
-        T.StructField("content_md5", T.StringType()),
-        T.StructField("channel", T.StringType()),
-        T.StructField("sent_status", T.StringType()),
-        T.StructField("response_code", T.IntegerType()),
-        T.StructField("notification", T.StringType()),
-        T.StructField("failure_reason", T.StringType()),
-        T.StructField("user", T.StringType()),
-    ]
+STATE = (
+    "correlation_id string, owner string, id string, since timestamp, created timestamp, status string, failure_type string, failure_reason string, "
+    "last_updated timestamp, locked_at timestamp, step int, waiting array<struct<status:string,reason:string>>"
 )
+CHANGE = f"{STATE}, at timestamp, from_status string, cause string"
+STATE_COLUMNS = [field.split()[0] for field in STATE.split(", ")]
 
-CHANGE = T.StructType(
+_MOMENT = pa.timestamp("us", "UTC")
+_ARROW = pa.schema(
     [
-        T.StructField("correlation_id", T.StringType()),
-        T.StructField("owner", T.StringType()),
-        T.StructField("id", T.StringType()),
-        T.StructField("step", T.IntegerType()),
-        T.StructField("at", T.TimestampType()),
-        T.StructField("from_status", T.StringType()),
-        T.StructField("to_status", T.StringType()),
-        T.StructField("cause", T.StringType()),
-        T.StructField("callback_url", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("content_length", T.LongType()),
-        T.StructField("content_md5", T.StringType()),
-        T.StructField("failure_type", T.StringType()),
-        T.StructField("failure_reason", T.StringType()),
-        T.StructField("created", T.TimestampType()),
-        T.StructField("last_updated", T.TimestampType()),
-        T.StructField("locked_at", T.TimestampType()),
+        ("correlation_id", pa.string()),
+        ("owner", pa.string()),
+        ("id", pa.string()),
+        ("since", _MOMENT),
+        ("created", _MOMENT),
+        ("status", pa.string()),
+        ("failure_type", pa.string()),
+        ("failure_reason", pa.string()),
+        ("last_updated", _MOMENT),
+        ("locked_at", _MOMENT),
+        ("step", pa.int32()),
+        ("waiting", pa.list_(pa.struct([("status", pa.string()), ("reason", pa.string())]))),
+        ("at", _MOMENT),
+        ("from_status", pa.string()),
+        ("cause", pa.string()),
     ]
 )
 
-FINAL = "final"
-
-# Order of events at the same instant: creation first, then answers,
-# notifications and retries.
-RANK = {"intake": 0, "send": 1, "notification": 2, "retry": 3}
-
-# Fields of a submission's state, as kept between events.
-STATE_FIELDS = [
-    "correlation_id", "owner", "id", "callback_url", "location", "content_length", "content_md5",
-    "failure_type", "failure_reason", "created", "locked_at", "last_updated", "to_status",
-]
-
-
-def _event(df: DataFrame, kind: str, at: str, **cols) -> DataFrame:
-    out = []
-    for field in EVENT.fields:
-        if field.name == "at":
-            out.append(F.col(at).alias("at"))
-        elif field.name == "rank":
-            out.append(F.lit(RANK[kind]).alias("rank"))
-        elif field.name == "kind":
-            out.append(F.lit(kind).alias("kind"))
-        elif field.name in cols:
-            out.append(cols[field.name].cast(field.dataType).alias(field.name))
-        elif field.name in df.columns:
-            out.append(F.col(field.name).cast(field.dataType))
-        else:
-            out.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*out)
-
-
-def intake_events(accepted: DataFrame) -> DataFrame:
-    """``accepted`` has request_id, owner, id, correlation_id, callback_url, received_at."""
-    return _event(
-        accepted,
-        "intake",
-        "received_at",
-        location=F.concat(F.lit("sdes/"), F.col("owner"), F.lit("/"), F.col("correlation_id"), F.lit(".zip")),
-    )
-
-
-def send_events(outcomes: DataFrame) -> DataFrame:
-    """Send answers; a log row repeated exactly counts once (in a stream, within a batch)."""
-    if outcomes.isStreaming:
-        return _event(outcomes, "send", "attempted_at")
-    return _event(outcomes.dropDuplicates(), "send", "attempted_at")
+START = "start"
+NOTIFICATION = "notification"
+RETRY = "retry"
+TIMEOUT = "timeout"
+INTAKE = "intake"
+EXPIRED = "expired"
 
+# The statuses in which an answer on a channel counts.
+ANSWERED = {
+    settings.CHANNEL_FILE_READY: (settings.SUBMITTED,),
+    settings.CHANNEL_CALLBACK: (settings.PROCESSED, settings.FAILED),
+}
 
-def notification_events(notifications: DataFrame) -> DataFrame:
-    """Outcome notifications as events.
 
-    ``FileReady`` and ``FileReceived`` never change a submission, so they are
-    left out before the shuffle: a submission flooded with informational
-    copies costs nothing in the fold.
-    """
-    outcomes = notifications.where(~F.col("notification").isin(*settings.INFORMATIONAL_KINDS))
-    return _event(outcomes, "notification", "received_at")
+def new_submissions(accepted: DataFrame) -> DataFrame:
+    """Starting rows of ``correlation_id, owner, id, received_at``; their first change is the intake."""
+    return _starting(accepted, F.col("received_at") - F.expr("interval 1 microsecond"), F.col("received_at"))
 
 
-def retry_events(retries: DataFrame, keys: DataFrame) -> DataFrame:
-    """Retries named by (owner, id), mapped to correlation ids through ``keys``."""
-    mapped = retries.join(keys.select("owner", "id", "correlation_id"), ["owner", "id"])
-    return _event(mapped, "retry", "received_at")
+def stored_submissions(ledger: DataFrame) -> DataFrame:
+    """Starting rows of stored ledger rows, which already reflect everything up to their last update."""
+    return _starting(ledger, F.col("last_updated"), F.col("created"))
 
 
-class SubmissionFold:
-    """The lifecycle state machine for one submission, fed its events in order."""
+def _starting(rows: DataFrame, since: Column, created: Column) -> DataFrame:
+    own = {"since": since, "created": created, "step": F.lit(0)}
+    kinds = dict(field.split() for field in STATE.split(", "))
+    held = {c: F.col(c) if c in rows.columns else F.lit(None) for c in STATE_COLUMNS}
+    return rows.select(*[(held | own)[c].cast(kinds[c]).alias(c) for c in STATE_COLUMNS])
 
-    def __init__(self, as_of: datetime | None, row: dict | None = None, steps: int = 0):
-        if as_of is not None:
-            moment = pd.Timestamp(as_of)
-            self.end = moment.tz_convert(None) if moment.tzinfo else moment
-        self.lock = pd.Timedelta(settings.LOCK_TTL)
-        self.timeout = pd.Timedelta(settings.ITEM_TIMEOUT)
-        self.retention = pd.Timedelta(settings.RETENTION)
-        self.row: dict | None = row
-        self.steps = steps
-        self.changes: list[dict] = []
 
-    def emit(self, at, old, new, cause) -> None:
-        self.steps += 1
-        self.changes.append({**self.row, "step": self.steps, "at": at, "from_status": old, "to_status": new, "cause": cause})
+def send_events(sends: DataFrame) -> DataFrame:
+    """Answers to sends, from ``correlation_id, at, seq, kind, response_code``; ``kind`` is the channel."""
+    accepted = lambda channel: (F.col("kind") == channel) & (F.col("response_code") == settings.SUCCESS_CODES[channel])
+    status = F.when(accepted(settings.CHANNEL_FILE_READY), settings.FORWARDED).when(accepted(settings.CHANNEL_CALLBACK), settings.COMPLETED)
+    return _events(sends.where(F.col("kind").isin(*ANSWERED)), F.col("kind"), status)
 
-    def clock(self, now) -> None:
-        """Fire the timeout and expiry that fall due by ``now``."""
-        row = self.row
-        if row is None:
-            return
-        if row["to_status"] == settings.FORWARDED and row["last_updated"] + self.timeout <= now:
-            at = row["last_updated"] + self.timeout
-            row.update(to_status=settings.FAILED, failure_type=settings.FAILURE_TIMEOUT, failure_reason=settings.TIMEOUT_REASON, last_updated=at)
-            self.emit(at, settings.FORWARDED, settings.FAILED, "timeout")
-        if row["created"] + self.retention <= now:
-            self.emit(row["created"] + self.retention, row["to_status"], None, "expired")
-            self.row = None
-
-    def apply(self, e) -> None:
-        at = e.at
-        self.clock(at)
-        row = self.row
-        if e.kind == "intake":
-            if row is None:
-                self.row = {
-                    "correlation_id": e.correlation_id, "owner": e.owner, "id": e.id, "callback_url": e.callback_url,
-                    "location": e.location, "content_length": e.content_length, "content_md5": e.content_md5,
-                    "failure_type": None, "failure_reason": None, "created": at, "locked_at": None,
-                    "last_updated": at, "to_status": settings.SUBMITTED,
-                }
-                self.emit(at, None, settings.SUBMITTED, "intake")
+
+def notification_events(notifications: DataFrame) -> DataFrame:
+    """Valid notifications that report an outcome; the informational ones never change a submission."""
+    outcomes = notifications.where(~F.col("notification").isin(*settings.INFORMATIONAL_KINDS)).withColumn("at", F.col("received_at"))
+    processed = F.col("notification") == settings.FILE_PROCESSED
+    return _events(outcomes, F.lit(NOTIFICATION), F.when(processed, settings.PROCESSED).otherwise(settings.FAILED), F.col("failure_reason"))
+
+
+def retry_events(retries: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Retries, which name their submission by owner and id."""
+    named = retries.join(submissions.select("owner", "id", "correlation_id"), ["owner", "id"]).withColumn("at", F.col("received_at"))
+    return _events(named, F.lit(RETRY), F.lit(settings.SUBMITTED))
+
+
+def _events(rows: DataFrame, kind: Column, status: Column, reason: Column | None = None) -> DataFrame:
+    reason = F.lit(None) if reason is None else reason
+    events = rows.select("correlation_id", "at", F.col("seq").cast("bigint").alias("seq"), kind.alias("kind"), status.alias("status"), reason.cast("string").alias("failure_reason"))
+    return events.where("correlation_id is not null")
+
+
+class Submission:
+    """One submission's state, moved on by its events in order of time."""
+
+    def __init__(self, row: dict) -> None:
+        self.key = row["correlation_id"]
+        self.changes: list[dict] = []
+        # Events without a starting row name no submission.
+        self.state = {c: row[c] for c in STATE_COLUMNS} if row["kind"] == START else None
+        if self.state:
+            self.state["waiting"] = self.state["waiting"] or []
+            if self.state["status"] is None:
+                self.move(self.state["created"], settings.SUBMITTED, INTAKE)
+
+    def move(self, at: datetime, status: str | None, cause: str, **failure: str | None) -> None:
+        """Reach a status; only an actual change counts as a step."""
+        old = self.state["status"]
+        self.state.update(status=status, last_updated=at, **failure)
+        if old != status:
+            self.state["step"] += 1
+            self.changes.append({**self.state, "waiting": None, "at": at, "from_status": old, "cause": cause})
+
+    def notify(self, at: datetime, status: str, reason: str | None) -> None:
+        kind = settings.FAILURE_SDES if status == settings.FAILED else None
+        self.move(at, status, NOTIFICATION, failure_type=kind, failure_reason=reason)
+
+    def release(self, at: datetime) -> None:
+        """Apply the notifications that waited for a lock to end."""
+        waiting, self.state["waiting"] = self.state["waiting"], []
+        for held in waiting:
+            self.notify(at, held["status"], held["reason"])
+
+    def pass_time(self, now: datetime) -> None:
+        """Do what falls due up to ``now``. From its expiry on, nothing happens to a submission."""
+        state = self.state
+        expiry = state["created"] + settings.RETENTION
+        if state["waiting"] and (due := state["locked_at"] + settings.LOCK_TTL) <= now and due < expiry:
+            self.release(due)
+        if state["status"] == settings.FORWARDED and (due := state["last_updated"] + settings.ITEM_TIMEOUT) <= now and due < expiry:
+            self.move(due, settings.FAILED, TIMEOUT, failure_type=settings.FAILURE_TIMEOUT, failure_reason=settings.TIMEOUT_REASON)
+        if expiry <= now:
+            self.move(expiry, None, EXPIRED)
+
+    def apply(self, event: dict) -> None:
+        state, at, kind, status = self.state, event["at"], event["kind"], event["status"]
+        if state is None or state["status"] is None or kind == START or at <= state["since"]:
             return
-        if row is None:
+        self.pass_time(at)
+        if state["status"] is None:
             return
-        status = row["to_status"]
-        due = row["locked_at"] is None or row["locked_at"] < at - self.lock
-        if e.kind == "send":
-            code = None if pd.isna(e.response_code) else int(e.response_code)
-            if e.channel == settings.CHANNEL_FILE_READY and status == settings.SUBMITTED == e.sent_status and due:
-                if code == settings.SUCCESS_CODES[settings.CHANNEL_FILE_READY]:
-                    row.update(to_status=settings.FORWARDED, locked_at=None, last_updated=at)
-                    self.emit(at, status, settings.FORWARDED, "file_ready_accepted")
-                else:
-                    row["locked_at"] = at
-            elif e.channel == settings.CHANNEL_CALLBACK and status in (settings.PROCESSED, settings.FAILED) and status == e.sent_status and due:
-                if code == settings.SUCCESS_CODES[settings.CHANNEL_CALLBACK]:
-                    row.update(to_status=settings.COMPLETED, locked_at=None, last_updated=at)
-                    self.emit(at, status, settings.COMPLETED, "callback_accepted")
-                else:
-                    row["locked_at"] = at
-        elif e.kind == "notification":
-            locked = row["locked_at"] is not None and row["locked_at"] > at - self.lock
-            if locked or e.notification in settings.INFORMATIONAL_KINDS:
-                return
-            reason = None if pd.isna(e.failure_reason) else e.failure_reason
-            new = settings.PROCESSED if e.notification == settings.FILE_PROCESSED else settings.FAILED
-            ftype = None if new == settings.PROCESSED else settings.FAILURE_SDES
-            row.update(to_status=new, failure_type=ftype, failure_reason=reason, last_updated=at)
-            self.emit(at, status, new, e.notification)
-        elif e.kind == "retry":
-            row.update(to_status=settings.SUBMITTED, failure_type=None, failure_reason=None, last_updated=at)
-            self.emit(at, status, settings.SUBMITTED, "retry")
-
-    def finish(self) -> list[dict]:
-        """Close the submission: fire the clock at the end moment, if there is
-        one, and add a ``final`` row with the state reached."""
-        end = getattr(self, "end", None)
-        if end is not None:
-            self.clock(end)
-        if self.row is not None:
-            self.emit(end if end is not None else self.row["last_updated"], self.row["to_status"], self.row["to_status"], FINAL)
-        return self.changes
-
-
-_CHANGE_COLUMNS = [f.name for f in CHANGE.fields]
-
-
-def _frame(changes: list[dict]) -> pd.DataFrame:
-    return pd.DataFrame(changes, columns=_CHANGE_COLUMNS)
-
-
-def _seed(e) -> dict | None:
-    """A starting row from the ``s_*`` columns of an event, when it carries one."""
-    status = getattr(e, "s_to_status", None)
-    if status is None or (isinstance(status, float) and pd.isna(status)):
-        return None
-    row = {name: getattr(e, f"s_{name}") for name in STATE_FIELDS if name != "correlation_id"}
-    row["correlation_id"] = e.correlation_id
-    for name in ("created", "locked_at", "last_updated"):
-        value = row[name]
-        row[name] = None if value is None or pd.isna(value) else pd.Timestamp(value)
-    for name, value in list(row.items()):
-        if not isinstance(value, pd.Timestamp) and value is not None and not isinstance(value, str) and pd.isna(value):
-            row[name] = None
-    return row
-
-
-def fold_partition(batches, as_of: datetime | None, flush_every: int = 10_000, seeded: bool = False):
-    """Fold a partition of events sorted by correlation id and time.
-
-    One pass over the rows: a new correlation id closes the previous
-    submission. A submission's events may straddle Arrow batches; its state
-    simply carries over. No group is materialised on its own.
+        if kind == RETRY:
+            self.move(at, status, kind, failure_type=None, failure_reason=None)
+        elif kind == NOTIFICATION:
+            if state["locked_at"] is None or state["locked_at"] + settings.LOCK_TTL <= at:
+                self.notify(at, status, event["failure_reason"])
+            else:
+                # Of equal outcomes in a row only the last one's reason remains.
+                if state["waiting"] and state["waiting"][-1]["status"] == status:
+                    state["waiting"].pop()
+                state["waiting"].append({"status": status, "reason": event["failure_reason"]})
+        elif state["status"] in ANSWERED[kind]:
+            state["locked_at"] = at if status is None else None
+            if status is not None:
+                self.move(at, status, kind)
+                self.release(at)
+
+    def close(self, clock: datetime) -> list[dict]:
+        """All changes up to ``clock``, then the state reached, as a row without a cause."""
+        if self.state is None:
+            return []
+        if self.state["status"] is not None:
+            self.pass_time(clock)
+        return [*self.changes, {**self.state, "at": clock, "from_status": None, "cause": None}]
+
+
+def replay(submissions: DataFrame, events: DataFrame, clock: datetime) -> DataFrame:
+    """Move ``submissions`` on by ``events`` and by the time that passes until ``clock``.
+
+    Returns every status change, and for each submission one row without a
+    ``cause`` that holds the state reached; its ``status`` is null once the
+    submission has expired. Events later than ``clock`` do not count, nor do
+    those that name no submission.
     """
-    out: list[dict] = []
-    fold = None
-    key = None
-    for batch in batches:
-        for e in batch.itertuples(index=False):
-            if fold is None or e.correlation_id != key:
-                if fold is not None:
-                    out.extend(fold.finish())
-                start = _seed(e) if seeded else None
-                steps = int(getattr(e, "s_steps", 0) or 0) if seeded else 0
-                fold, key = SubmissionFold(as_of, start, steps), e.correlation_id
-            fold.apply(e)
-        if len(out) >= flush_every:
-            yield _frame(out)
-            out = []
-    if fold is not None:
-        out.extend(fold.finish())
-    if out:
-        yield _frame(out)
-
-
-def replay(events: DataFrame, as_of: datetime = settings.DEFAULT_AS_OF) -> DataFrame:
-    """Every status change of every submission, in order, with its time and cause.
-
-    Events are hash-partitioned by correlation id and sorted within each
-    partition, then folded per submission in one pass over the partition.
-    Each submission still present at ``as_of`` ends with one ``final`` row
-    holding its state then.
-    """
-    ordered = events.repartition("correlation_id").sortWithinPartitions("correlation_id", "at", "rank", "seq")
-    return ordered.mapInPandas(lambda it: fold_partition(it, as_of), CHANGE)
-
 
-def advance(events: DataFrame, clock: datetime | None = None) -> DataFrame:
-    """Fold new events onto known submissions whose rows ride along as ``s_*``.
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            done: list[dict] = []
+            for row in batch.to_pylist():
+                if current is None or row["correlation_id"] != current.key:
+                    done += current.close(clock) if current else []
+                    current = Submission(row)
+                else:
+                    current.apply(row)
+                    done += current.changes
+                    current.changes = []
+            yield pa.RecordBatch.from_pylist(done, schema=_ARROW)
+        if current:
+            yield pa.RecordBatch.from_pylist(current.close(clock), schema=_ARROW)
 
-    Like :func:`replay`, but each submission starts from the row carried by
-    its events instead of from an intake event. With ``clock``, timeouts and
-    expiry due by then fire before the ``final`` row; without it, the final
-    row is the state reached after the last event.
-    """
-    ordered = events.repartition("correlation_id").sortWithinPartitions("correlation_id", "at", "rank", "seq")
-    return ordered.mapInPandas(lambda it: fold_partition(it, clock, seeded=True), CHANGE)
+    rows = submissions.withColumn("kind", F.lit(START)).unionByName(events.where(F.col("at") <= ts(clock)), allowMissingColumns=True)
+    # Starting rows have no time of their own and so come first.
+    ordered = rows.repartition("correlation_id").sortWithinPartitions("correlation_id", F.col("at").asc_nulls_first(), "seq", "kind")
+    return ordered.mapInArrow(fold, CHANGE)
 
 
 def history(changes: DataFrame) -> DataFrame:
-    """Status changes only: no closing state rows, and no event that left the status as it was."""
-    moved = ~F.col("from_status").eqNullSafe(F.col("to_status"))
-    return changes.where((F.col("cause") != F.lit(FINAL)) & moved).select(
-        "correlation_id", "owner", "id", "step", "at", "from_status", "to_status", "cause"
-    )
-
-
-def final_ledger(changes: DataFrame) -> DataFrame:
-    """The ledger after the replay: each remaining submission's closing state."""
-    final = changes.where(F.col("cause") == F.lit(FINAL))
-    return final.select(
-        "id",
-        "owner",
-        "callback_url",
-        F.col("to_status").alias("status"),
-        F.struct(
-            "location", "content_length", "content_md5", F.col("created").alias("last_modified")
-        ).alias("object_summary"),
-        "failure_type",
-        "failure_reason",
-        "correlation_id",
-        "created",
-        "last_updated",
-        "locked_at",
-    )
+    """Status changes from intake on, without the expiry."""
+    moved = changes.where(F.col("cause").isNotNull() & F.col("status").isNotNull())
+    return moved.select("correlation_id", "step", "at", "from_status", F.col("status").alias("to_status"), "cause")
+
+
+def states(changes: DataFrame) -> DataFrame:
+    """The state of every submission that has not expired."""
+    return changes.where(F.col("cause").isNull() & F.col("status").isNotNull()).select(*STATE_COLUMNS)

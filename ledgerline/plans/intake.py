@@ -136,9 +136,15 @@ def submission_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def assign_identifiers(df: DataFrame) -> DataFrame:
-    """Keep the caller's reference or derive one; always derive a correlation id."""
+def assign_identifiers(df: DataFrame, drawn: DataFrame | None = None) -> DataFrame:
+    """Keep the caller's reference or derive one; always derive a correlation id.
+
+    Where identifiers were ``drawn`` on arrival (``request_id, reference,
+    correlation_id``), those are used, and requests without any are left out.
+    """
     ref = F.col("submission_reference")
+    if drawn is not None:
+        return df.join(drawn, "request_id").withColumn("id", F.when(absent(ref), F.col("reference")).otherwise(ref)).drop("reference")
     return df.withColumn(
         "id", F.when(absent(ref), identifiers.derived_reference(F.col("owner"), F.col("request_id"))).otherwise(ref)
     ).withColumn("correlation_id", identifiers.derived_uuid(F.col("owner"), F.col("request_id")))
@@ -213,7 +219,7 @@ def build_packages(spark: SparkSession, tables_dir: str, as_of: datetime = setti
     return build_packages_for(spark, assembled, as_of)
 
 
-def intake_decisions(admitted: DataFrame, requests: DataFrame, ledger: DataFrame) -> DataFrame:
+def intake_decisions(admitted: DataFrame, requests: DataFrame, ledger: DataFrame, drawn: DataFrame | None = None) -> DataFrame:
     """Per request: accepted, id, correlation id and errors after the key checks.
 
     A request passing validation is still rejected when its ``(owner, id)``
@@ -224,7 +230,8 @@ def intake_decisions(admitted: DataFrame, requests: DataFrame, ledger: DataFrame
     passed = assign_identifiers(
         admitted.where("accepted").select("request_id", "owner", "received_at").join(
             validation.distinct_requests(requests).select("request_id", "submission_reference"), "request_id"
-        )
+        ),
+        drawn,
     )
     fresh = passed.join(ledger.select("owner", "id"), ["owner", "id"], "left_anti")
     first = fresh.groupBy("owner", "id").agg(F.min(F.struct("received_at", "request_id")).alias("_first"))
@@ -245,6 +252,17 @@ def intake_decisions(admitted: DataFrame, requests: DataFrame, ledger: DataFrame
     )
 
 
+def accepted_packages(requests: DataFrame, parts: DataFrame, admitted: DataFrame, decisions: DataFrame, as_of: datetime) -> DataFrame:
+    """The package of every accepted request, as ``zip``, with the ``location`` where it is stored."""
+    bound_arrow_batches(requests.sparkSession)
+    chosen = decisions.where("accepted").select("request_id", "id", "correlation_id")
+    taken = admitted.join(chosen.select("request_id"), "request_id", "left_semi")
+    assembled = accepted_assembled(requests, parts, taken).join(chosen, "request_id")
+    return packaging.build_zips(packaging.package_contents(assembled, as_of)).withColumn(
+        "location", packaging.package_location(F.col("owner"), F.col("correlation_id"))
+    )
+
+
 def _finished(spark: SparkSession, results: str, batch_id: str) -> bool:
     """True when ``results`` already holds the rows of ``batch_id``."""
     try:
@@ -299,17 +317,8 @@ def run_intake(
 
     decisions = cut(decisions)
     result = decisions.select("request_id", "owner", "accepted", "id", "correlation_id", "errors")
-    bound_arrow_batches(spark)
-    chosen = decisions.where("accepted").select("request_id", "id", "correlation_id")
-    typed = admitted.where("accepted").select(
-        "request_id", F.col("store").alias("store_flag"), F.col("time_of_receipt").alias("receipt"), "page_count"
-    )
-    reqs = validation.distinct_requests(requests).join(chosen, "request_id")
-    assembled = packaging.assemble_requests(reqs.drop("id", "correlation_id"), parts.join(chosen.select("request_id"), "request_id", "left_semi"))
-    assembled = assembled.join(chosen, "request_id").join(typed, "request_id")
-    zipped = packaging.build_zips(packaging.package_contents(assembled, as_of)).withColumn(
-        "location", packaging.package_location(F.col("owner"), F.col("correlation_id"))
-    )
+    reqs = validation.distinct_requests(requests).join(decisions.where("accepted").select("request_id", "id", "correlation_id"), "request_id")
+    zipped = accepted_packages(requests, parts, admitted, decisions, as_of)
     stored = cut(archives.store_packages(zipped, store_root or f"{out_dir}/objects"))
     rows = reqs.join(stored, "request_id").select(
         "request_id",
@@ -353,3 +362,20 @@ def intake_batch(
     number = finished.select("batch").distinct().count() if finished is not None else 0
     # Keys of quarantined ledger rows are taken too.
     return run_intake(spark, requests, parts, read_table(spark, tables_dir, "ledger"), as_of, out_dir, store_root, batch_id=f"t{number:09d}")
+
+
+def queue_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each work queue, named by business area and classification, receives per UTC day of arrival."""
+    requests, parts = load_requests(spark, tables_dir)
+    admitted = admitted_once(requests, parts)
+    accepted = intake_decisions(admitted, requests, read_table(spark, tables_dir, "ledger")).where("accepted").select("request_id")
+    fields = validation.distinct_requests(requests).select("request_id", "owner", "customer_id", "business_area", "classification_type", "received_at")
+    rows = accepted.join(fields, "request_id").join(admitted.select("request_id", "page_count", "attachment_count"), "request_id")
+    return rows.join(packaging.file_lists(parts), "request_id").groupBy("business_area", "classification_type", F.to_date("received_at").alias("day")).agg(
+        F.count("*").alias("submissions"),
+        F.count_distinct("owner").alias("owners"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("page_count").alias("pages"),
+        F.sum("attachment_count").alias("attachments"),
+        F.sum("bytes").alias("bytes"),
+    )

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import settings
-from ledgerline.operators import reports
+from ledgerline.operators import outages, reports
 from ledgerline.plans.common import AS_OF_SQL, scanned_ledger, with_ledger
 from ledgerline.sources.tables import read_table
 
@@ -204,3 +204,30 @@ SELECT owner, count(*) AS samples, quantile_cont(latency_ms, 0.5) AS p50_ms,
 FROM s GROUP BY owner
 """
 )
+
+
+def delivery_outages(spark: SparkSession, tables_dir: str, max_failures: int = 10) -> DataFrame:
+    """When the exchange or an owner's callback endpoint was down, and what that held up."""
+    attempts = outages.send_attempts(read_table(spark, tables_dir, "send_outcomes"), read_table(spark, tables_dir, "ledger"))
+    return outages.delivery_outages(attempts, max_failures)
+
+
+# Failures between the same two successes of a destination are one run.
+DELIVERY_OUTAGES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM send_outcomes),
+a AS (
+  SELECT 'exchange' AS destination, attempted_at AS t, correlation_id, coalesce(response_code = 204, false) AS ok
+  FROM d WHERE channel = 'file_ready'
+  UNION ALL
+  SELECT u.callback_url, attempted_at, correlation_id, coalesce(response_code = 200, false)
+  FROM d JOIN (SELECT DISTINCT correlation_id, callback_url FROM ledger) u USING (correlation_id) WHERE channel = 'callback'
+),
+f AS (
+  SELECT *, (SELECT max(s.t) FROM a s WHERE s.ok AND s.destination = a.destination AND s.t < a.t) AS before,
+         (SELECT min(s.t) FROM a s WHERE s.ok AND s.destination = a.destination AND s.t > a.t) AS after
+  FROM a WHERE NOT ok AND NOT EXISTS (SELECT 1 FROM a s WHERE s.ok AND s.destination = a.destination AND s.t = a.t)
+)
+SELECT destination, min(t) AS started, max(t) AS ended, count(*) AS failures,
+       count(DISTINCT correlation_id) AS submissions, min(after) AS recovered_at
+FROM f GROUP BY destination, before HAVING count(*) >= 10
+"""

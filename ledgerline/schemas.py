@@ -114,6 +114,28 @@ RETRY_REQUESTS = T.StructType(
     ]
 )
 
+IDENTIFIERS = T.StructType(
+    [
+        T.StructField("request_id", T.StringType()),
+        T.StructField("reference", T.StringType()),
+        T.StructField("correlation_id", T.StringType()),
+    ]
+)
+
+ACTIVITY_LOG = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("correlation_id", T.StringType()),
+        T.StructField("response_code", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("owner", T.StringType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("user", T.StringType()),
+    ]
+)
+
 TABLES = {
     "ledger": LEDGER,
     "requests": REQUESTS,
@@ -121,4 +143,6 @@ TABLES = {
     "notification_feed": NOTIFICATION_FEED,
     "send_outcomes": SEND_OUTCOMES,
     "retry_requests": RETRY_REQUESTS,
+    "identifiers": IDENTIFIERS,
+    "activity_log": ACTIVITY_LOG,
 }

@@ -47,6 +47,9 @@ TIMEOUT_REASON = "Did not receive a callback from SDES within PT24H"
 # wall clock; pass the moment of the run explicitly.
 DEFAULT_AS_OF = datetime(2024, 1, 31, 12, 0, 0, tzinfo=timezone.utc)
 
+# The default for jobs that replay the activity log, which runs for a month more.
+DEFAULT_REPLAY_AS_OF = datetime(2024, 2, 29, 12, 0, 0, tzinfo=timezone.utc)
+
 # Listing defaults.
 PAGE_SIZE = 50
 DUE_BATCH_SIZE = 10

@@ -1,122 +1,98 @@
-"""Continuous lifecycle: keep every submission's state current from its events.
-
-Send answers, notifications and manual retries are read as streams and
-unioned into one event stream keyed by correlation id. The stored ledger is
-the starting state: each event is joined (stream-static) to its ledger row,
-events older than that row's last update are already reflected in it and
-are dropped, and so are events naming no row.
-
-Each micro-batch then folds its events per submission, in time order,
-through the same state machine as the batch replay: events are
-hash-partitioned by correlation id, sorted, and folded in one pass per
-partition with ``mapInPandas``. A submission starts from its newest row
-written by an earlier batch, else from its ledger row. The batch writes
-every status change and, per submission it touched, the row it reached (a
-``final`` row, or the ``expired`` change that removes it). Both outputs are
-written per batch, so a replayed batch rewrites its own rows; the rows
-reached form the current state, newest batch first.
-
-There is no event-time watermark, so a late notification is never dropped:
-it still reopens a completed row. Each batch's clock is its latest event
-time: timeouts and expiry due by then fire for the submissions the batch
-touches; the batch sweeps (``fail_timed_out``, ``expire_items``) cover
-submissions that stay quiet. On a large ledger, bucket it by
-correlation id so that each micro-batch's join reads only matching buckets,
-and compact the state folder now and then to its newest row per key.
+"""Continuous lifecycle: keep every submission's state current from what happens to it.
+
+Ledger rows, send answers, notifications and manual retries are read as
+streams, so submissions stored while the stream runs join in. Each
+micro-batch moves on the submissions that its events name, and those for
+which something falls due by the batch's latest moment: a submission without
+events of its own still times out and expires. Both use the state machine of
+the batch replay.
+
+States are kept as one table per batch with the rows that the batch changed;
+every so often a batch writes them all, and only batches since then are read.
+A repeated batch rewrites its own rows. There is no watermark: a late
+notification still reopens a completed submission.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerline import settings
 from ledgerline.operators import replay
-from ledgerline.session import new_run_dir
+from ledgerline.session import new_run_dir, ts
 from ledgerline.sources import notifications as feed
 from ledgerline.sources.ledger import accept_ledger
-from ledgerline.sources.tables import read_table, stream_table, table_glob
+from ledgerline.sources.tables import stream_table, table_glob
 from ledgerline.streaming.common import read_batches, run_stream, run_to_end, write_batch
 
-# Columns of a reached row that seed the next fold, by their change-row names.
-SEED = {
-    "owner": "owner", "id": "id", "callback_url": "callback_url", "location": "location",
-    "content_length": "content_length", "content_md5": "content_md5", "failure_type": "failure_type",
-    "failure_reason": "failure_reason", "created": "created", "locked_at": "locked_at",
-    "last_updated": "last_updated", "to_status": "to_status",
-}
-
-
-SNAPSHOT_COLUMNS = {
-    "owner": "owner", "id": "id", "callback_url": "callback_url", "location": "object_summary.location",
-    "content_length": "object_summary.content_length", "content_md5": "object_summary.content_md5",
-    "failure_type": "failure_type", "failure_reason": "failure_reason", "created": "created",
-    "locked_at": "locked_at", "last_updated": "last_updated", "to_status": "status",
-}
-
-
-def lifecycle_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New events on stored submissions, each carrying its ledger row as ``s_*``."""
-    ledger = accept_ledger(read_table(spark, tables_dir, "ledger"))
-    snapshots = ledger.select("correlation_id", *[F.col(src).alias(f"s_{dst}") for dst, src in SNAPSHOT_COLUMNS.items()])
-    outcomes = stream_table(spark, table_glob(tables_dir, "send_outcomes"), "send_outcomes")
-    notes = feed.valid_notifications(feed.classify_feed(stream_table(spark, table_glob(tables_dir, "notification_feed"), "notification_feed")))
-    retries = stream_table(spark, table_glob(tables_dir, "retry_requests"), "retry_requests")
-    events = (
-        replay.send_events(outcomes)
-        .unionByName(replay.notification_events(notes))
-        .unionByName(replay.retry_events(retries, ledger.select("owner", "id", "correlation_id")))
-    )
-    return (
-        events.join(snapshots, "correlation_id")
-        .where(F.col("at") > F.col("s_last_updated"))
-        .withColumn("s_steps", F.lit(0))
-    )
-
-
-def _latest_rows(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
-    """Per submission, the newest row reached in a batch before ``batch_id``."""
-    try:
-        rows = spark.read.parquet(state_dir)
-    except AnalysisException:
-        return None
-    rows = rows.where(F.col("batch") < F.lit(batch_id))
-    cols = [*SEED.values(), "step"]
-    latest = rows.groupBy("correlation_id").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("st"))
-    return latest.select("correlation_id", *[F.col(f"st.{c}").alias(f"st_{c}") for c in cols], F.lit(True).alias("st_known"))
-
-
-def start_lifecycle_stream(spark: SparkSession, events: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
+# Every so many batches, all states are written anew.
+SNAPSHOT_EVERY = 20
+
+BATCHED_STATE = f"{replay.STATE}, batch bigint"
+
+
+def lifecycle_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored submissions and everything that happens to them, as one stream."""
+    ledger, outcomes, notes, retries = (stream_table(spark, table_glob(tables_dir, n), n) for n in ("ledger", "send_outcomes", "notification_feed", "retry_requests"))
+    sends = outcomes.select("correlation_id", F.col("attempted_at").alias("at"), F.lit(0).alias("seq"), F.col("channel").alias("kind"), "response_code")
+    named = retries.select("owner", "id", F.col("received_at").alias("at"), "seq", F.lit(replay.RETRY).alias("kind"))
+    rows = replay.stored_submissions(accept_ledger(ledger)).withColumn("kind", F.lit(replay.START))
+    for events in (replay.send_events(sends), replay.notification_events(feed.valid_notifications(feed.classify_feed(notes))), named):
+        rows = rows.unionByName(events, allowMissingColumns=True)
+    return rows
+
+
+def current_states(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    """Every live submission as the batches before ``batch_id`` left it."""
+    snapshot = max(0, batch_id - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+    rows = read_batches(spark, state_dir, BATCHED_STATE).where(F.col("batch").between(snapshot, batch_id - 1))
+    latest = rows.groupBy("correlation_id").agg(F.max_by(F.struct(*replay.STATE_COLUMNS), "batch").alias("latest"))
+    return latest.select("latest.*").where("status is not null")
+
+
+def start_lifecycle_stream(spark: SparkSession, rows: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Keep ``<out_dir>/state`` current and write every status change to ``<out_dir>/changes``."""
     state_dir = f"{out_dir}/state"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        seeded = batch
-        earlier = _latest_rows(spark, state_dir, batch_id)
-        if earlier is not None:
-            seeded = batch.join(earlier, "correlation_id", "left")
-            known = F.coalesce(F.col("st_known"), F.lit(False))
-            for name, col in SEED.items():
-                seeded = seeded.withColumn(f"s_{name}", F.when(known, F.col(f"st_{col}")).otherwise(F.col(f"s_{name}")))
-            seeded = seeded.withColumn("s_steps", F.when(known, F.col("st_step") - F.lit(1)).otherwise(F.col("s_steps")))
-        # The batch's clock is its latest event time: timeouts and expiry due
-        # by then fire for the submissions this batch touches.
-        clock = batch.agg(F.max("at")).first()[0]
-        changes = replay.advance(seeded, clock).persist()
-        write_batch(changes.where(F.col("cause") != F.lit(replay.FINAL)), f"{out_dir}/changes", batch_id)
-        reached = changes.groupBy("correlation_id").agg(F.max_by(F.struct(*[c for c in replay.CHANGE.fieldNames() if c != "correlation_id"]), F.col("step")).alias("r"))
-        write_batch(reached.select("correlation_id", "r.*"), state_dir, batch_id)
-        changes.unpersist()
-
-    return run_stream(events, f"{out_dir}/_checkpoint", each, available_now=available_now)
+        batch = batch.persist()
+        latest = batch.agg(F.unix_micros(F.max(F.coalesce("at", "last_updated")))).first()[0]
+        clock = datetime.fromtimestamp((latest or 0) / 1e6, timezone.utc)
+        earlier = current_states(spark, state_dir, batch_id).withColumn("new", F.lit(False))
+        stored = batch.where(F.col("kind") == replay.START).select(*replay.STATE_COLUMNS).dropDuplicates(["correlation_id"])
+        known = earlier.unionByName(stored.join(earlier, "correlation_id", "left_anti").withColumn("new", F.lit(True))).persist()
+
+        retries = batch.where(F.col("kind") == replay.RETRY).select("owner", "id", "seq", F.col("at").alias("received_at"))
+        events = batch.where(~F.col("kind").isin(replay.START, replay.RETRY)).select("correlation_id", "at", "seq", "kind", "status", "failure_reason")
+        events = events.unionByName(replay.retry_events(retries, known))
+        overdue = (F.col("status") == settings.FORWARDED) & (F.col("last_updated") <= ts(clock - settings.ITEM_TIMEOUT))
+        due = overdue | (F.size("waiting") > 0) | (F.col("created") <= ts(clock - settings.RETENTION))
+        named = events.select("correlation_id", F.lit(True).alias("named")).distinct()
+        marked = known.join(named, "correlation_id", "left").withColumn("moves", F.coalesce("named", F.lit(False)) | F.coalesce(due, F.lit(False)))
+
+        changes = replay.replay(marked.where("moves").select(*replay.STATE_COLUMNS), events, clock).persist()
+        write_batch(changes.where("cause is not null"), f"{out_dir}/changes", batch_id)
+        unmoved = marked.where("not moves") if batch_id % SNAPSHOT_EVERY == 0 else marked.where("not moves and new")
+        reached = changes.where("cause is null").select(*replay.STATE_COLUMNS)
+        write_batch(reached.unionByName(unmoved.select(*replay.STATE_COLUMNS)), state_dir, batch_id)
+        for held in (changes, known, batch):
+            held.unpersist()
+
+    return run_stream(rows, f"{out_dir}/_checkpoint", each, available_now=available_now)
 
 
 def changes_written(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/changes", replay.CHANGE).select(*replay.CHANGE.fieldNames())
+    """Every status change so far; an expired submission's last one leads to no status."""
+    changes = read_batches(spark, f"{out_dir}/changes", replay.CHANGE)
+    return changes.select("correlation_id", "owner", "id", "step", "at", "from_status", F.col("status").alias("to_status"), "cause", "failure_type", "failure_reason")
 
 
 def stream_lifecycle(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the lifecycle stream over the tables until caught up; return every change."""
     out_dir = out_dir or new_run_dir(spark, "lifecycle")
-    run_to_end(start_lifecycle_stream(spark, lifecycle_events(spark, tables_dir), out_dir))
+    run_to_end(start_lifecycle_stream(spark, lifecycle_rows(spark, tables_dir), out_dir))
     return changes_written(spark, out_dir)

@@ -27,6 +27,7 @@ CASES = [
     (P.send_failures_by_owner, P.SEND_FAILURES_BY_OWNER_SQL),
     (P.completion_latency, P.COMPLETION_LATENCY_SQL),
     (P.latency_by_owner, P.LATENCY_BY_OWNER_SQL),
+    (P.delivery_outages, P.DELIVERY_OUTAGES_SQL),
 ]
 
 

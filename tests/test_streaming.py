@@ -134,7 +134,7 @@ def test_lifecycle_stream_late_notification_and_retry(spark, scratch):
     out = os.path.join(scratch, "life")
     changes = lifecycle.stream_lifecycle(spark, tables, out).orderBy("step").collect()
     assert [(c["from_status"], c["to_status"], c["cause"]) for c in changes] == [
-        ("Completed", "Processed", "FileProcessed"),
+        ("Completed", "Processed", "notification"),
         ("Processed", "Submitted", "retry"),
     ]
 
@@ -191,16 +191,51 @@ def test_lifecycle_stream_carries_state_across_a_restart(spark, scratch):
               "body": '{"notification":"FileProcessingFailure","filename":"c1.zip","correlationID":"c1","failureReason":"bad"}'}
     write("notification_feed", [first], folder=True, part=0)
     out = os.path.join(scratch, "life")
-    run_to_end(lifecycle.start_lifecycle_stream(spark, lifecycle.lifecycle_events(spark, tables), out))
+    run_to_end(lifecycle.start_lifecycle_stream(spark, lifecycle.lifecycle_rows(spark, tables), out))
     write("notification_feed", [second], folder=True, part=1)
-    run_to_end(lifecycle.start_lifecycle_stream(spark, lifecycle.lifecycle_events(spark, tables), out))
-    changes = lifecycle.changes_written(spark, out).where("cause != 'final'").orderBy("step").collect()
+    run_to_end(lifecycle.start_lifecycle_stream(spark, lifecycle.lifecycle_rows(spark, tables), out))
+    changes = lifecycle.changes_written(spark, out).orderBy("step").collect()
     assert [(c["step"], c["from_status"], c["to_status"], c["failure_type"]) for c in changes] == [
         (1, "Forwarded", "Processed", None),
         (2, "Processed", "Failed", "sdes"),
     ]
 
 
+def test_lifecycle_stream_times_out_a_silent_submission(spark, scratch):
+    from datetime import datetime
+
+    import pyarrow as pa
+
+    from ledgerline import schemas
+    from ledgerline.streaming import lifecycle
+
+    tables = os.path.join(scratch, "tables")
+
+    def add(name, rows, part=0):
+        schema = spark.createDataFrame([], schemas.TABLES[name]).toArrow().schema
+        os.makedirs(os.path.join(tables, f"{name}.parquet"), exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(tables, f"{name}.parquet", f"part-{part}.parquet"))
+
+    def stored(key, status, day):
+        t = datetime(2024, 1, day, 10)
+        return {"id": key, "owner": "svc", "callback_url": "http://svc.mdtp/cb", "status": status, "correlation_id": key, "created": t, "last_updated": t}
+
+    add("ledger", [stored("silent", "Forwarded", 20)])
+    for name in ("retry_requests", "send_outcomes", "notification_feed"):
+        add(name, [])
+    out = os.path.join(scratch, "life")
+    run_to_end(lifecycle.start_lifecycle_stream(spark, lifecycle.lifecycle_rows(spark, tables), out))
+    # A submission stored later is taken up, and an event of its own moves the clock for all.
+    add("ledger", [stored("new", "Processed", 22)], part=1)
+    add("send_outcomes", [{"correlation_id": "new", "channel": "callback", "sent_status": "Processed", "attempted_at": datetime(2024, 1, 22, 11), "response_code": 200}], part=1)
+    run_to_end(lifecycle.start_lifecycle_stream(spark, lifecycle.lifecycle_rows(spark, tables), out))
+    changes = lifecycle.changes_written(spark, out).orderBy("at").collect()
+    assert [(c["id"], c["to_status"], c["cause"], c["at"]) for c in changes] == [
+        ("silent", "Failed", "timeout", datetime(2024, 1, 21, 10)),
+        ("new", "Completed", "callback", datetime(2024, 1, 22, 11)),
+    ]
+
+
 def test_dispatch_stream_with_a_sender(spark, sf_dir, scratch):
     import pandas as pd
     from pyspark.sql import functions as F
