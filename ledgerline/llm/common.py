@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.session import new_run_dir
 
@@ -29,3 +30,17 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sampled(rows: DataFrame, most: int) -> list[Row]:
+    """At most ``most`` different rows, always the same ones, in the order of their hashes.
+
+    Hashes are compared first and only the chosen rows sent to the driver;
+    sorting whole rows would send it as many from every task.
+    """
+    keyed = rows.select(F.xxhash64(*rows.columns).alias("hash"), F.struct("*").alias("row"))
+    chosen = [r.hash for r in keyed.select("hash").distinct().orderBy("hash").limit(most).collect()]
+    if not chosen:
+        return []
+    found = keyed.where(F.col("hash") <= chosen[-1]).groupBy("hash").agg(F.first("row").alias("row"))
+    return [r.row for r in sorted(found.collect(), key=lambda r: r.hash)]

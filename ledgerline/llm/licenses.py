@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import bound_batches, read_table
+from ledgerline.llm.common import bound_batches, read_table, sampled
 
 # Customary wordings of licence notices, by licence family.
 TEMPLATES = {
@@ -138,8 +138,8 @@ def license_statements(docs: DataFrame, max_paragraphs: int = MAX_PARAGRAPHS) ->
     """
     spark = docs.sparkSession
     bound_batches(spark)
-    drawn = docs.where(F.octet_length("text") < 20_000).select("text").orderBy(F.xxhash64("text")).limit(max(1, max_paragraphs // 4))
-    lines = [line for row in drawn.collect() for line in row.text.split("\n")[:4]]
+    drawn = sampled(docs.where(F.octet_length("text") < 20_000).select("text"), max(1, max_paragraphs // 4))
+    lines = [line for row in drawn for line in row.text.split("\n")[:4]]
     model = spark.sparkContext.broadcast(LicenseClassifier(lines[:max_paragraphs]))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

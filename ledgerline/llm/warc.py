@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import bound_batches, read_table, written
+from ledgerline.llm.common import bound_batches, read_table, sampled, written
 from ledgerline.session import full_uri, new_run_dir
 
 # The skippable frame that holds an archive's dictionary starts with this number.
@@ -91,7 +91,7 @@ def write_archives(pages: DataFrame, root: str, min_revisit_bytes: int = 0, date
     groups = written(groups.where("pages > 1 and first is not null").select("digest", "first"), "repeated-payloads")
     records = own.join(groups, "digest", "left").select("id", "url", "html", F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first").cast("string")).alias("refers_to"))
 
-    sample = own.where(F.octet_length("html") <= SAMPLE_RECORD_BYTES).orderBy(F.xxhash64("id"), "digest").limit(SAMPLE_RECORDS).select("id", "url", "html").collect()
+    sample = sampled(own.where(F.octet_length("html") <= SAMPLE_RECORD_BYTES).select("id", "url", "html"), SAMPLE_RECORDS)
     dictionary = _trained_dictionary([_record(r.id, r.url, r.html.encode(), None, date) for r in sample])
     target = full_uri(spark, root)
 
