@@ -62,15 +62,20 @@ class Vocabulary:
 
 
 class BlockMaxIndex:
-    """Inverted index over example vectors whose postings know the largest weight of each block."""
+    """Inverted index over example vectors whose postings know the largest weight of each block.
+
+    Examples with the same leading terms lie side by side, so that a search
+    finds its best examples in few blocks and can skip the others.
+    """
 
     def __init__(self, vectors: list[tuple[tuple[int, ...], np.ndarray]]) -> None:
-        self.size = len(vectors)
-        self.blocks = -(-self.size // BLOCK)
+        leading = [tuple(terms[i] for i in np.argsort(-weights, kind="stable")) for terms, weights in vectors]
+        self.examples = np.array(sorted(range(len(vectors)), key=leading.__getitem__), dtype=int)
+        self.blocks = -(-len(vectors) // BLOCK)
         postings: dict[int, list[tuple[int, float]]] = {}
-        for example, (terms, weights) in enumerate(vectors):
-            for term, weight in zip(terms, weights):
-                postings.setdefault(term, []).append((example, weight))
+        for place, example in enumerate(self.examples):
+            for term, weight in zip(*vectors[example]):
+                postings.setdefault(term, []).append((place, weight))
         self.postings = {}
         for term, entries in postings.items():
             at, weight = np.array([e for e, _ in entries]), np.array([w for _, w in entries])
@@ -102,7 +107,7 @@ class BlockMaxIndex:
                         part = slice(starts[i], starts[i + 1])
                         own[at[part] - block * BLOCK] += w * weight[part]
                 some = np.flatnonzero(own)
-                best, scores = np.append(best, some + block * BLOCK), np.append(scores, own[some])
+                best, scores = np.append(best, self.examples[some + block * BLOCK]), np.append(scores, own[some])
             top = np.lexsort((best, -scores))[:k]
             best, scores = best[top], scores[top]
         return best, scores
