@@ -81,7 +81,7 @@ def _near_in_half(prints: DataFrame, half, radius: int) -> DataFrame:
         return rows.withColumn("half", F.col("half").bitwiseXOR(F.col(f"{name}_mask")))
 
     # Every pair meets under several masks; only one of the meetings counts.
-    once = (F.col("a_mask") == 0) | (F.col("a_mask") < F.col("b_mask"))
+    once = (F.col("a_mask") == 0) | ((F.col("b_mask") != 0) & (F.col("a_mask") < F.col("b_mask")))
     return ball("a", radius // 2).join(ball("b", (radius + 1) // 2), "half").where(once & (F.col("a") < F.col("b"))).select("a", "b")
 
 
