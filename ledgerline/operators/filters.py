@@ -30,9 +30,14 @@ def lookup_by_correlation(ledger: DataFrame, keys: DataFrame) -> DataFrame:
     return ledger.join(keys.select("correlation_id"), on="correlation_id", how="left_semi")
 
 
+def _listed(words: Iterable[str]) -> list[str]:
+    """The words as a list; a single word may be given bare."""
+    return [words] if isinstance(words, str) else list(words)
+
+
 def status_predicate(statuses: Iterable[str]) -> Column:
     """Status filter matched ignoring case; an empty list matches every row."""
-    wanted = {s.lower() for s in statuses}
+    wanted = {s.lower() for s in _listed(statuses)}
     if not wanted:
         return F.lit(True)
     # Ledger rows have exact spellings, so the filter reaches the scan.
@@ -50,7 +55,7 @@ def failure_predicate(words: Iterable[str]) -> Column:
     A word that is not ``none``, ``set`` or a known failure type is an error,
     but only when neither ``none`` nor ``set`` is present.
     """
-    words = list(words)
+    words = _listed(words)
     if not words:
         return F.lit(True)
     if "none" in words:

@@ -59,6 +59,30 @@ def filter_by_created_day(spark: SparkSession, tables_dir: str, day: date, owner
     return filters.filter_by_created_day(scanned_ledger(spark, tables_dir), day, owner)
 
 
+def lookup_by_reference(spark: SparkSession, tables_dir: str, keys_path: str) -> DataFrame:
+    """Rows named by the ``owner`` and ``id`` columns of a Parquet table."""
+    return filters.lookup_by_reference(scanned_ledger(spark, tables_dir), spark.read.parquet(keys_path))
+
+
+def lookup_by_correlation(spark: SparkSession, tables_dir: str, keys_path: str) -> DataFrame:
+    """Rows named by the ``correlation_id`` column of a Parquet table."""
+    return filters.lookup_by_correlation(scanned_ledger(spark, tables_dir), spark.read.parquet(keys_path))
+
+
+def list_page(
+    spark: SparkSession,
+    tables_dir: str,
+    owner: str,
+    statuses: Iterable[str] = (),
+    failure_words: Iterable[str] = (),
+    day: date | None = None,
+    limit: int | str = settings.PAGE_SIZE,
+    offset: int | str = 0,
+) -> DataFrame:
+    """One page of an owner's submissions, newest first, with the number of all that match."""
+    return paging.list_page(scanned_ledger(spark, tables_dir), owner, statuses, failure_words, day, int(limit), int(offset))
+
+
 def timed_out_items(spark: SparkSession, tables_dir: str, owner: str | None = None) -> DataFrame:
     return filters.timed_out_items(scanned_ledger(spark, tables_dir), owner)
 

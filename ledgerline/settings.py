@@ -76,6 +76,7 @@ MAX_LENGTHS = {
 MSG_REQUIRED = "This field is required"
 MSG_MAX_LENGTH = "Maximum length is {n}"
 MSG_BOOLEAN = "error.boolean"
+ERR_OWNER = "owner.invalid"
 ERR_REFERENCE = "submissionReference.invalid"
 ERR_URL = "callbackUrl.invalid"
 ERR_URL_HOST = "callbackUrl.invalidHost"

@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _nothing_written(error: AnalysisException) -> bool:
+    """Whether a read failed only because its folder is missing or holds no files."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def write_batch(df: DataFrame, folder: str, batch_id) -> None:
     """Write one batch's rows to ``<folder>/batch=<batch_id>``, replacing a previous attempt."""
     df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
@@ -22,7 +27,9 @@ def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
     """All rows written by :func:`write_batch`; empty when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _nothing_written(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -37,7 +44,9 @@ def other_batches(spark: SparkSession, folder: str, batch_id: str, keep_batch: b
     """Rows written by any batch but ``batch_id``, or None when there are none yet."""
     try:
         rows = spark.read.parquet(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _nothing_written(error):
+            raise
         return None
     rows = rows.where(F.col("batch").cast("string") != F.lit(str(batch_id)))
     return rows if keep_batch else rows.drop("batch")

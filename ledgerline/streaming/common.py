@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.sources.batches import read_batches, read_latest_batch, write_batch
 
-__all__ = ["read_batches", "read_latest_batch", "run_stream", "run_to_end", "write_batch"]
+__all__ = ["heartbeat", "read_batches", "read_latest_batch", "run_stream", "run_to_end", "write_batch"]
+
+
+def heartbeat(spark: SparkSession) -> DataFrame:
+    """A stream of moments, as column ``at``; joined to another stream, it makes batches run while no data arrives."""
+    return spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(F.col("timestamp").alias("at"))
 
 
 def run_stream(

@@ -12,7 +12,7 @@ replayed batch rewrites its own rows.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from ledgerline.schemas import LEDGER, LEDGER_COLUMNS
 from ledgerline.session import new_run_dir, ts
 from ledgerline.sources.ledger import accept_ledger
 from ledgerline.sources.tables import stream_table, table_glob
-from ledgerline.streaming.common import read_batches, run_stream, run_to_end, write_batch
+from ledgerline.streaming.common import heartbeat, read_batches, run_stream, run_to_end, write_batch
 
 MESSAGES = T.StructType(
     [
@@ -61,23 +61,32 @@ def start_dispatch_stream(
     spark: SparkSession,
     ledger_path: str,
     out_dir: str,
-    as_of: Callable[[int], datetime] | datetime = settings.DEFAULT_AS_OF,
+    as_of: Callable[[int], datetime] | datetime | None = None,
     send: messages.Send | None = None,
     available_now: bool = True,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Dispatch due rows as ledger rows arrive.
 
     ``as_of`` is the moment of each batch: a fixed moment, or a function of
     the batch id (for example the trigger time recorded by the caller).
+
+    With ``every``, such as ``"30 seconds"``, the stream runs until stopped
+    and starts a batch at that interval even when no row arrives, so that held
+    and failed rows go out once their lock has passed; the moment is then the
+    current time by default. A stream is restarted with or without ``every``
+    as it was begun.
     """
     rows = accept_ledger(stream_table(spark, ledger_path, "ledger"))
+    if every:
+        rows = rows.unionByName(heartbeat(spark).select(F.lit(None).cast("string").alias("correlation_id")), allowMissingColumns=True)
     held_dir = f"{out_dir}/held"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        moment = as_of(batch_id) if callable(as_of) else as_of
+        moment = as_of(batch_id) if callable(as_of) else as_of or (datetime.now(timezone.utc) if every else settings.DEFAULT_AS_OF)
         # Exactly the rows the previous batch held, also when this batch is replayed.
         earlier = read_batches(spark, held_dir, HELD).where(F.col("batch") == F.lit(batch_id - 1))
-        fresh = batch.select(*LEDGER_COLUMNS)
+        fresh = batch.where("correlation_id is not null").select(*LEDGER_COLUMNS)
         # A newer version of a held row replaces it.
         pool = fresh.unionByName(earlier.select(*LEDGER_COLUMNS).join(fresh.select("correlation_id"), "correlation_id", "left_anti"))
         pool = pool.where(F.col("status").isin(*settings.SENDABLE_STATUSES)).persist()
@@ -96,7 +105,7 @@ def start_dispatch_stream(
         write_batch(held.select(*LEDGER_COLUMNS), held_dir, batch_id)
         pool.unpersist()
 
-    return run_stream(rows, f"{out_dir}/_checkpoint", each, available_now=available_now)
+    return run_stream(rows, f"{out_dir}/_checkpoint", each, available_now=available_now and not every, processing_time=every)
 
 
 def messages_written(spark: SparkSession, out_dir: str) -> DataFrame:

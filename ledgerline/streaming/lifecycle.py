@@ -27,11 +27,14 @@ from ledgerline.session import new_run_dir, ts
 from ledgerline.sources import notifications as feed
 from ledgerline.sources.ledger import accept_ledger
 from ledgerline.sources.tables import stream_table, table_glob
-from ledgerline.streaming.common import read_batches, run_stream, run_to_end, write_batch
+from ledgerline.streaming.common import heartbeat, read_batches, run_stream, run_to_end, write_batch
 
 # Every so many batches, all states are written anew.
 SNAPSHOT_EVERY = 20
 
+# Rows of this kind only tell the time.
+CLOCK = "clock"
+
 BATCHED_STATE = f"{replay.STATE}, batch bigint"
 
 
@@ -54,8 +57,16 @@ def current_states(spark: SparkSession, state_dir: str, batch_id: int) -> DataFr
     return latest.select("latest.*").where("status is not null")
 
 
-def start_lifecycle_stream(spark: SparkSession, rows: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``<out_dir>/state`` current and write every status change to ``<out_dir>/changes``."""
+def start_lifecycle_stream(spark: SparkSession, rows: DataFrame, out_dir: str, available_now: bool = True, every: str | None = None) -> StreamingQuery:
+    """Keep ``<out_dir>/state`` current and write every status change to ``<out_dir>/changes``.
+
+    Time passes with the events. With ``every``, such as ``"5 minutes"``, the
+    stream runs until stopped and starts a batch at that interval by the wall
+    clock, so submissions time out and expire even when nothing arrives. A
+    stream is restarted with or without ``every`` as it was begun.
+    """
+    if every:
+        rows = rows.unionByName(heartbeat(spark).withColumn("kind", F.lit(CLOCK)), allowMissingColumns=True)
     state_dir = f"{out_dir}/state"
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -67,7 +78,7 @@ def start_lifecycle_stream(spark: SparkSession, rows: DataFrame, out_dir: str, a
         known = earlier.unionByName(stored.join(earlier, "correlation_id", "left_anti").withColumn("new", F.lit(True))).persist()
 
         retries = batch.where(F.col("kind") == replay.RETRY).select("owner", "id", "seq", F.col("at").alias("received_at"))
-        events = batch.where(~F.col("kind").isin(replay.START, replay.RETRY)).select("correlation_id", "at", "seq", "kind", "status", "failure_reason")
+        events = batch.where(~F.col("kind").isin(replay.START, replay.RETRY, CLOCK)).select("correlation_id", "at", "seq", "kind", "status", "failure_reason")
         events = events.unionByName(replay.retry_events(retries, known))
         overdue = (F.col("status") == settings.FORWARDED) & (F.col("last_updated") <= ts(clock - settings.ITEM_TIMEOUT))
         due = overdue | (F.size("waiting") > 0) | (F.col("created") <= ts(clock - settings.RETENTION))
@@ -82,7 +93,7 @@ def start_lifecycle_stream(spark: SparkSession, rows: DataFrame, out_dir: str, a
         for held in (changes, known, batch):
             held.unpersist()
 
-    return run_stream(rows, f"{out_dir}/_checkpoint", each, available_now=available_now)
+    return run_stream(rows, f"{out_dir}/_checkpoint", each, available_now=available_now and not every, processing_time=every)
 
 
 def changes_written(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -231,6 +231,9 @@ def test_fixed_validation_cases(spark):
     reqs = [
         valid_request("ok"),
         valid_request("ref", submission_reference="foobar"),
+        valid_request("path", owner="../other"),
+        valid_request("dots", owner=".."),
+        valid_request("dotted", owner="my..service."),
         valid_request("url", callback_url="foobar"),
         valid_request("store", store="foobar"),
         valid_request("time", time_of_receipt="foobar"),
@@ -255,6 +258,7 @@ def test_fixed_validation_cases(spark):
     assert got["lower"] == [] and got["nosecs"] == []
     for bad in ("bare", "space", "feb30"):
         assert got[bad] == ["metadata.timeOfReceipt: timeOfReceipt.invalid"]
+    assert got["path"] == got["dots"] == ["owner: owner.invalid"] and got["dotted"] == []
     assert got["ref"] == ["submissionReference: submissionReference.invalid"]
     assert got["newline"] == ["submissionReference: submissionReference.invalid"]
     assert got["url"] == ["callbackUrl: callbackUrl.invalid"]

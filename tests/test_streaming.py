@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 
@@ -257,3 +259,59 @@ def test_dispatch_stream_with_a_sender(spark, sf_dir, scratch):
     by_channel = {r["channel"]: r["n"] for r in outcomes.groupBy("channel").agg(F.count("*").alias("n")).collect()}
     assert by_channel == {r["channel"]: r["n"] for r in sent.groupBy("channel").agg(F.count("*").alias("n")).collect()}
     assert outcomes.where("response_code is null").count() == 0
+
+
+def wait_for(ready, query, seconds: int = 120) -> None:
+    """Let a running stream work until ``ready()`` holds, then stop it."""
+    end = time.monotonic() + seconds
+    try:
+        while not ready():
+            assert query.isActive, query.exception()
+            assert time.monotonic() < end, "the stream did not get there in time"
+            time.sleep(0.5)
+    finally:
+        query.stop()
+
+
+def test_failed_messages_go_out_again_without_new_rows(spark, small_dir, scratch):
+    import pandas as pd
+    from pyspark.sql import functions as F
+
+    from ledgerline.streaming import dispatch
+
+    src, out = os.path.join(scratch, "ledger"), os.path.join(scratch, "dispatch")
+    row = scanned_ledger(spark, small_dir).where("status = 'Submitted'").limit(1)
+    row.withColumn("locked_at", F.lit(None).cast("timestamp")).write.parquet(src)
+    start = datetime(2024, 1, 31, 12)
+
+    def refuse_all(batch: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"response_code": [503] * len(batch), "error": ["busy"] * len(batch)})
+
+    def attempts() -> list[datetime]:
+        folder = f"{out}/outcomes/channel=file_ready"
+        if not os.path.isdir(folder):
+            return []
+        files = [os.path.join(d, f) for d, _, names in os.walk(folder) if "_temporary" not in d for f in names if f.endswith(".parquet")]
+        return sorted(t.replace(tzinfo=None) for f in files for t in pq.read_table(f, partitioning=None)["attempted_at"].to_pylist())
+
+    # Every batch comes 20 seconds after the one before; a lock lasts 30.
+    query = dispatch.start_dispatch_stream(spark, src, out, as_of=lambda batch: start + timedelta(seconds=20 * batch), send=refuse_all, every="1 second")
+    wait_for(lambda: len(attempts()) >= 2, query)
+    first, second = attempts()[:2]
+    assert second - first == timedelta(seconds=40)
+
+
+def test_submissions_time_out_while_nothing_arrives(spark, scratch):
+    from ledgerline import schemas
+    from ledgerline.streaming import lifecycle
+
+    tables = os.path.join(scratch, "tables")
+    forwarded = datetime.now(timezone.utc) - timedelta(hours=25)
+    summary = ("sdes/svc/c1.zip", 10, "aGFzaA==", forwarded)
+    stored = [("ABCDEFGHIJKL", "svc", "http://svc.mdtp/cb", "Forwarded", summary, None, None, "c1", forwarded, forwarded, None)]
+    for name in ("ledger", "retry_requests", "send_outcomes", "notification_feed"):
+        spark.createDataFrame(stored if name == "ledger" else [], schemas.TABLES[name]).write.parquet(f"{tables}/{name}.parquet")
+    out = os.path.join(scratch, "life")
+    query = lifecycle.start_lifecycle_stream(spark, lifecycle.lifecycle_rows(spark, tables), out, every="1 second")
+    wait_for(lambda: os.path.isdir(f"{out}/changes") and lifecycle.changes_written(spark, out).count(), query)
+    assert [(c["to_status"], c["cause"]) for c in lifecycle.changes_written(spark, out).collect()] == [("Failed", "timeout")]
