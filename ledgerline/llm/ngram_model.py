@@ -1,7 +1,7 @@
 """A character n-gram language model with modified Kneser-Ney smoothing.
 
-Spark counts the n-grams; the model is a few sorted arrays of hashes that every
-task looks up in bulk.
+Spark counts and smooths all n-grams. Every task looks up the frequent ones in
+a few sorted arrays of hashes; the many rare ones stay in a table to join with.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import bound_batches, written
@@ -21,9 +21,9 @@ ORDER = 5
 # Arabic and Indic letters have codes of their own; later scripts share them.
 CHAR_BITS = 12
 
-# Only n-grams with this share of all n-grams are kept, so that a model has at
-# most 2 ** 23 of each order; the rest is estimated from shorter ones.
-KEPT_SHARE = 2**-23
+# N-grams with this share of all n-grams are held in memory, at most 2 ** 23 of
+# each order. This decides only where an n-gram is looked up.
+HELD_SHARE = 2**-23
 
 BLOCK_CHARS = 1 << 20
 HELD_CODES = 1 << 22
@@ -100,27 +100,20 @@ class HashArray:
 
 
 class NgramModel:
-    """Interpolated probabilities of n-grams of every order, and the weights of shorter contexts."""
-
-    def __init__(self, orders: list[tuple[pd.DataFrame, pd.DataFrame, list[int]]]) -> None:
-        """``orders``: from 1 on, n-grams (``gram, n``), contexts (``gram, n``) and how many n-grams have counts 1 to 4."""
-        self.grams: list[HashArray] = []
-        self.weights: list[HashArray] = []
-        for order, (grams, contexts, ones) in enumerate(orders, 1):
-            gram, n = grams["gram"].to_numpy(np.uint64), grams["n"].to_numpy(float)
-            context = contexts["gram"].to_numpy(np.uint64)
-            n1, n2, n3, n4 = (max(1, x) for x in ones)
-            share = n1 / (n1 + 2 * n2)
-            discounts = np.clip([1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3], 0.1, [1.0, 2.0, 3.0])
-            discount = np.minimum(discounts[np.clip(n, 1, 3).astype(int) - 1], n)
-            sorter = np.argsort(context)
-            own = sorter[np.searchsorted(context, gram >> np.uint64(CHAR_BITS), sorter=sorter)] if len(gram) else np.empty(0, int)
-            direct = (n - discount) / contexts["n"].to_numpy(float)[own]
-            # What the kept n-grams of a context leave over goes to the shorter context.
-            left = np.maximum(1 - np.bincount(own, direct, len(context)), 1e-9)
-            lower = self.probability(gram, order - 1)
-            self.grams.append(HashArray(gram, direct + left[own] * lower))
-            self.weights.append(HashArray(context, left))
+    """Probabilities of n-grams of every order, and the weights of shorter contexts."""
+
+    def __init__(self, orders: list[tuple[pd.DataFrame, pd.DataFrame]], rare: DataFrame) -> None:
+        """``orders``: from 1 on, the frequent n-grams (``gram, p``) and contexts (``gram, rest``).
+
+        ``rare`` has ``gram, p`` of all other n-grams of the highest order.
+        """
+        self.grams = [HashArray(grams["gram"].to_numpy(np.uint64), grams["p"].to_numpy(float)) for grams, _ in orders]
+        self.weights = [HashArray(contexts["gram"].to_numpy(np.uint64), contexts["rest"].to_numpy(float)) for _, contexts in orders]
+        self.rare = rare
+
+    def __getstate__(self) -> dict:
+        """Tasks get the arrays only; tables are for Spark's driver."""
+        return self.__dict__ | {"rare": None}
 
     def probability(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
         """Probability of each n-gram's last character after the ``order - 1`` before it."""
@@ -135,23 +128,57 @@ class NgramModel:
         return found
 
     def log_perplexity(self, text: str) -> float:
-        """Mean negative log-probability of a text's characters; 0 for an empty text."""
+        """Mean negative log-probability of a text's characters, by the frequent n-grams; 0 for an empty text."""
         return -sum(float(np.log(self.probability(code)).sum()) for code in codes(text)) / max(1, len(text))
 
+    def held_part(self, text: str) -> tuple[float, np.ndarray]:
+        """Summed log-probability of a text's n-grams that are held in memory, and the codes of the others."""
+        total, others = 0.0, [np.empty(0, np.int64)]
+        for code in codes(text):
+            found, held = self.grams[-1].get(code, 1.0)
+            total += float(np.log(found).sum())
+            others.append(code[~held].view(np.int64))
+        return total, np.concatenate(others)
+
+
+def smoothed(table: DataFrame, lower: DataFrame | None, order: int) -> DataFrame:
+    """``(gram, n, p, context, context_n, rest)`` for the n-grams ``(gram, n)`` of one order.
+
+    ``p`` is the probability of the last character after the others, and
+    ``rest`` what the context leaves to the probabilities of the next lower
+    order.
+    """
+    n1, n2, n3, n4 = (max(1, x) for x in table.agg(*(F.count_if(F.col("n") == i) for i in range(1, 5))).first())
+    share = n1 / (n1 + 2 * n2)
+    discounts = np.clip([1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3], 0.1, [1.0, 2.0, 3.0]).tolist()
+    discount = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
+    own = Window.partitionBy("context")
+    parts = table.withColumn("context", F.shiftright("gram", CHAR_BITS)).withColumn("discount", F.least(discount, F.col("n")))
+    parts = parts.withColumns({"context_n": F.sum("n").over(own), "taken": F.sum("discount").over(own)})
+    parts = parts.withColumn("rest", F.greatest(F.col("taken") / F.col("context_n"), F.lit(1e-9)))
+    if lower is None:
+        parts = parts.withColumn("lower_p", F.lit(2.0**-CHAR_BITS))
+    else:
+        ends = lower.select(F.col("gram").alias("end"), F.col("p").alias("lower_p"))
+        parts = parts.join(ends, F.col("gram").bitwiseAND((1 << CHAR_BITS * (order - 1)) - 1) == F.col("end"))
+    p = (F.col("n") - F.col("discount")) / F.col("context_n") + F.col("rest") * F.col("lower_p")
+    return parts.select("gram", "n", p.alias("p"), "context", "context_n", "rest")
+
 
 def train(docs: DataFrame) -> NgramModel:
-    """Count the n-grams of all texts and estimate a model from them.
+    """Count the n-grams of all texts and estimate a model from all of them.
 
     Orders below the highest use continuation counts: in how many different
     n-grams of the next order an n-gram ends.
     """
-    table = written(ngram_counts(docs), "ngrams")
-    orders = []
-    for order in range(ORDER, 0, -1):
-        total, *ones = table.agg(F.sum("n"), *(F.count_if(F.col("n") == i) for i in range(1, 5))).first()
-        frequent = F.col("n") >= max(1.0, (total or 0) * KEPT_SHARE)
-        contexts = table.groupBy(F.shiftright("gram", CHAR_BITS).alias("gram")).agg(F.sum("n").alias("n"))
-        orders.append((table.where(frequent).toPandas(), contexts.where(frequent).toPandas(), ones))
-        if order > 1:
-            table = table.groupBy(F.col("gram").bitwiseAND((1 << CHAR_BITS * (order - 1)) - 1).alias("gram")).agg(F.count("*").alias("n"))
-    return NgramModel(orders[::-1])
+    tables = [written(ngram_counts(docs), "ngrams")]
+    for order in range(ORDER - 1, 0, -1):
+        ends = F.col("gram").bitwiseAND((1 << CHAR_BITS * order) - 1)
+        tables.append(written(tables[-1].groupBy(ends.alias("gram")).agg(F.count("*").alias("n")), "ngrams"))
+    orders, lower = [], None
+    for order, table in enumerate(reversed(tables), 1):
+        least = max(1.0, (table.agg(F.sum("n")).first()[0] or 0) * HELD_SHARE)
+        lower = written(smoothed(table, lower, order), "ngram-model")
+        contexts = lower.where(F.col("context_n") >= least).groupBy(F.col("context").alias("gram")).agg(F.first("rest").alias("rest"))
+        orders.append((lower.where(F.col("n") >= least).select("gram", "p").toPandas(), contexts.toPandas()))
+    return NgramModel(orders, lower.where(F.col("n") < least).select("gram", "p"))

@@ -64,18 +64,24 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     bound_batches(spark)
-    model = spark.sparkContext.broadcast(train(docs))
+    trained = train(docs)
+    model = spark.sparkContext.broadcast(trained)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(*measures(text), model.value.log_perplexity(text or "")) for text in batch["text"]]
-            yield pd.concat([batch[["doc_id", "lang"]], pd.DataFrame(rows, columns=[*counts, "log_perplexity"], index=batch.index)], axis=1)
+            rows = [(*measures(text), len(text or ""), *model.value.held_part(text or "")) for text in batch["text"]]
+            yield pd.concat([batch[["doc_id", "lang"]], pd.DataFrame(rows, columns=[*counts, "length", "held", "others"], index=batch.index)], axis=1)
 
     ids = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {ids}, lang string, {', '.join(f'{c} bigint' for c in counts)}, log_perplexity double"
+    schema = f"doc_id {ids}, lang string, {', '.join(f'{c} bigint' for c in counts)}, length bigint, held double, others array<bigint>"
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    measured = written(docs.select("doc_id", "lang", "text").mapInPandas(run, schema).withColumn("base_failed", failed), "quality")
+    looked_up = written(docs.select("doc_id", "lang", "text").mapInPandas(run, schema).withColumn("row", F.monotonically_increasing_id()), "quality-held")
+    others = looked_up.select("row", F.explode("others").alias("gram")).join(trained.rare, "gram").groupBy("row").agg(F.sum(F.log("p")).alias("rare"))
+    # Sums differ in their last digits with the order of rows; equal texts must not.
+    log_perplexity = F.round(-(F.col("held") + F.coalesce("rare", F.lit(0.0))) / F.greatest("length", F.lit(1)), 9)
+    scored = looked_up.join(others, "row", "left").select("doc_id", "lang", *counts, log_perplexity.alias("log_perplexity"))
+    measured = written(scored.withColumn("base_failed", failed), "quality")
     quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), 10_000)
     # A few documents say little about how far their language spreads.
     spread = (F.col("q")[1] - F.col("q")[0]) * (1 + 20 / F.col("n"))

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from tokenizers import Tokenizer
 
+from ledgerline.llm import ngram_model
 from ledgerline.llm.cuckoo import CuckooFilter
 from ledgerline.llm.decontamination import contained_items
 from ledgerline.llm.licenses import license_statements
@@ -130,6 +131,13 @@ def test_ngram_probabilities_sum_to_one_and_know_the_language(docs):
     assert model.log_perplexity(sentence(999, 50)) < model.log_perplexity("XJ9# QQQ zw{} ~~" * 10) / 2
 
 
+def test_rare_ngrams_count_wherever_they_are_looked_up(docs, monkeypatch):
+    want = {(r.doc_id, r.log_perplexity, r.kept) for r in quality_verdicts(docs).collect()}
+    # So large a share leaves nearly all n-grams to the table, as a very large corpus would.
+    monkeypatch.setattr(ngram_model, "HELD_SHARE", 2**-9)
+    assert {(r.doc_id, r.log_perplexity, r.kept) for r in quality_verdicts(docs).collect()} == want
+
+
 def test_contained_items(spark, docs, no_docs):
     item = sentence(7, 30)
     almost = " ".join(item.split()[:26])
