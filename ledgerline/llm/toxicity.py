@@ -19,6 +19,9 @@ MAX_EXAMPLES = 20_000
 # chance gets there about once in ten million terms.
 MIN_RATIO = 30.0
 
+# Examples of one label are near copies if they share this much of their words.
+COPY_SIMILARITY = 0.8
+
 STEM_LETTERS = range(4, 9)
 
 NEIGHBOURS = 15
@@ -183,19 +186,35 @@ def telling_terms(examples: DataFrame) -> Vocabulary:
     return Vocabulary({r.term: float(np.log((1 + rows) / (1 + r.n)) + 1) for r in chosen})
 
 
+def without_copies(examples: pd.DataFrame) -> pd.DataFrame:
+    """Drop examples whose words are nearly those of one with a smaller id."""
+    kept: list[set[str]] = []
+    seen: set[frozenset[str]] = set()
+    stays = []
+    for text in examples.sort_values(["doc_id", "text"])["text"]:
+        words = frozenset(text.lower().split())
+        new = words not in seen and all(len(words & k) < COPY_SIMILARITY * len(words | k) for k in kept)
+        seen.add(words)
+        stays.append(new)
+        if new:
+            kept.append(words)
+    return examples.sort_values(["doc_id", "text"])[stays]
+
+
 def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Build a model from at most ``max_examples`` rows of ``labels`` (``doc_id, toxic``) and their texts.
 
-    Of near copies, which share their three smallest word hashes, one becomes
-    an example; otherwise the words of a text that was copied often would pass
-    for telling terms.
+    Of near copies with the same label one becomes an example; otherwise the
+    words of a text that was copied often would pass for telling terms. Texts
+    are compared if they share their three smallest word hashes.
     """
     drawn = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     drawn = drawn.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     hashes = F.transform(F.array_distinct(F.split(F.lower("text"), r"\s+")), lambda word: F.xxhash64(word))
     texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    groups = texts.groupBy(F.slice(F.array_sort(hashes), 1, 3).alias("signature")).agg(F.min(F.struct("doc_id", "text", "toxic")).alias("example"))
-    examples = written(groups.select("example.*"), "toxicity-examples")
+    signed = texts.withColumn("signature", F.slice(F.array_sort(hashes), 1, 3))
+    groups = signed.groupBy("signature", "toxic").applyInPandas(lambda rows: without_copies(rows[["doc_id", "text", "toxic"]]), texts.select("doc_id", "text", "toxic").schema)
+    examples = written(groups, "toxicity-examples")
     vocabulary = telling_terms(examples)
     telling = vocabulary.names
 
@@ -205,7 +224,8 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
         wanted = set(telling)
         return texts.map(lambda text: " ".join(w for w in (text or "").lower().split() if not wanted.isdisjoint(terms_of(w))))
 
-    rows = examples.select("doc_id", condensed("text").alias("text"), "toxic").toPandas().sort_values(["doc_id", "text"])
+    # Votes are calibrated between alternate examples, so their order must not depend on how ids were given.
+    rows = examples.select("doc_id", condensed("text").alias("text"), "toxic", F.xxhash64("doc_id").alias("place")).toPandas().sort_values(["place", "text"])
     return ToxicityModel(vocabulary, rows["doc_id"].tolist(), rows["text"].tolist(), rows["toxic"].tolist())
 
 

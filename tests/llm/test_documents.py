@@ -181,6 +181,18 @@ def test_toxicity_is_learnt_from_examples(spark, no_docs):
     assert toxicity_scores(no_docs, train_toxicity(no_docs, labels)).collect() == []
 
 
+def test_only_near_copies_of_one_label_are_merged(spark):
+    # Made-up texts; all share the words with the smallest hashes of the first.
+    base = sentence(1, 60)
+    hashes = spark.createDataFrame([(w,) for w in set(base.split())], "w string").selectExpr("w", "xxhash64(w) h").orderBy("h").limit(3)
+    shared = " ".join(r.w for r in hashes.collect())
+    fits = f"{shared} {' '.join(w for w in base.split() if w not in shared.split())}"
+    words = fits.split()
+    texts = [(1, fits, 0), (2, fits, 1), (3, f"{fits} {words[-1]}", 0), (4, " ".join(words[:12]), 0), (5, " ".join(words[:3] + words[30:45]), 1)]
+    table = spark.createDataFrame(texts, "doc_id bigint, text string, toxic int")
+    assert sorted(train_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic")).ids) == [1, 2, 4, 5]
+
+
 def test_weights_meet_their_targets():
     _, weights, repeats = temperature_weights([1000, 100, 10], max_repeats=3)
     assert max(repeats) == pytest.approx(3, abs=1e-3) and min(repeats) == pytest.approx(1) and weights == sorted(weights, reverse=True)
