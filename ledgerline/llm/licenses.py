@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ TEMPLATES = {
     "all rights reserved": ["all rights reserved", "copyright all rights reserved", "no part of this publication may be reproduced without the prior written permission of the publisher"],
 }
 UNKNOWN = "unknown"
-EDGES = ".,;:!?\"'()[]{}<>*#"
+EDGES = ".,;:!?\"'()[]{}<>*#%-"
 
 # Ordinary paragraphs that the classifier is trained against.
 MAX_PARAGRAPHS = 2_000
@@ -36,7 +37,8 @@ MIN_SIMILARITY = 0.6
 
 
 def words_of(paragraph: str) -> list[str]:
-    return [w for word in paragraph.lower().split() if (w := word.strip(EDGES))]
+    """Words without outer punctuation; comment marks are no words."""
+    return [w for word in paragraph.lower().replace("/", " ").split() if (w := word.strip(EDGES))]
 
 
 def ngrams(words: list[str]) -> set[tuple[str, ...]]:
@@ -58,6 +60,10 @@ class LicenseClassifier:
         """Train on the templates, damaged and embedded in various ways, against ordinary paragraphs."""
         self.templates = {family: [words_of(t) for t in texts] for family, texts in TEMPLATES.items()}
         self.pairs = {pair for texts in self.templates.values() for t in texts for pair in zip(t, t[1:])}
+        self.owners = defaultdict(list)
+        for number, template in enumerate(t for texts in self.templates.values() for t in texts):
+            for pair in set(zip(template, template[1:])):
+                self.owners[pair].append((number, len(template)))
         self.classes = [UNKNOWN, *TEMPLATES]
         random = np.random.default_rng(seed)
         plain = [w for w in map(words_of, ordinary) if w and not self._matches(w)]
@@ -107,6 +113,54 @@ class LicenseClassifier:
         loss = lambda t: -np.log(self._softmax(scores / t)[np.arange(len(labels)), labels] + 1e-12).mean()
         return min(np.geomspace(0.2, 5, 40), key=loss) if len(labels) else 1.0
 
+    def _passages(self, words: list[str]) -> list[tuple[int, int]]:
+        """Where the words follow a template, as starts and ends that do not overlap, the closest first."""
+        hits = defaultdict(list)
+        for i, pair in enumerate(zip(words, words[1:])):
+            for template in self.owners.get(pair, ()):
+                hits[template].append((i, pair))
+        found = []
+        for (_, length), places in hits.items():
+            held, first = Counter(), 0
+            for i, pair in places:
+                held[pair] += 1
+                while i - places[first][0] > 1.5 * length or held[places[first][1]] > 1:
+                    held[places[first][1]] -= 1
+                    first += 1
+                matched = i - places[first][0] and sum(n > 0 for n in held.values())
+                if matched >= MIN_SIMILARITY * (length - 1):
+                    found.append((-matched / (length - 1), -length, places[first][0], i + 2))
+        chosen: list[tuple[int, int]] = []
+        for _, _, start, end in sorted(found):
+            if all(end <= s or start >= e for s, e in chosen):
+                chosen.append((start, end))
+        return chosen
+
+    def statements(self, text: str) -> Iterator[tuple[int, str, float, float, str]]:
+        """First line, family, probability, similarity and lines of every licence statement.
+
+        Notices may be wrapped over the lines of a paragraph. Lines outside of
+        them are looked at one by one.
+        """
+        lines = text.split("\n")
+        words: list[str] = []
+        places: list[int] = []
+        covered: set[int] = set()
+        for number, line in enumerate([*lines, ""]):
+            if own := words_of(line):
+                words += own
+                places += [number] * len(own)
+                continue
+            for start, end in sorted(self._passages(words)):
+                if found := self.classify(" ".join(words[start:end])):
+                    first, last = places[start], places[end - 1]
+                    covered.update(range(first, last + 1))
+                    yield first, *found, "\n".join(lines[first : last + 1])
+            words, places = [], []
+        for number, line in enumerate(lines):
+            if number not in covered and (found := self.classify(line)):
+                yield number, *found, line
+
     def classify(self, paragraph: str) -> tuple[str, float, float] | None:
         """Family, its probability and the likeness to its closest template; None for ordinary text.
 
@@ -129,9 +183,9 @@ class LicenseClassifier:
 def license_statements(docs: DataFrame, max_paragraphs: int = MAX_PARAGRAPHS) -> DataFrame:
     """Licence statements in all paragraphs of all texts.
 
-    Returns one row per statement: ``doc_id``, ``paragraph`` (its line number
-    from 0), ``family``, ``probability``, ``similarity`` and the paragraph's
-    ``text``. The classifier is trained afresh on the built-in templates and
+    Returns one row per statement: ``doc_id``, ``paragraph`` (the number of its
+    first line, from 0), ``family``, ``probability``, ``similarity`` and the
+    ``text`` of its lines. The classifier is trained afresh on the built-in templates and
     at most ``max_paragraphs`` short texts' lines from ``docs``. Null and
     empty texts have no statements; repeated rows give repeated statements;
     other columns are ignored; an empty table gives an empty table.
@@ -146,9 +200,7 @@ def license_statements(docs: DataFrame, max_paragraphs: int = MAX_PARAGRAPHS) ->
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                for number, line in enumerate(text.split("\n")):
-                    if found := model.value.classify(line):
-                        rows.append((doc_id, number, *found, line))
+                rows += [(doc_id, *found) for found in model.value.statements(text)]
             if rows:
                 yield pd.DataFrame(rows, columns=["doc_id", "paragraph", "family", "probability", "similarity", "text"])
 

@@ -224,3 +224,25 @@ def test_license_statements(spark, docs, no_docs):
     assert {(r.doc_id, r.paragraph, r.family) for r in found if r.family != "unknown"} >= {(1, 1, "Apache-2.0"), (2, 0, "MIT")}
     assert {r.doc_id for r in found} <= {1, 2, 4}
     assert license_statements(no_docs).collect() == []
+
+
+def test_wrapped_license_notices(spark):
+    gpl = [
+        "This program is free software: you can redistribute it and/or modify",
+        "it under the terms of the GNU General Public License as published by",
+        "the Free Software Foundation, either version 3 of the License, or",
+        "(at your option) any later version.",
+    ]
+    bsd = [
+        "Redistribution and use in source and binary forms, with or without",
+        "modification, are permitted provided that the following conditions",
+        "are met:",
+    ]
+    texts = [
+        (1, "\n".join(["/*", " * A tool.", " *", *(f" * {line}" for line in gpl), " */", "int x;"])),
+        (2, "\n".join(["Copyright the authors", "", *bsd])),
+        (3, "\n".join(f"// {line}" for line in gpl)),
+        (4, f"{sentence(1, 3000)} {' '.join(bsd)} {sentence(2, 3000)}"),
+    ]
+    found = license_statements(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found if r.family != "unknown"} == {(1, 3, "GPL"), (2, 2, "BSD"), (3, 0, "GPL"), (4, 0, "BSD")}
