@@ -19,10 +19,15 @@ CONDENSED_TIME = "yyyyMMddHHmmss"
 FILE_DAY = "yyyyMMdd"
 
 
+# Characters that no XML 1.0 document may hold, not even escaped.
+_NOT_XML = r"[^\t\n\r\x20-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
+
+
 def escape(col: Column) -> Column:
-    """Escape text for an XML element body."""
-    out = F.replace(col.cast("string"), F.lit("&"), F.lit("&amp;"))
-    for raw, entity in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
+    """Escape text for an XML element body; characters that XML forbids become U+FFFD."""
+    out = F.replace(F.regexp_replace(col.cast("string"), _NOT_XML, "\ufffd"), F.lit("&"), F.lit("&amp;"))
+    # A parser would read a bare carriage return as a line feed.
+    for raw, entity in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("\r", "&#13;")):
         out = F.replace(out, F.lit(raw), F.lit(entity))
     return out
 

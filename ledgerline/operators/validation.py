@@ -48,8 +48,6 @@ def field_errors(requests: DataFrame) -> Column:
     store = c("store")
     receipt = c("time_of_receipt")
     checks: list[Column] = [
-        # Packages are stored in a folder named after the owner.
-        F.when(c("owner").rlike(r"[/\\]|\A\.\.?\z"), F.lit("owner: " + settings.ERR_OWNER)),
         F.when(~text.absent(ref) & ~ref.rlike(r"\A[0-9A-Z]{12}\z"), F.lit("submissionReference: " + settings.ERR_REFERENCE)),
         F.when(url.isNull(), _required("callbackUrl"))
         .when(~urls.url_parses(url), F.lit("callbackUrl: " + settings.ERR_URL))
@@ -74,6 +72,11 @@ def field_errors(requests: DataFrame) -> Column:
     return F.array_compact(F.array(*checks))
 
 
+def storable_owner() -> Column:
+    """Packages are stored in a folder named after the owner, so the name must not lead out of it."""
+    return ~F.col("owner").rlike(r"[/\\]|\A\.\.?\z")
+
+
 def validate_fields(requests: DataFrame) -> DataFrame:
     """Per distinct request: every bad field, empty when valid."""
     return distinct_requests(requests).select("request_id", field_errors(requests).alias("errors"))

@@ -26,6 +26,7 @@ from ledgerline.sources.batches import other_batches, write_batch
 from ledgerline.sources.tables import read_table
 
 DUPLICATE_ERROR = "submissionReference: " + settings.ERR_DUPLICATE_KEY
+OWNER_ERROR = "owner: " + settings.ERR_OWNER
 
 # Package bytes can reach tens of megabytes per row. Arrow batches sent to
 # Python are capped by bytes as well as rows, so a batch of large packages
@@ -185,10 +186,11 @@ def store_packages(spark: SparkSession, tables_dir: str, store_root: str | None
     """Store every accepted request's package and describe the stored objects.
 
     Packages go to ``<store_root>/sdes/<owner>/<correlation_id>.zip``; without
-    a root, to a fresh folder under the checkpoint folder.
+    a root, to a fresh folder under the checkpoint folder. Owners whose name
+    cannot name a folder are left out, as intake rejects their requests.
     """
     requests, parts = load_requests(spark, tables_dir)
-    assembled = assign_identifiers(accepted_assembled(requests, parts, admitted_once(requests, parts)))
+    assembled = assign_identifiers(accepted_assembled(requests, parts, admitted_once(requests, parts).where(validation.storable_owner())))
     bound_arrow_batches(spark)
     zipped = packaging.build_zips(packaging.package_contents(assembled, as_of)).withColumn(
         "location", packaging.package_location(F.col("owner"), F.col("correlation_id"))
@@ -225,10 +227,10 @@ def intake_decisions(admitted: DataFrame, requests: DataFrame, ledger: DataFrame
     A request passing validation is still rejected when its ``(owner, id)``
     is in the ledger or taken by an earlier accepted request of the batch
     (earlier arrival, then smaller delivery id). The same id under another
-    owner is fine.
+    owner is fine. An owner whose name cannot name a folder is rejected too.
     """
     passed = assign_identifiers(
-        admitted.where("accepted").select("request_id", "owner", "received_at").join(
+        admitted.where(F.col("accepted") & validation.storable_owner()).select("request_id", "owner", "received_at").join(
             validation.distinct_requests(requests).select("request_id", "submission_reference"), "request_id"
         ),
         drawn,
@@ -245,7 +247,7 @@ def intake_decisions(admitted: DataFrame, requests: DataFrame, ledger: DataFrame
         "id",
         "correlation_id",
         F.when(F.col("id").isNotNull(), F.array().cast("array<string>"))
-        .when(F.col("accepted"), F.array(F.lit(DUPLICATE_ERROR)))
+        .when(F.col("accepted"), F.array(F.when(validation.storable_owner(), DUPLICATE_ERROR).otherwise(OWNER_ERROR)))
         .otherwise(F.col("errors"))
         .alias("errors"),
         "received_at",

@@ -258,7 +258,11 @@ def test_fixed_validation_cases(spark):
     assert got["lower"] == [] and got["nosecs"] == []
     for bad in ("bare", "space", "feb30"):
         assert got[bad] == ["metadata.timeOfReceipt: timeOfReceipt.invalid"]
-    assert got["path"] == got["dots"] == ["owner: owner.invalid"] and got["dotted"] == []
+    # Only intake, which stores packages by owner, minds the owner's name.
+    assert got["path"] == got["dots"] == got["dotted"] == []
+    admitted = df.select("request_id", "owner", "received_at", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias("errors")).where("request_id in ('path', 'dots', 'dotted')")
+    decided = {r.request_id: r.errors for r in intake.intake_decisions(admitted, df.withColumn("submission_reference", F.lit(None).cast("string")), spark.createDataFrame([], "owner string, id string")).collect()}
+    assert decided == {"path": ["owner: owner.invalid"], "dots": ["owner: owner.invalid"], "dotted": []}
     assert got["ref"] == ["submissionReference: submissionReference.invalid"]
     assert got["newline"] == ["submissionReference: submissionReference.invalid"]
     assert got["url"] == ["callbackUrl: callbackUrl.invalid"]
@@ -335,6 +339,18 @@ def test_package_names_and_xml(spark):
     assert planned == built
 
 
+def test_any_text_gives_well_formed_xml(spark):
+    from xml.etree import ElementTree
+
+    from ledgerline.functions.xml import element
+
+    texts = ["".join(map(chr, range(0x300))), "\ud7ff\ue000\ufffd\ufffe\uffff\U0001f600\U0010ffff", "]]> &amp; <b>", ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", element("a", F.col("t")).alias("xml")).collect()
+    for text, xml in rows:
+        want = re.sub("[^\t\n\r\x20-\ud7ff\ue000-\ufffd\U00010000-\U0010ffff]", "\ufffd", text)
+        assert (ElementTree.fromstring(xml).text or "") == want
+
+
 def test_intake_batch_invariants_and_rerun(spark, small_dir, scratch):
     first = intake.intake_batch(spark, small_dir, out_dir=scratch)
     rows = first.collect()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from datetime import datetime, timedelta, timezone
 
@@ -63,7 +64,10 @@ def test_page_counts_of_hand_written_files(spark, text, pages):
 
 def test_requests_that_arrive_later_are_taken_up(spark, small_dir, scratch):
     tables, out = f"{scratch}/tables", f"{scratch}/out"
-    shutil.copytree(small_dir, tables, ignore=shutil.ignore_patterns("requests.parquet"))
+    os.makedirs(tables)
+    for name in ("request_parts", "ledger"):
+        # Sample tables may be read-only; copies of their contents are not.
+        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{tables}/{name}.parquet")
     requests = read_table(spark, small_dir, "requests")
     early = F.pmod(F.xxhash64("request_id"), F.lit(2)) == 0
     requests.where(early).write.parquet(f"{tables}/requests.parquet")
@@ -112,8 +116,6 @@ def test_held_and_failed_rows_are_sent_once_when_due(spark, scratch):
         return pd.DataFrame({"response_code": [500 if first_try else 204], "error": [None]})
 
     def tried(marker: str = f"{scratch}/tried") -> bool:
-        import os
-
         seen = os.path.exists(marker)
         open(marker, "w").close()
         return seen
