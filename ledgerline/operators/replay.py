@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from ledgerline import settings
 from ledgerline.session import ts
 
+# A submission's state. Events up to ``since`` are in it from the start, and
+# ``seen`` is the time of the last thing that it took in.
 STATE = (
     "correlation_id string, owner string, id string, since timestamp, created timestamp, status string, failure_type string, failure_reason string, "
-    "last_updated timestamp, locked_at timestamp, step int, waiting array<struct<status:string,reason:string>>"
+    "last_updated timestamp, locked_at timestamp, seen timestamp, step int, waiting array<struct<status:string,reason:string>>"
 )
 CHANGE = f"{STATE}, at timestamp, from_status string, cause string"
 STATE_COLUMNS = [field.split()[0] for field in STATE.split(", ")]
@@ -40,6 +42,7 @@ _ARROW = pa.schema(
         ("failure_reason", pa.string()),
         ("last_updated", _MOMENT),
         ("locked_at", _MOMENT),
+        ("seen", _MOMENT),
         ("step", pa.int32()),
         ("waiting", pa.list_(pa.struct([("status", pa.string()), ("reason", pa.string())]))),
         ("at", _MOMENT),
@@ -73,7 +76,7 @@ def stored_submissions(ledger: DataFrame) -> DataFrame:
 
 
 def _starting(rows: DataFrame, since: Column, created: Column) -> DataFrame:
-    own = {"since": since, "created": created, "step": F.lit(0)}
+    own = {"since": since, "created": created, "seen": since, "step": F.lit(0)}
     kinds = dict(field.split() for field in STATE.split(", "))
     held = {c: F.col(c) if c in rows.columns else F.lit(None) for c in STATE_COLUMNS}
     return rows.select(*[(held | own)[c].cast(kinds[c]).alias(c) for c in STATE_COLUMNS])
@@ -121,7 +124,7 @@ class Submission:
     def move(self, at: datetime, status: str | None, cause: str, **failure: str | None) -> None:
         """Reach a status; only an actual change counts as a step."""
         old = self.state["status"]
-        self.state.update(status=status, last_updated=at, **failure)
+        self.state.update(status=status, last_updated=at, seen=at, **failure)
         if old != status:
             self.state["step"] += 1
             self.changes.append({**self.state, "waiting": None, "at": at, "from_status": old, "cause": cause})
@@ -154,6 +157,7 @@ class Submission:
         self.pass_time(at)
         if state["status"] is None:
             return
+        state["seen"] = at
         if kind == RETRY:
             self.move(at, status, kind, failure_type=None, failure_reason=None)
         elif kind == NOTIFICATION:

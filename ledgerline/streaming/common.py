@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.sources.batches import read_batches, read_latest_batch, write_batch
 
-__all__ = ["heartbeat", "read_batches", "read_latest_batch", "run_stream", "run_to_end", "write_batch"]
+__all__ = ["heartbeat", "read_batches", "read_latest_batch", "run_stream", "run_to_end", "state_before", "write_batch", "write_state"]
 
 
 def heartbeat(spark: SparkSession) -> DataFrame:
@@ -18,6 +18,27 @@ def heartbeat(spark: SparkSession) -> DataFrame:
     return spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(F.col("timestamp").alias("at"))
 
 
+# Every so many batches, a keyed state is written as a whole.
+SNAPSHOT_EVERY = 20
+
+
+def state_before(spark: SparkSession, folder: str, schema: str, key: str, batch_id: int) -> DataFrame:
+    """The latest row of every key, as the batches before ``batch_id`` left it.
+
+    Reads the last whole state and the changed rows since. ``schema`` names the
+    columns as ``name type, name type``.
+    """
+    snapshot = max(0, batch_id - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+    rows = read_batches(spark, folder, f"{schema}, batch bigint").where(F.col("batch").between(snapshot, batch_id - 1))
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*[c for c in rows.columns if c != "batch"]), "batch").alias("latest"))
+    return latest.select("latest.*")
+
+
+def write_state(changed: DataFrame, unchanged: DataFrame, folder: str, batch_id: int) -> None:
+    """Keep a batch's changed rows, and every so often the unchanged ones too."""
+    write_batch(changed.unionByName(unchanged) if batch_id % SNAPSHOT_EVERY == 0 else changed, folder, batch_id)
+
+
 def run_stream(
     stream: DataFrame,
     checkpoint: str,

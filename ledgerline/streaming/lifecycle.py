@@ -3,10 +3,16 @@
 Ledger rows, send answers, notifications and manual retries are read as
 streams, so submissions stored while the stream runs join in. Each
 micro-batch moves on the submissions that its events name, and those for
-which something falls due by the batch's latest moment: a submission without
+which something falls due by the latest moment so far: a submission without
 events of its own still times out and expires. Both use the state machine of
 the batch replay.
 
+The order of arrival does not matter. Events whose submission is unknown are
+kept until its row arrives. An event that is older than something its
+submission has taken in already makes the stream replay that submission from
+its stored row, and the changes written before are superseded. So however the
+input is split into batches, states and changes end up the same.
+
 States are kept as one table per batch with the rows that the batch changed;
 every so often a batch writes them all, and only batches since then are read.
 A repeated batch rewrites its own rows. There is no watermark: a late
@@ -16,6 +22,7 @@ notification still reopens a completed submission.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +34,18 @@ from ledgerline.session import new_run_dir, ts
 from ledgerline.sources import notifications as feed
 from ledgerline.sources.ledger import accept_ledger
 from ledgerline.sources.tables import stream_table, table_glob
-from ledgerline.streaming.common import heartbeat, read_batches, run_stream, run_to_end, write_batch
-
-# Every so many batches, all states are written anew.
-SNAPSHOT_EVERY = 20
+from ledgerline.streaming.common import heartbeat, read_batches, run_stream, run_to_end, state_before, write_batch, write_state
 
 # Rows of this kind only tell the time.
 CLOCK = "clock"
 
-BATCHED_STATE = f"{replay.STATE}, batch bigint"
+EVENT = "correlation_id string, owner string, id string, at timestamp, seq bigint, kind string, status string, failure_reason string"
+EVENT_COLUMNS = [field.split()[0] for field in EVENT.split(", ")]
+
+
+def _merged(ledger: DataFrame, *events: DataFrame) -> DataFrame:
+    rows = replay.stored_submissions(accept_ledger(ledger)).withColumn("kind", F.lit(replay.START))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events, rows)
 
 
 def lifecycle_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,18 +53,44 @@ def lifecycle_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger, outcomes, notes, retries = (stream_table(spark, table_glob(tables_dir, n), n) for n in ("ledger", "send_outcomes", "notification_feed", "retry_requests"))
     sends = outcomes.select("correlation_id", F.col("attempted_at").alias("at"), F.lit(0).alias("seq"), F.col("channel").alias("kind"), "response_code")
     named = retries.select("owner", "id", F.col("received_at").alias("at"), "seq", F.lit(replay.RETRY).alias("kind"))
-    rows = replay.stored_submissions(accept_ledger(ledger)).withColumn("kind", F.lit(replay.START))
-    for events in (replay.send_events(sends), replay.notification_events(feed.valid_notifications(feed.classify_feed(notes))), named):
-        rows = rows.unionByName(events, allowMissingColumns=True)
-    return rows
+    return _merged(ledger, replay.send_events(sends), replay.notification_events(feed.valid_notifications(feed.classify_feed(notes))), named)
+
+
+def activity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored submissions and the activity log, as one stream."""
+    ledger, log = (stream_table(spark, table_glob(tables_dir, n), n) for n in ("ledger", "activity_log"))
+    notes = feed.valid_notifications(feed.classify_feed(log.where(F.col("kind") == replay.NOTIFICATION)))
+    named = log.where(F.col("kind") == replay.RETRY).select("owner", "id", F.col("received_at").alias("at"), "seq", "kind")
+    return _merged(ledger, replay.send_events(log.withColumn("at", F.col("received_at"))), replay.notification_events(notes), named)
+
 
+def current_states(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every live submission as the stream has left it."""
+    return state_before(spark, f"{out_dir}/state", replay.STATE, "correlation_id", _next_batch(spark, out_dir)).where("status is not null")
 
-def current_states(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
-    """Every live submission as the batches before ``batch_id`` left it."""
-    snapshot = max(0, batch_id - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
-    rows = read_batches(spark, state_dir, BATCHED_STATE).where(F.col("batch").between(snapshot, batch_id - 1))
-    latest = rows.groupBy("correlation_id").agg(F.max_by(F.struct(*replay.STATE_COLUMNS), "batch").alias("latest"))
-    return latest.select("latest.*").where("status is not null")
+
+def _next_batch(spark: SparkSession, out_dir: str) -> int:
+    return (read_batches(spark, f"{out_dir}/clock", "clock timestamp, batch bigint").agg(F.max("batch")).first()[0] or 0) + 1
+
+
+def _kept(spark: SparkSession, out_dir: str, name: str, schema: str, batch_id: int) -> DataFrame:
+    """Rows that earlier batches have put aside."""
+    return read_batches(spark, f"{out_dir}/{name}", f"{schema}, batch bigint").where(F.col("batch") < batch_id).drop("batch")
+
+
+def _latest_rows(stored: DataFrame) -> DataFrame:
+    """The newest version of every stored submission."""
+    return stored.groupBy("correlation_id").agg(F.max_by(F.struct(*replay.STATE_COLUMNS), "since").alias("latest")).select("latest.*")
+
+
+def _named(events: DataFrame, submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split events into those of ``submissions``, under their correlation id, and the others."""
+    by_name = F.col("correlation_id").isNull()
+    ids = submissions.select("correlation_id")
+    retries = replay.retry_events(events.where(by_name).withColumn("received_at", F.col("at")).drop("correlation_id", "at"), submissions)
+    known = events.where(~by_name).join(ids, "correlation_id", "left_semi").select(*retries.columns).unionByName(retries)
+    unknown = events.where(~by_name).join(ids, "correlation_id", "left_anti")
+    return known, unknown.unionByName(events.where(by_name).join(submissions.select("owner", "id"), ["owner", "id"], "left_anti"))
 
 
 def start_lifecycle_stream(spark: SparkSession, rows: DataFrame, out_dir: str, available_now: bool = True, every: str | None = None) -> StreamingQuery:
@@ -64,33 +100,56 @@ def start_lifecycle_stream(spark: SparkSession, rows: DataFrame, out_dir: str, a
     stream runs until stopped and starts a batch at that interval by the wall
     clock, so submissions time out and expire even when nothing arrives. A
     stream is restarted with or without ``every`` as it was begun.
+
+    ``<out_dir>/events`` keeps what happened to known submissions, for replays,
+    and ``<out_dir>/early`` what named none. Both are read only for the
+    submissions that a batch replays. Nothing older than two retention periods
+    counts, so old batches of both may be deleted.
     """
     if every:
         rows = rows.unionByName(heartbeat(spark).withColumn("kind", F.lit(CLOCK)), allowMissingColumns=True)
-    state_dir = f"{out_dir}/state"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        latest = batch.agg(F.unix_micros(F.max(F.coalesce("at", "last_updated")))).first()[0]
-        clock = datetime.fromtimestamp((latest or 0) / 1e6, timezone.utc)
-        earlier = current_states(spark, state_dir, batch_id).withColumn("new", F.lit(False))
-        stored = batch.where(F.col("kind") == replay.START).select(*replay.STATE_COLUMNS).dropDuplicates(["correlation_id"])
-        known = earlier.unionByName(stored.join(earlier, "correlation_id", "left_anti").withColumn("new", F.lit(True))).persist()
-
-        retries = batch.where(F.col("kind") == replay.RETRY).select("owner", "id", "seq", F.col("at").alias("received_at"))
-        events = batch.where(~F.col("kind").isin(replay.START, replay.RETRY, CLOCK)).select("correlation_id", "at", "seq", "kind", "status", "failure_reason")
-        events = events.unionByName(replay.retry_events(retries, known))
+        latest = batch.agg(F.max(F.coalesce("at", "last_updated")).alias("clock"))
+        moment = latest.unionByName(_kept(spark, out_dir, "clock", "clock timestamp", batch_id)).agg(F.unix_micros(F.max("clock"))).first()[0]
+        clock = datetime.fromtimestamp((moment or 0) / 1e6, timezone.utc)
+
+        known = state_before(spark, f"{out_dir}/state", replay.STATE, "correlation_id", batch_id)
+        known = known.where(F.col("created") > ts(clock - 2 * settings.RETENTION)).persist()
+        before = known.select("correlation_id", F.col("since").alias("known_since"), "seen", F.col("step").alias("known_step"))
+        stored = _latest_rows(batch.where(F.col("kind") == replay.START)).drop("step").join(before.drop("seen"), "correlation_id", "left")
+        stored = stored.where("known_since is null or since > known_since").withColumn("step", F.coalesce("known_step", F.lit(0))).persist()
+        names = ["correlation_id", "owner", "id"]
+        events, early = _named(batch.where(~F.col("kind").isin(replay.START, CLOCK)).select(*EVENT_COLUMNS), known.select(*names).unionByName(stored.select(*names)).distinct())
+        events = events.persist()
+
+        # Submissions whose past has changed start again from their stored row.
+        late = events.join(before, "correlation_id").where("at > known_since and at <= seen").select("correlation_id")
+        again = late.unionByName(stored.where("known_since is not null").select("correlation_id")).distinct().persist()
+        begun, past = stored.select(*replay.STATE_COLUMNS), _kept(spark, out_dir, "early", EVENT, batch_id)
+        if not again.isEmpty():
+            begun = _latest_rows(begun.unionByName(_kept(spark, out_dir, "stored", replay.STATE, batch_id).join(again, "correlation_id", "left_semi")))
+            past = past.unionByName(_kept(spark, out_dir, "events", EVENT, batch_id))
+        begun = begun.persist()
+        happened = events.unionByName(_named(past, begun)[0]).persist()
+
         overdue = (F.col("status") == settings.FORWARDED) & (F.col("last_updated") <= ts(clock - settings.ITEM_TIMEOUT))
-        due = overdue | (F.size("waiting") > 0) | (F.col("created") <= ts(clock - settings.RETENTION))
-        named = events.select("correlation_id", F.lit(True).alias("named")).distinct()
-        marked = known.join(named, "correlation_id", "left").withColumn("moves", F.coalesce("named", F.lit(False)) | F.coalesce(due, F.lit(False)))
+        due = F.col("status").isNotNull() & (overdue | (F.size("waiting") > 0) | (F.col("created") <= ts(clock - settings.RETENTION)))
+        named = happened.select("correlation_id", F.lit(True).alias("named")).distinct()
+        rows = known.join(begun, "correlation_id", "left_anti").withColumn("new", F.lit(False)).unionByName(begun.withColumn("new", F.lit(True)))
+        marked = rows.join(named, "correlation_id", "left").withColumn("moves", F.coalesce("named", F.lit(False)) | F.coalesce(due, F.lit(False)))
 
-        changes = replay.replay(marked.where("moves").select(*replay.STATE_COLUMNS), events, clock).persist()
+        changes = replay.replay(marked.where("moves").select(*replay.STATE_COLUMNS), happened, clock).persist()
         write_batch(changes.where("cause is not null"), f"{out_dir}/changes", batch_id)
-        unmoved = marked.where("not moves") if batch_id % SNAPSHOT_EVERY == 0 else marked.where("not moves and new")
-        reached = changes.where("cause is null").select(*replay.STATE_COLUMNS)
-        write_batch(reached.unionByName(unmoved.select(*replay.STATE_COLUMNS)), state_dir, batch_id)
-        for held in (changes, known, batch):
+        write_batch(begun.join(again, "correlation_id", "left_semi").select("correlation_id", "since"), f"{out_dir}/replayed", batch_id)
+        write_batch(stored.select(*replay.STATE_COLUMNS), f"{out_dir}/stored", batch_id)
+        write_batch(events, f"{out_dir}/events", batch_id)
+        write_batch(early, f"{out_dir}/early", batch_id)
+        moved = changes.where("cause is null").unionByName(marked.where("new and not moves"), allowMissingColumns=True)
+        write_state(moved.select(*replay.STATE_COLUMNS), marked.where("not new and not moves").select(*replay.STATE_COLUMNS), f"{out_dir}/state", batch_id)
+        write_batch(spark.range(1).select(ts(clock).alias("clock")), f"{out_dir}/clock", batch_id)
+        for held in (changes, happened, begun, again, events, stored, known, batch):
             held.unpersist()
 
     return run_stream(rows, f"{out_dir}/_checkpoint", each, available_now=available_now and not every, processing_time=every)
@@ -98,8 +157,11 @@ def start_lifecycle_stream(spark: SparkSession, rows: DataFrame, out_dir: str, a
 
 def changes_written(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every status change so far; an expired submission's last one leads to no status."""
-    changes = read_batches(spark, f"{out_dir}/changes", replay.CHANGE)
-    return changes.select("correlation_id", "owner", "id", "step", "at", "from_status", F.col("status").alias("to_status"), "cause", "failure_type", "failure_reason")
+    changes = read_batches(spark, f"{out_dir}/changes", f"{replay.CHANGE}, batch bigint").alias("c")
+    replayed = read_batches(spark, f"{out_dir}/replayed", "correlation_id string, since timestamp, batch bigint").alias("r")
+    superseded = F.expr("c.correlation_id = r.correlation_id and r.batch > c.batch and c.at > r.since")
+    standing = changes.join(replayed, superseded, "left_anti")
+    return standing.select("correlation_id", "owner", "id", "step", "at", "from_status", F.col("status").alias("to_status"), "cause", "failure_type", "failure_reason")
 
 
 def stream_lifecycle(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
