@@ -17,6 +17,11 @@ def _failure_ok() -> Column:
     return F.col("failure_type").isNull() | F.col("failure_type").isin(*settings.FAILURE_TYPES)
 
 
+def known_spelling() -> Column:
+    """Whether a row's status and failure type are both known; never null."""
+    return F.coalesce(_status_ok() & _failure_ok(), F.lit(False))
+
+
 def accept_ledger(raw: DataFrame) -> DataFrame:
     """Ledger rows whose status and failure type are known spellings.
 

@@ -6,11 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.sources.batches import read_batches, read_latest_batch, write_batch
 
-__all__ = ["heartbeat", "read_batches", "read_latest_batch", "run_stream", "run_to_end", "state_before", "write_batch", "write_state"]
+__all__ = ["add_to_summary", "heartbeat", "read_batches", "read_latest_batch", "run_stream", "run_to_end", "state_before", "write_batch", "write_state"]
 
 
 def heartbeat(spark: SparkSession) -> DataFrame:
@@ -39,6 +40,20 @@ def write_state(changed: DataFrame, unchanged: DataFrame, folder: str, batch_id:
     write_batch(changed.unionByName(unchanged) if batch_id % SNAPSHOT_EVERY == 0 else changed, folder, batch_id)
 
 
+def add_to_summary(spark: SparkSession, folder: str, batch_id: int, keys: list[str], gained: DataFrame, lost: DataFrame) -> None:
+    """Publish counts as the batch before left them, plus those of new row versions, less those of the old ones.
+
+    ``gained`` and ``lost`` are the same summary of counts, made of the rows as
+    they are now and as they were; every other row keeps its place in the sums.
+    """
+    counts = [c for c in gained.columns if c not in keys]
+    before = read_batches(spark, folder, T.StructType([*gained.schema, T.StructField("batch", T.LongType())])).where(F.col("batch") < batch_id)
+    latest = before.groupBy("batch").count().agg(F.max("batch").alias("latest"))
+    before = before.join(F.broadcast(latest), F.col("batch") == F.col("latest")).select(*gained.columns)
+    total = before.unionByName(gained).unionByName(lost.select(*keys, *[(-F.col(c)).alias(c) for c in counts])).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
+    write_batch(total.select(*gained.columns), folder, batch_id)
+
+
 def run_stream(
     stream: DataFrame,
     checkpoint: str,

@@ -29,12 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline import settings
-from ledgerline.operators import replay
+from ledgerline.operators import replay, reports
 from ledgerline.session import new_run_dir, ts
 from ledgerline.sources import notifications as feed
 from ledgerline.sources.ledger import accept_ledger
 from ledgerline.sources.tables import stream_table, table_glob
-from ledgerline.streaming.common import heartbeat, read_batches, run_stream, run_to_end, state_before, write_batch, write_state
+from ledgerline.streaming.common import add_to_summary, heartbeat, read_batches, run_stream, run_to_end, state_before, write_batch, write_state
 
 # Rows of this kind only tell the time.
 CLOCK = "clock"
@@ -96,6 +96,8 @@ def _named(events: DataFrame, submissions: DataFrame) -> tuple[DataFrame, DataFr
 def start_lifecycle_stream(spark: SparkSession, rows: DataFrame, out_dir: str, available_now: bool = True, every: str | None = None) -> StreamingQuery:
     """Keep ``<out_dir>/state`` current and write every status change to ``<out_dir>/changes``.
 
+    The newest batch of ``<out_dir>/gauges`` counts the live submissions by status.
+
     Time passes with the events. With ``every``, such as ``"5 minutes"``, the
     stream runs until stopped and starts a batch at that interval by the wall
     clock, so submissions time out and expire even when nothing arrives. A
@@ -147,6 +149,7 @@ def start_lifecycle_stream(spark: SparkSession, rows: DataFrame, out_dir: str, a
         write_batch(events, f"{out_dir}/events", batch_id)
         write_batch(early, f"{out_dir}/early", batch_id)
         moved = changes.where("cause is null").unionByName(marked.where("new and not moves"), allowMissingColumns=True)
+        add_to_summary(spark, f"{out_dir}/gauges", batch_id, ["metric"], reports.status_counts(moved), reports.status_counts(known.join(moved, "correlation_id", "left_semi")))
         write_state(moved.select(*replay.STATE_COLUMNS), marked.where("not new and not moves").select(*replay.STATE_COLUMNS), f"{out_dir}/state", batch_id)
         write_batch(spark.range(1).select(ts(clock).alias("clock")), f"{out_dir}/clock", batch_id)
         for held in (changes, happened, begun, again, events, stored, known, batch):

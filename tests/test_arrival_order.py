@@ -10,10 +10,10 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from ledgerline import schemas
-from ledgerline.operators import replay
-from ledgerline.streaming import lifecycle
-from ledgerline.streaming.common import run_to_end
+from ledgerline import schemas, settings
+from ledgerline.operators import replay, reports
+from ledgerline.streaming import gauges, lifecycle
+from ledgerline.streaming.common import read_latest_batch, run_to_end
 from tests.compare import spark_rows
 
 T0 = datetime(2024, 1, 10, 9)
@@ -92,3 +92,43 @@ def test_a_newer_stored_row_replaces_the_state(spark, scratch):
         run_to_end(lifecycle.start_lifecycle_stream(spark, lifecycle.activity_rows(spark, tables), out))
     assert [(c.from_status, c.to_status) for c in lifecycle.changes_written(spark, out).orderBy("step").collect()] == [("Submitted", "Forwarded"), ("Failed", "Processed")]
     assert [s.status for s in lifecycle.current_states(spark, out).collect()] == ["Processed"]
+
+
+def test_gauges_follow_changed_rows(spark, scratch):
+    tables, out, daily = f"{scratch}/tables", f"{scratch}/out", f"{scratch}/daily"
+    batches = [
+        [ledger_row("c1"), ledger_row("c2"), ledger_row("c3")],
+        # One row moves on, one comes again as it was, one is new, and one turns up in an older version.
+        [ledger_row("c1", "Forwarded", T0 + timedelta(hours=1)), ledger_row("c2"), ledger_row("c4", "Completed"), ledger_row("c3", "Failed", T0 - timedelta(hours=1))],
+        [ledger_row("c1", "Completed", T0 + timedelta(hours=3)), ledger_row("c1", "Processed", T0 + timedelta(hours=2)), ledger_row("c2", "archived", T0 + timedelta(hours=2))],
+    ]
+    for rows in batches:
+        add(spark, tables, [("ledger", (*row[:8], T0, *row[9:])) for row in rows])
+        run_to_end(gauges.start_status_counts(spark, f"{tables}/ledger.parquet", out))
+        run_to_end(gauges.start_daily_outcome_summary(spark, f"{tables}/ledger.parquet", daily))
+    counts = {r.metric.split(".")[1]: r["count"] for r in read_latest_batch(spark, f"{out}/gauges").collect()}
+    assert counts == {"submitted": 1, "forwarded": 0, "processed": 0, "failed": 0, "completed": 2}
+    assert [tuple(r)[2:] for r in read_latest_batch(spark, f"{daily}/daily_outcome_summary").collect()] == [(1, 2, 0)]
+
+
+def test_hourly_gauges_match_a_plain_count(spark, scratch):
+    tables, out = f"{scratch}/tables", f"{scratch}/out"
+    found = happenings(3)
+    start, end = T0.replace(tzinfo=timezone.utc), (T0 + timedelta(days=31)).replace(tzinfo=timezone.utc)
+    add(spark, tables, found)
+    got = {(r.at, r.metric.split(".")[1]): r["count"] for r in gauges.stream_gauge_history(spark, tables, start, end, out).collect()}
+    timelines: dict[str, list] = {}
+    log_end = replayed(spark, found)
+    finished = replay.replay(replay.states(log_end), spark.createDataFrame([], lifecycle.EVENT), end)
+    for r in log_end.unionByName(finished).where("cause is not null").orderBy("at", "step").collect():
+        timelines.setdefault(r.correlation_id, [(T0, "Submitted")]).append((r.at, r.status))
+    hours = [T0 + timedelta(hours=h) for h in range(31 * 24 + 1)]
+    want = {(h, s.lower()): 0 for h in hours for s in settings.STATUSES}
+    for steps in timelines.values():
+        for h in hours:
+            status = [s for at, s in steps if at <= h][-1]
+            if status:
+                want[h, status.lower()] += 1
+    assert len(timelines) == 12 and got == want
+    current = {r.metric: r["count"] for r in read_latest_batch(spark, f"{out}/gauges").collect()}
+    assert current == {r.metric: r["count"] for r in reports.status_counts(lifecycle.current_states(spark, out)).collect()}
