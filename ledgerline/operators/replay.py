@@ -174,13 +174,18 @@ class Submission:
                 self.move(at, status, kind)
                 self.release(at)
 
+    def emit(self) -> list[dict]:
+        """The changes since the last call."""
+        done, self.changes = self.changes, []
+        return done
+
     def close(self, clock: datetime) -> list[dict]:
         """All changes up to ``clock``, then the state reached, as a row without a cause."""
         if self.state is None:
             return []
         if self.state["status"] is not None:
             self.pass_time(clock)
-        return [*self.changes, {**self.state, "at": clock, "from_status": None, "cause": None}]
+        return [*self.emit(), {**self.state, "at": clock, "from_status": None, "cause": None}]
 
 
 def replay(submissions: DataFrame, events: DataFrame, clock: datetime) -> DataFrame:
@@ -191,6 +196,11 @@ def replay(submissions: DataFrame, events: DataFrame, clock: datetime) -> DataFr
     submission has expired. Events later than ``clock`` do not count, nor do
     those that name no submission.
     """
+    return fold_submissions(submissions, events, clock, Submission, CHANGE, _ARROW)
+
+
+def fold_submissions(submissions: DataFrame, events: DataFrame, clock: datetime, machine: type[Submission], schema: str, arrow: pa.Schema) -> DataFrame:
+    """Feed every submission's events up to ``clock`` to a ``machine`` of its own and return what these emit."""
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
@@ -199,19 +209,18 @@ def replay(submissions: DataFrame, events: DataFrame, clock: datetime) -> DataFr
             for row in batch.to_pylist():
                 if current is None or row["correlation_id"] != current.key:
                     done += current.close(clock) if current else []
-                    current = Submission(row)
+                    current = machine(row)
                 else:
                     current.apply(row)
-                    done += current.changes
-                    current.changes = []
-            yield pa.RecordBatch.from_pylist(done, schema=_ARROW)
+                    done += current.emit()
+            yield pa.RecordBatch.from_pylist(done, schema=arrow)
         if current:
-            yield pa.RecordBatch.from_pylist(current.close(clock), schema=_ARROW)
+            yield pa.RecordBatch.from_pylist(current.close(clock), schema=arrow)
 
     rows = submissions.withColumn("kind", F.lit(START)).unionByName(events.where(F.col("at") <= ts(clock)), allowMissingColumns=True)
     # Starting rows have no time of their own and so come first.
     ordered = rows.repartition("correlation_id").sortWithinPartitions("correlation_id", F.col("at").asc_nulls_first(), "seq", "kind")
-    return ordered.mapInArrow(fold, CHANGE)
+    return ordered.mapInArrow(fold, schema)
 
 
 def history(changes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import settings
 from ledgerline.functions import archives, digests
-from ledgerline.operators import lifecycle, packaging, replay, validation
+from ledgerline.operators import lifecycle, packaging, replay, runs, validation
 from ledgerline.plans.intake import accepted_packages, admitted_once, intake_decisions, load_requests
 from ledgerline.schemas import LEDGER, LEDGER_COLUMNS
 from ledgerline.session import cut, ts
@@ -72,6 +72,31 @@ def transition_history(spark: SparkSession, tables_dir: str, as_of: datetime = s
     return replay.history(replay_changes(inputs, as_of))
 
 
+def notification_runs(spark: SparkSession, tables_dir: str, as_of: datetime = settings.DEFAULT_REPLAY_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """When each notification was settled, if notifications are worked off in runs at every full minute.
+
+    A run holds back the notifications whose submission is locked. With
+    ``out_dir``, those still held at ``as_of`` go to ``held_notifications``, one
+    audit event per settled one to ``audit_notifications``, and activity that
+    names no submission and bodies that are not valid to folders of their own.
+    """
+    inputs = replay_inputs(spark, tables_dir, as_of)
+    submissions = inputs.submissions()
+    events = (
+        replay.send_events(inputs.log.withColumn("at", F.col("received_at")))
+        .unionByName(replay.retry_events(inputs.retries(), submissions))
+        .unionByName(runs.run_events(feed.valid_notifications(inputs.notifications())), allowMissingColumns=True)
+    )
+    worked = runs.settle_in_runs(replay.new_submissions(submissions), events, as_of)
+    if out_dir:
+        worked, batch = cut(worked), f"{as_of:%Y%m%dT%H%M%S}"
+        labelled = worked.where("settled_at is not null").join(submissions.select("correlation_id", F.col("id").alias("ledger_id"), F.col("owner").alias("ledger_owner")), "correlation_id")
+        write_batch(lifecycle.notification_audit_events(labelled.withColumn("label", F.lit(lifecycle.APPLIED))), f"{out_dir}/audit_notifications", batch)
+        write_batch(worked.where("settled_at is null").drop("settled_at", "status"), f"{out_dir}/held_notifications", batch)
+        write_leftovers(inputs, out_dir, as_of)
+    return worked.where("settled_at is not null").select("seq", "correlation_id", "notification", "held", "settled_at", "status")
+
+
 def write_leftovers(inputs: Inputs, out_dir: str, as_of: datetime) -> None:
     """Write ``unmatched_activity`` and ``notification_quarantine``; a rerun replaces its own rows."""
     submissions = inputs.submissions()

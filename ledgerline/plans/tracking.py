@@ -18,14 +18,18 @@ from ledgerline.operators import lifecycle, messages
 from ledgerline.plans.common import AS_OF_SQL, scanned_ledger, with_ledger
 from ledgerline.sources import notifications as feed
 from ledgerline.session import cut
-from ledgerline.sources.batches import write_batch
+from ledgerline.sources.batches import read_batches, write_batch
 from ledgerline.sources.tables import read_table
 
 
+def _batch_name(as_of: datetime) -> str:
+    return f"{as_of:%Y%m%dT%H%M%S}"
+
+
 def _write(df: DataFrame, out_dir: str | None, name: str, as_of: datetime = settings.DEFAULT_AS_OF) -> None:
     """Store a side output as the batch of the run's moment, so that a rerun replaces its own rows."""
     if out_dir:
-        write_batch(df, f"{out_dir.rstrip('/')}/{name}", f"{as_of:%Y%m%dT%H%M%S}")
+        write_batch(df, f"{out_dir.rstrip('/')}/{name}", _batch_name(as_of))
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,6 +101,18 @@ MATCH_NOTIFICATIONS_SQL = (
 )
 
 
+def _not_settled(spark: SparkSession, notifications: DataFrame, out_dir: str, as_of: datetime) -> DataFrame:
+    """What is new in the feed since the run before, and what that run held back."""
+    runs = read_batches(spark, f"{out_dir}/notification_progress", "last_seq bigint, batch string").where(F.col("batch") < _batch_name(as_of))
+    last_run, last_seq = runs.agg(F.max("batch"), F.max("last_seq")).first()
+    if last_run is None:
+        return notifications
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in notifications.schema)
+    held = read_batches(spark, f"{out_dir}/deferred_notifications", f"{columns}, batch string").where(F.col("batch") == last_run)
+    fresh = notifications.where(F.col("seq") > last_seq) if last_seq is not None else notifications
+    return fresh.unionByName(held.drop("batch"))
+
+
 def process_notifications(
     spark: SparkSession, tables_dir: str, as_of: datetime = settings.DEFAULT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:
@@ -104,16 +120,25 @@ def process_notifications(
 
     Side outputs under ``out_dir``: the quarantine of bad feed rows, one audit
     event per informational or applied notification, the deferred
-    notifications to retry in the next run, and the not-found ones.
+    notifications, and the not-found ones.
+
+    Runs that share an ``out_dir`` continue each other: a run takes what has
+    joined the feed since the one before, by sequence number, and the
+    notifications that a lock held back there, so each is applied once. A run
+    repeated with the same ``as_of`` finds what it found the first time.
     """
     ledger = scanned_ledger(spark, tables_dir)
     classified = _classified(spark, tables_dir)
-    labelled = lifecycle.match_notifications(feed.valid_notifications(classified), ledger, as_of)
+    valid = feed.valid_notifications(classified)
+    if out_dir:
+        valid = cut(_not_settled(spark, valid, out_dir, as_of))
+    labelled = lifecycle.match_notifications(valid, ledger, as_of)
     if out_dir:
         _write(feed.rejected_notifications(classified), out_dir, "notification_quarantine", as_of)
         _write(lifecycle.notification_audit_events(labelled), out_dir, "audit_notifications", as_of)
         _write(labelled.where(F.col("label") == F.lit(lifecycle.DEFERRED)), out_dir, "deferred_notifications", as_of)
         _write(labelled.where(F.col("label") == F.lit(lifecycle.NOT_FOUND)), out_dir, "unmatched_notifications", as_of)
+        _write(read_table(spark, tables_dir, "notification_feed").agg(F.max("seq").alias("last_seq")), out_dir, "notification_progress", as_of)
     return lifecycle.apply_notifications(ledger, labelled, as_of)
 
 
