@@ -8,8 +8,10 @@ row in the join.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from ledgerline import settings
 from ledgerline.schemas import LEDGER_COLUMNS
 from ledgerline.session import cut, ts
 
+# Undecided inserts that one task may settle in order.
+SERIAL_ROWS = 200_000
+
 
 def _overwrite(ledger: DataFrame, last: DataFrame, keys: list[str], as_of: datetime) -> DataFrame:
     """Apply one change per key: status and both failure columns, stamped as_of.
@@ -69,6 +74,26 @@ def remove_items(ledger: DataFrame, keys: DataFrame) -> DataFrame:
     return ledger.join(keys.select("owner", "id"), ["owner", "id"], "left_anti")
 
 
+def _insert_in_order(undecided: DataFrame) -> DataFrame:
+    """Insert few candidates one by one, holding only the keys taken so far."""
+
+    def insert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names: set[tuple[str, str]] = set()
+        ids: set[str] = set()
+        for batch in batches:
+            accepted = []
+            for name, correlation_id in zip(zip(batch["owner"], batch["id"]), batch["correlation_id"]):
+                accepted.append(name not in names and correlation_id not in ids)
+                if accepted[-1]:
+                    names.add(name)
+                    ids.add(correlation_id)
+            yield pd.DataFrame({"candidate": batch["candidate"], "accepted": accepted})
+
+    kind = undecided.schema["candidate"].dataType.simpleString()
+    ordered = undecided.repartition(1).sortWithinPartitions("_ord").select("candidate", "owner", "id", "correlation_id")
+    return ordered.mapInPandas(insert, f"candidate {kind}, accepted boolean")
+
+
 def insert_decisions(ledger: DataFrame, candidates: DataFrame, order: list[str]) -> DataFrame:
     """Decide which candidates a one-by-one insert would accept.
 
@@ -82,9 +107,10 @@ def insert_decisions(ledger: DataFrame, candidates: DataFrame, order: list[str])
     each round, a candidate that comes first under both of its keys among the
     undecided ones is accepted (nothing earlier can block it), and every
     undecided candidate sharing a key with a newly accepted one is rejected
-    (the accepted one is earlier). The earliest undecided candidate is always
-    accepted, so each round makes progress; real batches settle in a few
-    rounds. Each round's state is checkpointed to keep plans small.
+    (the accepted one is earlier). A frequent key is settled in one round,
+    while a chain of candidates that each block the next would take a round for
+    every second link. So once ``SERIAL_ROWS`` or fewer are undecided, one task
+    inserts them in order. Each round's state is checkpointed to keep plans small.
     """
     sort_key = F.struct(*order, "candidate")
     cands = candidates.select("candidate", "owner", "id", "correlation_id", sort_key.alias("_ord"))
@@ -96,7 +122,8 @@ def insert_decisions(ledger: DataFrame, candidates: DataFrame, order: list[str])
     accepted_parts = []
     while True:
         undecided = cut(undecided)
-        if undecided.isEmpty():
+        if accepted_parts and undecided.limit(SERIAL_ROWS + 1).count() <= SERIAL_ROWS or undecided.isEmpty():
+            decided = decided.unionByName(_insert_in_order(undecided))
             break
         first_ref = undecided.groupBy("owner", "id").agg(F.min("_ord").alias("_f1"))
         first_corr = undecided.groupBy("correlation_id").agg(F.min("_ord").alias("_f2"))

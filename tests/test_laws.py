@@ -291,6 +291,19 @@ def test_quarantine_and_change_side_outputs(spark, sf_dir, scratch):
     assert spark.read.parquet(f"{scratch}/adm/rejected_requests").select("request_id").distinct().count() == admitted.where("not accepted").count()
 
 
+def test_a_long_chain_of_inserts_is_settled_in_order(spark, monkeypatch):
+    from ledgerline.operators import changes
+
+    # Each candidate blocks the next, in turn by its reference and its correlation id.
+    rows = [(i, "o", f"k{(i + 1) // 2}", f"c{i // 2}") for i in range(10_000)]
+    kinds = "candidate bigint, owner string, id string, correlation_id string"
+    empty = spark.createDataFrame([], kinds)
+    for most, length in ((changes.SERIAL_ROWS, 10_000), (2, 9)):
+        monkeypatch.setattr(changes, "SERIAL_ROWS", most)
+        decided = changes.insert_decisions(empty, spark.createDataFrame(rows[:length], kinds), []).collect()
+        assert sorted(map(tuple, decided)) == [(i, i % 2 == 0) for i in range(length)]
+
+
 def test_insert_appends_accepted_rows(spark):
     from datetime import datetime
 
