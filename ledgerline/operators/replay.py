@@ -70,16 +70,16 @@ def new_submissions(accepted: DataFrame) -> DataFrame:
     return _starting(accepted, F.col("received_at") - F.expr("interval 1 microsecond"), F.col("received_at"))
 
 
-def stored_submissions(ledger: DataFrame) -> DataFrame:
-    """Starting rows of stored ledger rows, which already reflect everything up to their last update."""
-    return _starting(ledger, F.col("last_updated"), F.col("created"))
+def stored_submissions(ledger: DataFrame, *kept: str) -> DataFrame:
+    """Starting rows of stored ledger rows, which already reflect everything up to their last update; columns ``kept`` stay."""
+    return _starting(ledger, F.col("last_updated"), F.col("created"), *kept)
 
 
-def _starting(rows: DataFrame, since: Column, created: Column) -> DataFrame:
+def _starting(rows: DataFrame, since: Column, created: Column, *kept: str) -> DataFrame:
     own = {"since": since, "created": created, "seen": since, "step": F.lit(0)}
     kinds = dict(field.split() for field in STATE.split(", "))
     held = {c: F.col(c) if c in rows.columns else F.lit(None) for c in STATE_COLUMNS}
-    return rows.select(*[(held | own)[c].cast(kinds[c]).alias(c) for c in STATE_COLUMNS])
+    return rows.select(*[(held | own)[c].cast(kinds[c]).alias(c) for c in STATE_COLUMNS], *kept)
 
 
 def send_events(sends: DataFrame) -> DataFrame:

@@ -23,6 +23,17 @@ def write_batch(df: DataFrame, folder: str, batch_id) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
+def batch_written(spark: SparkSession, folder: str, batch_id) -> bool:
+    """Whether a batch has stored its rows, even if it had none."""
+    try:
+        spark.read.parquet(f"{folder}/batch={batch_id}")
+    except AnalysisException as error:
+        if not _nothing_written(error):
+            raise
+        return False
+    return True
+
+
 def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
     """All rows written by :func:`write_batch`; empty when nothing was written yet."""
     try:

@@ -21,7 +21,7 @@ notification still reopens a completed submission.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline import settings
-from ledgerline.operators import replay, reports
+from ledgerline.operators import messages, replay, reports
 from ledgerline.session import new_run_dir, ts
 from ledgerline.sources import notifications as feed
 from ledgerline.sources.ledger import accept_ledger
 from ledgerline.sources.tables import stream_table, table_glob
+from ledgerline.streaming import delivery
 from ledgerline.streaming.common import add_to_summary, heartbeat, read_batches, run_stream, run_to_end, state_before, write_batch, write_state
 
 # Rows of this kind only tell the time.
@@ -44,7 +45,7 @@ EVENT_COLUMNS = [field.split()[0] for field in EVENT.split(", ")]
 
 
 def _merged(ledger: DataFrame, *events: DataFrame) -> DataFrame:
-    rows = replay.stored_submissions(accept_ledger(ledger)).withColumn("kind", F.lit(replay.START))
+    rows = replay.stored_submissions(accept_ledger(ledger), *delivery.PARCEL).withColumn("kind", F.lit(replay.START))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events, rows)
 
 
@@ -93,7 +94,9 @@ def _named(events: DataFrame, submissions: DataFrame) -> tuple[DataFrame, DataFr
     return known, unknown.unionByName(events.where(by_name).join(submissions.select("owner", "id"), ["owner", "id"], "left_anti"))
 
 
-def start_lifecycle_stream(spark: SparkSession, rows: DataFrame, out_dir: str, available_now: bool = True, every: str | None = None) -> StreamingQuery:
+def start_lifecycle_stream(
+    spark: SparkSession, rows: DataFrame, out_dir: str, available_now: bool = True, every: str | None = None, send: messages.Send | None = None
+) -> StreamingQuery:
     """Keep ``<out_dir>/state`` current and write every status change to ``<out_dir>/changes``.
 
     The newest batch of ``<out_dir>/gauges`` counts the live submissions by status.
@@ -103,6 +106,9 @@ def start_lifecycle_stream(spark: SparkSession, rows: DataFrame, out_dir: str, a
     clock, so submissions time out and expire even when nothing arrives. A
     stream is restarted with or without ``every`` as it was begun.
 
+    With ``send``, each batch also sends what is due, and the next one takes in
+    the answers; see :mod:`ledgerline.streaming.delivery`.
+
     ``<out_dir>/events`` keeps what happened to known submissions, for replays,
     and ``<out_dir>/early`` what named none. Both are read only for the
     submissions that a batch replays. Nothing older than two retention periods
@@ -123,7 +129,10 @@ def start_lifecycle_stream(spark: SparkSession, rows: DataFrame, out_dir: str, a
         stored = _latest_rows(batch.where(F.col("kind") == replay.START)).drop("step").join(before.drop("seen"), "correlation_id", "left")
         stored = stored.where("known_since is null or since > known_since").withColumn("step", F.coalesce("known_step", F.lit(0))).persist()
         names = ["correlation_id", "owner", "id"]
-        events, early = _named(batch.where(~F.col("kind").isin(replay.START, CLOCK)).select(*EVENT_COLUMNS), known.select(*names).unionByName(stored.select(*names)).distinct())
+        arrived = batch.where(~F.col("kind").isin(replay.START, CLOCK)).select(*EVENT_COLUMNS)
+        if send:
+            arrived = arrived.unionByName(delivery.answers(spark, out_dir, batch_id), allowMissingColumns=True)
+        events, early = _named(arrived, known.select(*names).unionByName(stored.select(*names)).distinct())
         events = events.persist()
 
         # Submissions whose past has changed start again from their stored row.
@@ -151,6 +160,12 @@ def start_lifecycle_stream(spark: SparkSession, rows: DataFrame, out_dir: str, a
         moved = changes.where("cause is null").unionByName(marked.where("new and not moves"), allowMissingColumns=True)
         add_to_summary(spark, f"{out_dir}/gauges", batch_id, ["metric"], reports.status_counts(moved), reports.status_counts(known.join(moved, "correlation_id", "left_semi")))
         write_state(moved.select(*replay.STATE_COLUMNS), marked.where("not new and not moves").select(*replay.STATE_COLUMNS), f"{out_dir}/state", batch_id)
+        if send:
+            write_batch(batch.where(F.col("kind") == replay.START).select("correlation_id", *delivery.PARCEL), f"{out_dir}/parcels", batch_id)
+            now = moved.select(*replay.STATE_COLUMNS).unionByName(marked.where("not new and not moves").select(*replay.STATE_COLUMNS))
+            # An answer comes after everything that its submission has taken in.
+            clock += timedelta(microseconds=1)
+            delivery.send_due(spark, now, out_dir, batch_id, clock, send)
         write_batch(spark.range(1).select(ts(clock).alias("clock")), f"{out_dir}/clock", batch_id)
         for held in (changes, happened, begun, again, events, stored, known, batch):
             held.unpersist()
