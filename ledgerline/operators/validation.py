@@ -108,7 +108,7 @@ def page_reader_udf(reader: Callable[[bytes], int | None]) -> Callable[[Column],
 def part_summaries(parts: DataFrame, page_reader: Callable[[Column], Column] | None = None) -> DataFrame:
     """Per part: everything validation needs, computed where the bytes are read.
 
-    Pages come from the built-in JVM check unless ``page_reader`` (a Column
+    Pages come from the built-in check unless ``page_reader`` (a Column
     function, such as :func:`page_reader_udf` of a PDF library) is given.
     """
     count_pages = page_reader or pdf.page_count
@@ -119,7 +119,7 @@ def part_summaries(parts: DataFrame, page_reader: Callable[[Column], Column] | N
         "name",
         "content_type",
         F.octet_length("content").cast("bigint").alias("size"),
-        F.when(F.col("part") == F.lit("form"), count_pages(F.col("content"))).alias("page_count"),
+        count_pages(F.when(F.col("part") == F.lit("form"), F.col("content"))).alias("page_count"),
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import zlib
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
@@ -62,6 +63,22 @@ def test_page_counts_of_hand_written_files(spark, text, pages):
     assert row.select(page_count(F.col("content"))).first()[0] == pages
 
 
+def packed_pdf(count: int, after: str = "") -> bytes:
+    """A made-up file whose catalog and page tree lie in a compressed object stream."""
+    objects = [b"<< /Type /Catalog /Pages 2 0 R >>", b"<< /Type /Pages /Kids [3 0 R] /Count %d >>" % count]
+    header = b"1 0 2 %d " % (len(objects[0]) + 1)
+    packed = zlib.compress(header + b" ".join(objects))
+    stream = b"5 0 obj\n<< /Type /ObjStm /N 2 /First %d /Filter /FlateDecode /Length %d >>\nstream\n%s\nendstream\nendobj\n" % (len(header), len(packed), packed)
+    return b"%PDF-1.7\n" + stream + after.encode() + b"6 0 obj\n<< /Type /XRef /Root 1 0 R /Size 7 >>\nstream\n\x00\nendstream\nendobj\nstartxref\n9\n%%EOF\n"
+
+
+def test_page_counts_of_files_with_a_compressed_catalog(spark):
+    whole = packed_pdf(7)
+    files = [whole, packed_pdf(7, PAGES.format(n=8)), whole.replace(b"FlateDecode", b"OtherDecode"), whole[:-40], whole.replace(b"stream\nx", b"stream\ny"), None]
+    rows = spark.createDataFrame([(i, f and bytearray(f)) for i, f in enumerate(files)], "i int, content binary")
+    assert {r.i: r.pages for r in rows.select("i", page_count(F.col("content")).alias("pages")).collect()} == {0: 7, 1: 8, 2: None, 3: None, 4: None, 5: None}
+
+
 def test_requests_that_arrive_later_are_taken_up(spark, small_dir, scratch):
     tables, out = f"{scratch}/tables", f"{scratch}/out"
     os.makedirs(tables)
