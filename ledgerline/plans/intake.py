@@ -381,3 +381,36 @@ def queue_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("attachment_count").alias("attachments"),
         F.sum("bytes").alias("bytes"),
     )
+
+
+def lost_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents, by customer and form, that were rejected and have not got in since."""
+    requests, parts = load_requests(spark, tables_dir)
+    admitted = admitted_once(requests, parts)
+    decisions = intake_decisions(admitted, requests, read_table(spark, tables_dir, "ledger")).select("request_id", "owner", "accepted", "received_at")
+    fields = validation.distinct_requests(requests).select("request_id", "customer_id", "form_id", "submission_reference")
+    keys = F.array_distinct(F.transform("errors", validation.error_key))
+    decided = decisions.join(fields, "request_id").join(admitted.select("request_id", keys.alias("keys")), "request_id")
+    return still_lost(cut(decided))
+
+
+def still_lost(decided: DataFrame) -> DataFrame:
+    """Group the rejected requests that no accepted one makes up for.
+
+    One about the same document does, if it came at the same time or later, or
+    if the same owner sent it at any time under the same reference. Null
+    customers and forms are equal to each other.
+    """
+    document = F.struct("customer_id", "form_id")
+    rows = decided.withColumn("document", document)
+    accepted = rows.where("accepted")
+    latest = accepted.groupBy("document").agg(F.max("received_at").alias("got_in"))
+    named = accepted.where("submission_reference != ''").select("document", "owner", "submission_reference").distinct()
+    lost = rows.where("not accepted").join(named, ["document", "owner", "submission_reference"], "left_anti").join(latest, "document", "left").where("got_in is null or got_in < received_at")
+    return lost.groupBy("document").agg(
+        F.count("*").alias("attempts"),
+        F.min("received_at").alias("first_at"),
+        F.max("received_at").alias("last_at"),
+        F.array_sort(F.collect_set("owner")).alias("owners"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("keys")))).alias("error_keys"),
+    ).select("document.*", "attempts", "first_at", "last_at", "owners", "error_keys")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline import settings
@@ -188,3 +188,31 @@ def customer_dossier(spark: SparkSession, tables_dir: str, as_of: datetime = set
     document = F.struct("owner", "id", "correlation_id", "form_id", "created", "status", "failure_type", F.col("page_count").alias("pages"), "files", "bytes")
     listed = F.array_sort(F.collect_list(F.struct("created", "correlation_id", document.alias("document"))))
     return rows.groupBy("customer_id").agg(F.transform(listed, lambda d: d["document"]).alias("documents"))
+
+
+def timeout_tuning(spark: SparkSession, tables_dir: str, as_of: datetime = settings.DEFAULT_REPLAY_AS_OF) -> DataFrame:
+    """For timeouts of 1 to 72 hours: how many forwarded submissions each would fail, and how many of them wrongly."""
+    inputs = replay_inputs(spark, tables_dir, as_of)
+    forwarded = F.col("kind").eqNullSafe(settings.CHANNEL_FILE_READY) & F.col("response_code").eqNullSafe(settings.SUCCESS_CODES[settings.CHANNEL_FILE_READY])
+    sends = inputs.log.where(forwarded).select("correlation_id", "received_at", "seq", F.lit(None).cast("string").alias("outcome"))
+    notes = feed.valid_notifications(inputs.notifications()).where(~F.col("notification").isin(*settings.INFORMATIONAL_KINDS))
+    steps = sends.unionByName(notes.select("correlation_id", "received_at", "seq", F.col("notification").alias("outcome")))
+    return timeouts_by_hours(steps.join(inputs.submissions().select("correlation_id"), "correlation_id", "left_semi"), as_of)
+
+
+def timeouts_by_hours(steps: DataFrame, as_of: datetime, most_hours: int = 72) -> DataFrame:
+    """Count forwardings (no ``outcome``) by the hours until the next step, if that is an outcome.
+
+    Forwardings of the last ``most_hours`` are left out, as their outcome may be still to come.
+    """
+    in_order = Window.partitionBy("correlation_id").orderBy("received_at", "seq")
+    waited = F.unix_micros(F.lead("received_at").over(in_order)) - F.unix_micros("received_at")
+    followed = steps.select("outcome", "received_at", F.lead("outcome").over(in_order).alias("next"), waited.alias("waited"))
+    counted = followed.where(F.col("outcome").isNull() & (F.col("received_at") <= ts(as_of - timedelta(hours=most_hours))))
+    hours = F.when(F.col("next").isNull(), most_hours).otherwise(F.least(F.floor(F.col("waited") / F.lit(3_600_000_000)), F.lit(most_hours)))
+    sums = counted.groupBy(hours.cast("bigint").alias("late")).agg(F.count("*").alias("n"), F.count_if(F.col("next") == settings.FILE_PROCESSED).alias("processed"))
+    # A row of zeros keeps all timeouts in the result when nothing was forwarded.
+    sums = sums.unionByName(steps.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("late"), F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("processed")))
+    each = sums.select("*", F.explode(F.expr(f"sequence(1L, {most_hours}L)")).alias("hours"))
+    fails = F.col("late") >= F.col("hours")
+    return each.groupBy("hours").agg(F.sum("n").alias("forwardings"), F.sum(F.when(fails, F.col("n")).otherwise(0)).alias("timed_out"), F.sum(F.when(fails, F.col("processed")).otherwise(0)).alias("wrongly"))
