@@ -53,7 +53,7 @@ def lifecycle_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored submissions and everything that happens to them, as one stream."""
     ledger, outcomes, notes, retries = (stream_table(spark, table_glob(tables_dir, n), n) for n in ("ledger", "send_outcomes", "notification_feed", "retry_requests"))
     sends = outcomes.select("correlation_id", F.col("attempted_at").alias("at"), F.lit(0).alias("seq"), F.col("channel").alias("kind"), "response_code")
-    named = retries.select("owner", "id", F.col("received_at").alias("at"), "seq", F.lit(replay.RETRY).alias("kind"))
+    named = retries.select("owner", "id", F.col("received_at").alias("at"), "seq", F.lit(replay.RETRY).alias("kind"), F.lit(settings.SUBMITTED).alias("status"))
     return _merged(ledger, replay.send_events(sends), replay.notification_events(feed.valid_notifications(feed.classify_feed(notes))), named)
 
 
@@ -61,7 +61,7 @@ def activity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored submissions and the activity log, as one stream."""
     ledger, log = (stream_table(spark, table_glob(tables_dir, n), n) for n in ("ledger", "activity_log"))
     notes = feed.valid_notifications(feed.classify_feed(log.where(F.col("kind") == replay.NOTIFICATION)))
-    named = log.where(F.col("kind") == replay.RETRY).select("owner", "id", F.col("received_at").alias("at"), "seq", "kind")
+    named = log.where(F.col("kind") == replay.RETRY).select("owner", "id", F.col("received_at").alias("at"), "seq", "kind", F.lit(settings.SUBMITTED).alias("status"))
     return _merged(ledger, replay.send_events(log.withColumn("at", F.col("received_at"))), replay.notification_events(notes), named)
 
 
@@ -84,14 +84,14 @@ def _latest_rows(stored: DataFrame) -> DataFrame:
     return stored.groupBy("correlation_id").agg(F.max_by(F.struct(*replay.STATE_COLUMNS), "since").alias("latest")).select("latest.*")
 
 
-def _named(events: DataFrame, submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split events into those of ``submissions``, under their correlation id, and the others."""
+def _named(events: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Put events under their submission's correlation id, which retries lack, and mark them ``found`` if there is one."""
     by_name = F.col("correlation_id").isNull()
-    ids = submissions.select("correlation_id")
-    retries = replay.retry_events(events.where(by_name).withColumn("received_at", F.col("at")).drop("correlation_id", "at"), submissions)
-    known = events.where(~by_name).join(ids, "correlation_id", "left_semi").select(*retries.columns).unionByName(retries)
-    unknown = events.where(~by_name).join(ids, "correlation_id", "left_anti")
-    return known, unknown.unionByName(events.where(by_name).join(submissions.select("owner", "id"), ["owner", "id"], "left_anti"))
+    ids = submissions.select("correlation_id", F.lit(True).alias("found"))
+    names = submissions.select("owner", "id", F.col("correlation_id").alias("named"))
+    sent = events.where(~by_name).join(ids, "correlation_id", "left").withColumn("found", F.coalesce("found", F.lit(False)))
+    retried = events.where(by_name).join(names, ["owner", "id"], "left").withColumn("correlation_id", F.col("named")).withColumn("found", F.col("named").isNotNull())
+    return sent.unionByName(retried.drop("named"))
 
 
 def start_lifecycle_stream(
@@ -132,8 +132,8 @@ def start_lifecycle_stream(
         arrived = batch.where(~F.col("kind").isin(replay.START, CLOCK)).select(*EVENT_COLUMNS)
         if send:
             arrived = arrived.unionByName(delivery.answers(spark, out_dir, batch_id), allowMissingColumns=True)
-        events, early = _named(arrived, known.select(*names).unionByName(stored.select(*names)).distinct())
-        events = events.persist()
+        found = _named(arrived, known.select(*names).unionByName(stored.select(*names)).distinct()).persist()
+        events = found.where("found").select(*EVENT_COLUMNS)
 
         # Submissions whose past has changed start again from their stored row.
         late = events.join(before, "correlation_id").where("at > known_since and at <= seen").select("correlation_id")
@@ -143,7 +143,7 @@ def start_lifecycle_stream(
             begun = _latest_rows(begun.unionByName(_kept(spark, out_dir, "stored", replay.STATE, batch_id).join(again, "correlation_id", "left_semi")))
             past = past.unionByName(_kept(spark, out_dir, "events", EVENT, batch_id))
         begun = begun.persist()
-        happened = events.unionByName(_named(past, begun)[0]).persist()
+        happened = events.unionByName(_named(past, begun).where("found").select(*EVENT_COLUMNS)).persist()
 
         overdue = (F.col("status") == settings.FORWARDED) & (F.col("last_updated") <= ts(clock - settings.ITEM_TIMEOUT))
         due = F.col("status").isNotNull() & (overdue | (F.size("waiting") > 0) | (F.col("created") <= ts(clock - settings.RETENTION)))
@@ -156,7 +156,7 @@ def start_lifecycle_stream(
         write_batch(begun.join(again, "correlation_id", "left_semi").select("correlation_id", "since"), f"{out_dir}/replayed", batch_id)
         write_batch(stored.select(*replay.STATE_COLUMNS), f"{out_dir}/stored", batch_id)
         write_batch(events, f"{out_dir}/events", batch_id)
-        write_batch(early, f"{out_dir}/early", batch_id)
+        write_batch(found.where("not found").select(*EVENT_COLUMNS), f"{out_dir}/early", batch_id)
         moved = changes.where("cause is null").unionByName(marked.where("new and not moves"), allowMissingColumns=True)
         add_to_summary(spark, f"{out_dir}/gauges", batch_id, ["metric"], reports.status_counts(moved), reports.status_counts(known.join(moved, "correlation_id", "left_semi")))
         write_state(moved.select(*replay.STATE_COLUMNS), marked.where("not new and not moves").select(*replay.STATE_COLUMNS), f"{out_dir}/state", batch_id)
@@ -167,7 +167,7 @@ def start_lifecycle_stream(
             clock += timedelta(microseconds=1)
             delivery.send_due(spark, now, out_dir, batch_id, clock, send)
         write_batch(spark.range(1).select(ts(clock).alias("clock")), f"{out_dir}/clock", batch_id)
-        for held in (changes, happened, begun, again, events, stored, known, batch):
+        for held in (changes, happened, begun, again, found, stored, known, batch):
             held.unpersist()
 
     return run_stream(rows, f"{out_dir}/_checkpoint", each, available_now=available_now and not every, processing_time=every)
