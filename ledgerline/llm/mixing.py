@@ -46,11 +46,13 @@ def temperature_weights(tokens: list[int], max_repeats: float | None = MAX_REPEA
 
     def weights(exponent: float) -> list[float]:
         powers = [s**exponent for s in shares]
-        return [p / sum(powers) for p in powers]
+        whole = sum(powers)
+        return [p / whole for p in powers]
 
     def repeats(exponent: float) -> list[float]:
         rates = [w / s for w, s in zip(weights(exponent), shares)]
-        return [r / min(rates) for r in rates]
+        least = min(rates)
+        return [r / least for r in rates]
 
     if min_entropy is not None:
         most = math.log(len(tokens)) or 1.0
@@ -96,13 +98,13 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, min_en
     ends = inside.withColumn("reached", reached).groupBy("source").agg(F.max("last_block").alias("block"), F.max(F.when(F.col("reached") <= F.col("rest"), F.col("order"))).alias("end"))
     # Without a document that fits, the pass ends before the block starts.
     ends = ends.select(F.col("source").alias("end_source"), F.coalesce("end", F.shiftleft("block", ORDER_BITS - BLOCK_BITS) - 1).alias("end"))
-    limits = written(passes.join(ends, F.col("plan_source").eqNullSafe(F.col("end_source")), "left").select("plan_source", "passes", F.coalesce("end", F.lit(-1)).alias("__end")), "mixing-limits")
+    limits = written(passes.join(ends, F.col("plan_source").eqNullSafe(F.col("end_source")), "left").select(F.col("plan_source").alias("__source"), F.col("passes").alias("__passes"), F.coalesce("end", F.lit(-1)).alias("__end")), "mixing-limits")
     if len(plan) <= BROADCAST_SOURCES:
         limits = F.broadcast(limits)
 
     kept = [c for c in docs.columns if c not in ("epoch", "order_key")]
-    copies = F.col("passes") + (F.col("__order") <= F.col("__end")).cast("int")
-    mixed = docs.select(*kept, order.alias("__order")).join(limits, same).withColumn("epoch", F.explode(F.sequence(F.lit(1), copies)))
+    copies = F.col("__passes") + (F.col("__order") <= F.col("__end")).cast("int")
+    mixed = docs.select(*kept, order.alias("__order")).join(limits, F.col("source").eqNullSafe(F.col("__source"))).withColumn("epoch", F.explode(F.sequence(F.lit(1), copies)))
     low = 32
     block_key = F.xxhash64("source", F.shiftright("__order", ORDER_BITS - BLOCK_BITS), "epoch")
     document_key = F.shiftrightunsigned(F.xxhash64("__order", "epoch"), 64 - low)
