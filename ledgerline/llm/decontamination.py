@@ -55,12 +55,25 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = SHIN
     """Pairs ``(doc_id, item_id, containment)`` of items that a document contains.
 
     Containment is the share of an item's distinct word shingles that occur
-    anywhere in the document, and at least ``min_containment``. Words are
-    compared in lower case. Null and empty texts, and items of fewer words
-    than a shingle, match nothing; repeated ids count as one document or item with all
-    their texts; rows without an id are left out; other columns are ignored.
+    anywhere in the document, and at least ``min_containment``. An item of
+    fewer words than a shingle is one shingle of its own length, and the
+    document must hold it word for word. Words are compared in lower case. Null
+    and empty texts match nothing; repeated ids count as one document or item
+    with all their texts; rows without an id are left out; other columns are
+    ignored.
     """
-    exploded, sketches = item_sketches(items.where("item_id is not null"), shingle_words, min_containment)
+    items = items.where("item_id is not null").select("item_id", "text")
+    lengths = items.groupBy("item_id").agg(F.max(F.size(words(F.col("text")))).alias("length")).where(F.col("length").between(1, shingle_words - 1))
+    found = _contained(docs, items, shingle_words, min_containment)
+    for (length,) in lengths.select("length").distinct().orderBy("length").collect():
+        short = items.join(lengths.where(F.col("length") == length), "item_id", "left_semi")
+        found = found.unionByName(_contained(docs, short, length, min_containment))
+    return found
+
+
+def _contained(docs: DataFrame, items: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
+    """Pairs of documents and items of at least ``shingle_words`` words."""
+    exploded, sketches = item_sketches(items, shingle_words, min_containment)
     sketches = written(sketches.distinct(), "item-sketches")
     searched = sketches.select("hash").distinct()
     if sketches.count() <= BROADCAST_ROWS:

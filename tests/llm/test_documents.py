@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import ngram_model
@@ -149,6 +151,25 @@ def test_contained_items(spark, docs, no_docs):
     assert contained_items(docs, items.limit(0)).collect() == contained_items(no_docs, items).collect() == []
 
 
+def test_items_of_any_length_match_a_plain_search(spark):
+    draw = random.Random(8)
+    texts = [draw.choices(["one", "two", "three", "four"], k=draw.randint(0, 60)) for _ in range(40)]
+    items = [draw.choices(["one", "two", "three", "four"], k=n) if n % 3 else texts[n][: n + 1] for n in range(1, 21)]
+
+    def cut(listed: list[str], size: int) -> set[tuple]:
+        return {tuple(listed[i : i + size]) for i in range(len(listed) - size + 1)}
+
+    want = set()
+    for number, item in enumerate(items):
+        size = min(5, len(item))
+        wanted = cut(item, size) if item else set()
+        want |= {(i, number) for i, text in enumerate(texts) if wanted and len(wanted & cut(text, size)) >= 0.8 * len(wanted) - 1e-9}
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = contained_items(rows, spark.createDataFrame([(n, "\t".join(t).upper()) for n, t in enumerate(items)], "item_id bigint, text string")).collect()
+    assert len(found) == len(want) and {(r.doc_id, r.item_id) for r in found} == want
+    assert {len(items[n]) for _, n in want} >= {1, 2, 4}
+
+
 def test_block_max_search_is_exact():
     import numpy as np
 
@@ -201,6 +222,16 @@ def test_weights_meet_their_targets():
     assert temperature_weights([5, 5])[0] == pytest.approx(0) and temperature_weights([]) == (1.0, [], [])
 
 
+def test_many_sources_are_weighted_quickly():
+    exponent, weights, repeats = temperature_weights(list(range(1, 100_001)))
+    assert 0 < exponent < 1 and abs(sum(weights) - 1) < 1e-9 and max(repeats) <= 2 + 1e-6
+
+
+def test_columns_named_like_helpers_stay(spark):
+    rows = spark.createDataFrame([(1, "a b", "x", 7), (2, "c", "y", 8)], "doc_id bigint, text string, source string, passes int")
+    assert {(r.doc_id, r.passes) for r in mix_sources(rows.withColumn("plan_source", F.lit(1))).collect()} == {(1, 7), (2, 8)}
+
+
 def test_mixture_repeats_small_sources_and_loses_nothing(spark, docs, no_docs):
     texts = [(i, sentence(i, 50), "large" if i < 900 else None) for i in range(1000)]
     mixed = mix_sources(spark.createDataFrame(texts, "doc_id bigint, text string, source string"), max_repeats=1.5).collect()
