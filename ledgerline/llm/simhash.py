@@ -82,7 +82,9 @@ def _near_in_half(prints: DataFrame, half, radius: int) -> DataFrame:
 
     # Every pair meets under several masks; only one of the meetings counts.
     once = (F.col("a_mask") == 0) | ((F.col("b_mask") != 0) & (F.col("a_mask") < F.col("b_mask")))
-    return ball("a", radius // 2).join(ball("b", (radius + 1) // 2), "half").where(once & (F.col("a") < F.col("b"))).select("a", "b")
+    # A ball has up to 33 rows for each one stored, which size estimates leave
+    # out; without the hint Spark would broadcast balls far too large for that.
+    return ball("a", radius // 2).join(ball("b", (radius + 1) // 2).hint("merge"), "half").where(once & (F.col("a") < F.col("b"))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
