@@ -11,14 +11,14 @@ single submission's state at a time, however many events it has.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import settings
-from ledgerline.session import ts
+from ledgerline.session import to_micros, ts
 
 # A submission's state. Events up to ``since`` are in it from the start, and
 # ``seen`` is the time of the last thing that it took in.
@@ -51,6 +51,9 @@ _ARROW = pa.schema(
     ]
 )
 
+# Rows that the fold holds as Python objects at a time.
+HELD_ROWS = 1000
+
 START = "start"
 NOTIFICATION = "notification"
 RETRY = "retry"
@@ -199,23 +202,44 @@ def replay(submissions: DataFrame, events: DataFrame, clock: datetime) -> DataFr
     return fold_submissions(submissions, events, clock, Submission, CHANGE, _ARROW)
 
 
+def plain_values(column: pa.Array) -> list:
+    """A column's values; times are UTC and carry no zone, as Arrow converts zoned ones very slowly."""
+    if column.null_count == len(column):
+        return [None] * len(column)
+    # NumPy has no null for whole numbers and would make them fractions.
+    if pa.types.is_nested(column.type) or (column.null_count and pa.types.is_integer(column.type)):
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def event_rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """A batch's rows, of which only a few are held as Python objects at a time."""
+    for start in range(0, batch.num_rows, HELD_ROWS):
+        for values in zip(*map(plain_values, batch.slice(start, HELD_ROWS).columns)):
+            yield dict(zip(batch.schema.names, values))
+
+
 def fold_submissions(submissions: DataFrame, events: DataFrame, clock: datetime, machine: type[Submission], schema: str, arrow: pa.Schema) -> DataFrame:
     """Feed every submission's events up to ``clock`` to a ``machine`` of its own and return what these emit."""
 
+    end = datetime(1970, 1, 1) + timedelta(microseconds=to_micros(clock))
+
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = None
+        current, done = None, []
         for batch in batches:
-            done: list[dict] = []
-            for row in batch.to_pylist():
+            for row in event_rows(batch):
                 if current is None or row["correlation_id"] != current.key:
-                    done += current.close(clock) if current else []
+                    done += current.close(end) if current else []
                     current = machine(row)
                 else:
                     current.apply(row)
                     done += current.emit()
-            yield pa.RecordBatch.from_pylist(done, schema=arrow)
+                if len(done) >= HELD_ROWS:
+                    yield pa.RecordBatch.from_pylist(done, schema=arrow)
+                    done = []
         if current:
-            yield pa.RecordBatch.from_pylist(current.close(clock), schema=arrow)
+            done += current.close(end)
+        yield pa.RecordBatch.from_pylist(done, schema=arrow)
 
     rows = submissions.withColumn("kind", F.lit(START)).unionByName(events.where(F.col("at") <= ts(clock)), allowMissingColumns=True)
     # Starting rows have no time of their own and so come first.

@@ -6,8 +6,10 @@ Every event here is made up for the test.
 from __future__ import annotations
 
 import os
+import tracemalloc
 from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerline import settings
@@ -106,3 +108,17 @@ def test_ledger_history_journeys_and_dossiers_agree(spark, sf_dir, scratch):
     assert documents.count() == ledger.count() and documents.select(*columns).exceptAll(ledger.select(*columns)).isEmpty()
     unmatched = spark.read.parquet(f"{out}/unmatched_activity")
     assert unmatched.count() == unmatched.select("seq").distinct().count() > 0
+
+
+def test_rows_are_read_a_few_at_a_time_as_plain_values():
+    moment, n = datetime(2024, 1, 15, 12, tzinfo=timezone.utc), 3 * replay.HELD_ROWS
+    waiting = [{"status": "Failed", "reason": None}]
+    batch = pa.table({"at": pa.array([moment, None] * n, pa.timestamp("us", "Europe/London")), "seq": [2**60 + 1, None] * n, "kind": ["x", None] * n, "waiting": [waiting, None] * n, "none": pa.nulls(2 * n)}).to_batches()[0]
+    tracemalloc.start()
+    found = [next(rows := replay.event_rows(batch)), next(rows)]
+    held = tracemalloc.get_traced_memory()[1]
+    rows = list(rows)
+    assert held < tracemalloc.get_traced_memory()[0] / 2
+    tracemalloc.stop()
+    assert found == [{"at": moment.replace(tzinfo=None), "seq": 2**60 + 1, "kind": "x", "waiting": waiting, "none": None}, dict.fromkeys(["at", "seq", "kind", "waiting", "none"])]
+    assert len(rows) == 2 * n - 2 and type(found[0]["seq"]) is int
