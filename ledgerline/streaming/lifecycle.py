@@ -117,6 +117,10 @@ def start_lifecycle_stream(
     if every:
         rows = rows.unionByName(heartbeat(spark).withColumn("kind", F.lit(CLOCK)), allowMissingColumns=True)
 
+    if not send:
+        # Only messages need what describes the stored package; a batch holds less without it.
+        rows = rows.drop(*delivery.PARCEL)
+
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         latest = batch.agg(F.max(F.coalesce("at", "last_updated")).alias("clock"))
