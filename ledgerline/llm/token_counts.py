@@ -22,7 +22,10 @@ LONE_SPACE = re.compile(r"(?<!\s) (?!\s)")
 FREQUENT_SHARE = 2**-21
 
 # Distinct pieces that one task holds before it passes them on.
-HELD_PIECES = 500_000
+HELD_PIECES = 200_000
+
+# Rows of rare pieces that one task gathers before it passes them on.
+HELD_ROWS = 100_000
 
 TOKEN_LIMIT = 1024
 
@@ -50,10 +53,10 @@ def piece_frequencies(docs: DataFrame) -> DataFrame:
             for text in batch["text"]:
                 held.update(pieces(text))
                 if len(held) >= HELD_PIECES:
-                    yield pd.DataFrame(held.items(), columns=["piece", "frequency"])
+                    yield pd.DataFrame({"piece": held.keys(), "frequency": held.values()})
                     held.clear()
         if held:
-            yield pd.DataFrame(held.items(), columns=["piece", "frequency"])
+            yield pd.DataFrame({"piece": held.keys(), "frequency": held.values()})
 
     counts = docs.where(F.col("text").isNotNull()).select("text").mapInPandas(run, "piece string, frequency bigint")
     return counts.groupBy("piece").agg(F.sum("frequency").alias("frequency"))
@@ -70,6 +73,8 @@ def with_tokens(table: DataFrame, tokenizer_file: str) -> DataFrame:
         model = table.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Spark runs a task on every core already; threads of the tokenizer's own would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(model.value)
@@ -114,6 +119,9 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT)
                         rare.append(piece)
                         times.append(n)
                 sums.append(tokens)
+                if len(rows) >= HELD_ROWS:
+                    yield pd.DataFrame({"row": rows, "doc_id": None, "n_bytes": 0, "known": 0, "piece": rare, "times": times})
+                    rows, rare, times = [], [], []
             yield pd.DataFrame({"row": batch["row"], "doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "known": sums, "piece": None, "times": 0})
             if rows:
                 yield pd.DataFrame({"row": rows, "doc_id": None, "n_bytes": 0, "known": 0, "piece": rare, "times": times})
