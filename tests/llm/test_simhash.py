@@ -66,6 +66,12 @@ def test_neighbourhoods_of_fingerprints_are_not_broadcast(spark, capsys):
     assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
 
 
+def test_tables_of_documents_are_not_broadcast(docs, capsys):
+    near_duplicates(docs).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") >= 3 and "Broadcast" not in plan
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(205, 203), (203, 205), (7, 7), (None, 3)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()))
