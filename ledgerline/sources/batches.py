@@ -41,7 +41,8 @@ def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
     except AnalysisException as error:
         if not _nothing_written(error):
             raise
-        return spark.createDataFrame([], schema)
+        # With a limit of zero the optimizer knows that there are no rows, and joins with them move none.
+        return spark.createDataFrame([], schema).limit(0)
 
 
 def read_latest_batch(spark: SparkSession, folder: str) -> DataFrame:

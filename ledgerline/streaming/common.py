@@ -31,6 +31,9 @@ def state_before(spark: SparkSession, folder: str, schema: str, key: str, batch_
     """
     snapshot = max(0, batch_id - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
     rows = read_batches(spark, folder, f"{schema}, batch bigint").where(F.col("batch").between(snapshot, batch_id - 1))
+    if batch_id - 1 == snapshot:
+        # The whole state alone has every key once.
+        return rows.drop("batch")
     latest = rows.groupBy(key).agg(F.max_by(F.struct(*[c for c in rows.columns if c != "batch"]), "batch").alias("latest"))
     return latest.select("latest.*")
 

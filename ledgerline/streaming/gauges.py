@@ -110,7 +110,7 @@ def stream_gauge_history(
     out_dir = out_dir or new_run_dir(spark, "gauge-history")
     rows = lifecycle.activity_rows(spark, tables_dir).where(F.coalesce("at", "last_updated") <= ts(as_of))
     run_to_end(lifecycle.start_lifecycle_stream(spark, rows, out_dir))
-    states = lifecycle.current_states(spark, out_dir)
+    states = lifecycle.current_states(spark, out_dir).where(lifecycle.falls_due(as_of))
     # What falls due after the last event, up to the moment of the report.
     due = replay.replay(states, spark.createDataFrame([], lifecycle.EVENT), as_of).where("cause is not null")
     stored = read_batches(spark, f"{out_dir}/stored", replay.STATE).select("correlation_id", F.col("since").alias("at"), "step", "status")

@@ -24,7 +24,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -87,13 +87,22 @@ def _latest_rows(stored: DataFrame) -> DataFrame:
 def _named(events: DataFrame, submissions: DataFrame) -> DataFrame:
     """Put events under their submission's correlation id, which retries lack, and mark them ``found`` if there is one."""
     by_name = F.col("correlation_id").isNull()
-    ids = submissions.select("correlation_id", F.lit(True).alias("found"))
-    names = submissions.select("owner", "id", F.col("correlation_id").alias("named"))
+    ids = submissions.select("correlation_id").distinct().withColumn("found", F.lit(True))
     sent = events.where(~by_name).join(ids, "correlation_id", "left").withColumn("found", F.coalesce("found", F.lit(False)))
-    retried = events.where(by_name).join(names, ["owner", "id"], "left").withColumn("correlation_id", F.col("named")).withColumn("found", F.col("named").isNotNull())
+    retried = events.where(by_name)
+    # Few submissions are retried; only their names are compared for repeats.
+    names = submissions.select("owner", "id", F.col("correlation_id").alias("named")).join(retried.select("owner", "id"), ["owner", "id"], "left_semi").distinct()
+    retried = retried.join(names, ["owner", "id"], "left").withColumn("correlation_id", F.col("named")).withColumn("found", F.col("named").isNotNull())
     return sent.unionByName(retried.drop("named"))
 
 
+def falls_due(clock: datetime) -> Column:
+    """Whether a submission's state changes by ``clock`` without an event: a lock or the timeout may end, or it expires."""
+    overdue = (F.col("status") == settings.FORWARDED) & (F.col("last_updated") <= ts(clock - settings.ITEM_TIMEOUT))
+    due = F.col("status").isNotNull() & (overdue | (F.size("waiting") > 0) | (F.col("created") <= ts(clock - settings.RETENTION)))
+    return F.coalesce(due, F.lit(False))
+
+
 def start_lifecycle_stream(
     spark: SparkSession, rows: DataFrame, out_dir: str, available_now: bool = True, every: str | None = None, send: messages.Send | None = None
 ) -> StreamingQuery:
@@ -136,42 +145,45 @@ def start_lifecycle_stream(
         arrived = batch.where(~F.col("kind").isin(replay.START, CLOCK)).select(*EVENT_COLUMNS)
         if send:
             arrived = arrived.unionByName(delivery.answers(spark, out_dir, batch_id), allowMissingColumns=True)
-        found = _named(arrived, known.select(*names).unionByName(stored.select(*names)).distinct()).persist()
+        found = _named(arrived, known.select(*names).unionByName(stored.select(*names))).persist()
         events = found.where("found").select(*EVENT_COLUMNS)
 
         # Submissions whose past has changed start again from their stored row.
         late = events.join(before, "correlation_id").where("at > known_since and at <= seen").select("correlation_id")
         again = late.unionByName(stored.where("known_since is not null").select("correlation_id")).distinct().persist()
-        begun, past = stored.select(*replay.STATE_COLUMNS), _kept(spark, out_dir, "early", EVENT, batch_id)
+        begun, going_on = stored.select(*replay.STATE_COLUMNS), known
+        past = _kept(spark, out_dir, "early", EVENT, batch_id)
         if not again.isEmpty():
-            begun = _latest_rows(begun.unionByName(_kept(spark, out_dir, "stored", replay.STATE, batch_id).join(again, "correlation_id", "left_semi")))
+            begun = _latest_rows(begun.unionByName(_kept(spark, out_dir, "stored", replay.STATE, batch_id).join(again, "correlation_id", "left_semi"))).persist()
+            going_on = known.join(begun, "correlation_id", "left_anti")
             past = past.unionByName(_kept(spark, out_dir, "events", EVENT, batch_id))
-        begun = begun.persist()
-        happened = events.unionByName(_named(past, begun).where("found").select(*EVENT_COLUMNS)).persist()
+        recalled = _named(past, begun).where("found").select(*EVENT_COLUMNS).persist()
+        happened = events.unionByName(recalled)
 
-        overdue = (F.col("status") == settings.FORWARDED) & (F.col("last_updated") <= ts(clock - settings.ITEM_TIMEOUT))
-        due = F.col("status").isNotNull() & (overdue | (F.size("waiting") > 0) | (F.col("created") <= ts(clock - settings.RETENTION)))
-        named = happened.select("correlation_id", F.lit(True).alias("named")).distinct()
-        rows = known.join(begun, "correlation_id", "left_anti").withColumn("new", F.lit(False)).unionByName(begun.withColumn("new", F.lit(True)))
-        marked = rows.join(named, "correlation_id", "left").withColumn("moves", F.coalesce("named", F.lit(False)) | F.coalesce(due, F.lit(False)))
+        # Only where nothing falls due does it matter whether something happened.
+        rows = going_on.withColumn("new", F.lit(False)).unionByName(begun.withColumn("new", F.lit(True)))
+        named, calm = happened.select("correlation_id").distinct(), rows.where(~falls_due(clock))
+        moving = rows.where(falls_due(clock)).unionByName(calm.join(named, "correlation_id", "left_semi")).select(*replay.STATE_COLUMNS)
+        resting = calm.join(named, "correlation_id", "left_anti")
+        begun_resting, unchanged = resting.where("new").select(*replay.STATE_COLUMNS).persist(), resting.where("not new").select(*replay.STATE_COLUMNS)
 
-        changes = replay.replay(marked.where("moves").select(*replay.STATE_COLUMNS), happened, clock).persist()
+        changes = replay.replay(moving, happened, clock).persist()
         write_batch(changes.where("cause is not null"), f"{out_dir}/changes", batch_id)
         write_batch(begun.join(again, "correlation_id", "left_semi").select("correlation_id", "since"), f"{out_dir}/replayed", batch_id)
         write_batch(stored.select(*replay.STATE_COLUMNS), f"{out_dir}/stored", batch_id)
         write_batch(events, f"{out_dir}/events", batch_id)
         write_batch(found.where("not found").select(*EVENT_COLUMNS), f"{out_dir}/early", batch_id)
-        moved = changes.where("cause is null").unionByName(marked.where("new and not moves"), allowMissingColumns=True)
+        moved = changes.where("cause is null").select(*replay.STATE_COLUMNS).unionByName(begun_resting)
         add_to_summary(spark, f"{out_dir}/gauges", batch_id, ["metric"], reports.status_counts(moved), reports.status_counts(known.join(moved, "correlation_id", "left_semi")))
-        write_state(moved.select(*replay.STATE_COLUMNS), marked.where("not new and not moves").select(*replay.STATE_COLUMNS), f"{out_dir}/state", batch_id)
+        write_state(moved, unchanged, f"{out_dir}/state", batch_id)
         if send:
             write_batch(batch.where(F.col("kind") == replay.START).select("correlation_id", *delivery.PARCEL), f"{out_dir}/parcels", batch_id)
-            now = moved.select(*replay.STATE_COLUMNS).unionByName(marked.where("not new and not moves").select(*replay.STATE_COLUMNS))
+            now = moved.unionByName(unchanged)
             # An answer comes after everything that its submission has taken in.
             clock += timedelta(microseconds=1)
             delivery.send_due(spark, now, out_dir, batch_id, clock, send)
         write_batch(spark.range(1).select(ts(clock).alias("clock")), f"{out_dir}/clock", batch_id)
-        for held in (changes, happened, begun, again, found, stored, known, batch):
+        for held in (begun_resting, changes, recalled, begun, again, found, stored, known, batch):
             held.unpersist()
 
     return run_stream(rows, f"{out_dir}/_checkpoint", each, available_now=available_now and not every, processing_time=every)

@@ -94,6 +94,15 @@ def test_a_newer_stored_row_replaces_the_state(spark, scratch):
     assert [s.status for s in lifecycle.current_states(spark, out).collect()] == ["Processed"]
 
 
+def test_events_are_found_once_by_id_or_by_name(spark):
+    names = "correlation_id string, owner string, id string"
+    # One submission is stored under two ids, two share a name, and one has no owner.
+    submissions = spark.createDataFrame([("c1", "svc", "A"), ("c1", "svc", "B"), ("c2", "svc", "B"), ("c3", None, "C"), ("c4", "svc", "D"), ("c4", "svc", "D")], names)
+    events = spark.createDataFrame([("c1", None, None), ("c9", None, None), (None, "svc", "B"), (None, None, "C"), (None, "svc", "D"), (None, "svc", "E")], names)
+    found = sorted((r.correlation_id or "", r.id or "", r.found) for r in lifecycle._named(events, submissions).collect())
+    assert found == [("", "C", False), ("", "E", False), ("c1", "", True), ("c1", "B", True), ("c2", "B", True), ("c4", "D", True), ("c9", "", False)]
+
+
 def test_gauges_follow_changed_rows(spark, scratch):
     tables, out, daily = f"{scratch}/tables", f"{scratch}/out", f"{scratch}/daily"
     batches = [

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from ledgerline.plans import ledger_reads, reporting, tracking
+from ledgerline.sources.batches import read_batches, write_batch
+from ledgerline.streaming.common import state_before
 
 
 def plan_text(df, capsys) -> str:
@@ -39,3 +41,18 @@ def test_positions_do_not_use_a_single_partition_window(spark, sf_dir, capsys):
 def test_notifications_reduced_before_joining_the_ledger(spark, sf_dir, capsys):
     plan = plan_text(tracking.process_notifications(spark, sf_dir), capsys)
     assert "partial_max_by" in plan
+
+
+def test_joins_with_a_folder_not_yet_written_move_no_rows(spark, scratch, capsys):
+    none = read_batches(spark, f"{scratch}/nothing", "id bigint, name string")
+    joined = spark.range(10).join(none, "id", "left")
+    assert "Exchange" not in plan_text(joined, capsys)
+    assert (none.count(), joined.count(), none.columns) == (0, 10, ["id", "name"])
+
+
+def test_a_whole_state_is_read_as_it_is(spark, scratch, capsys):
+    for batch_id, rows in ((0, [("a", 1), ("b", 1)]), (1, [("b", 2)])):
+        write_batch(spark.createDataFrame(rows, "key string, n int"), f"{scratch}/state", batch_id)
+    first, second = (state_before(spark, f"{scratch}/state", "key string, n int", "key", n) for n in (1, 2))
+    assert "Exchange" not in plan_text(first, capsys) and "PushedFilters: [IsNotNull(n), GreaterThan(n,1)]" in plan_text(first.where("n > 1"), capsys)
+    assert sorted(map(tuple, first.collect())) == [("a", 1), ("b", 1)] and sorted(map(tuple, second.collect())) == [("a", 1), ("b", 2)]
