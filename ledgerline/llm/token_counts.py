op9_token_counts: count and look up words with less work for each one

Symptom: Most of the CPU time went into Python: both passes over the texts built a table of counts for each document and went through it in a loop, and every piece was encoded as a text of its own.
Evidence: Over 0.51 GB of documents: 772 CPU seconds a GB, of these 564 in Python, 202 in the JVM and 4 in garbage collection. Counting pieces took 125 task seconds, the lookup 108 and encoding 85. Counting with Spark's split, explode and groupBy instead was tried and was no cheaper.
Fix: Words are counted for a whole task at once and known ones summed without a loop. Pieces are encoded as the words of one text, and data passes as Arrow batches without pandas. A document's own row no longer has an empty join key, so these rows do not all meet in one task.
Effect: at 0.6 GB of input CPU 694 -> 568 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 302 -> 294 MB; at 6 GB of input CPU 5103 -> 3782 s, shuffle 7.64 -> 7.63 GB, spill 0.00 -> 0.00 GB, read 12.87 -> 12.87 GB, longest task 52 -> 36 s, peak JVM execution memory of a task 843 -> 377 MB; with hot keys, at 0.6 GB of input CPU 359 -> 294 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 172 -> 168 MB.

@@ -6,16 +6,19 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import filterfalse, repeat
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import bound_batches, read_table, written
 
 # A space with white space beside it; the tokenizer treats such runs as one.
-WIDE_SPACE = re.compile(r"\s | \s")
+WIDE_SPACE = re.compile(r" (?:(?=\s)|(?<=\s ))")
 LONE_SPACE = re.compile(r"(?<!\s) (?!\s)")
+SPACED_WORD = re.compile(r" (?!\s)")
 
 # A piece that makes up this share of all pieces, or more, is looked up in a
 # broadcast table, which therefore holds at most 2 ** 21 pieces.
@@ -30,35 +33,41 @@ HELD_ROWS = 100_000
 TOKEN_LIMIT = 1024
 
 
-def pieces(text: str) -> Counter:
-    """How often each pre-token piece occurs in a text.
+def pieces(text: str) -> tuple[str, list[str]]:
+    """A text's first pre-token piece, and the others without the space that each starts with.
 
     A byte-level BPE tokenizer never joins text across a single space between
     two words: the space starts the second word. Cut there, the pieces' token
     counts add up to those of the text.
     """
-    words = LONE_SPACE.split(text) if WIDE_SPACE.search(text) else text.split(" ")
-    counts = Counter({f" {word}": n for word, n in Counter(words[1:]).items()})
-    if words[0]:
-        counts[words[0]] += 1
-    return counts
+    first, *others = LONE_SPACE.split(text) if WIDE_SPACE.search(text) else text.split(" ")
+    return first, others
 
 
 def piece_frequencies(docs: DataFrame) -> DataFrame:
     """``(piece, frequency)`` over all texts."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        firsts: Counter = Counter()
         held: Counter = Counter()
+
+        def counted() -> pa.RecordBatch:
+            firsts.pop("", None)
+            found = [*firsts, *(f" {word}" for word in held)], [*firsts.values(), *held.values()]
+            firsts.clear()
+            held.clear()
+            return pa.record_batch([pa.array(found[0], pa.string()), pa.array(found[1], pa.int64())], ["piece", "frequency"])
+
         for batch in batches:
-            for text in batch["text"]:
-                held.update(pieces(text))
-                if len(held) >= HELD_PIECES:
-                    yield pd.DataFrame({"piece": held.keys(), "frequency": held.values()})
-                    held.clear()
-        if held:
-            yield pd.DataFrame({"piece": held.keys(), "frequency": held.values()})
-
-    counts = docs.where(F.col("text").isNotNull()).select("text").mapInPandas(run, "piece string, frequency bigint")
+            for text in batch["text"].to_pylist():
+                first, others = pieces(text)
+                firsts[first] += 1
+                held.update(others)
+                if len(firsts) + len(held) >= HELD_PIECES:
+                    yield counted()
+        yield counted()
+
+    counts = docs.where(F.col("text").isNotNull()).select("text").mapInArrow(run, "piece string, frequency bigint")
     return counts.groupBy("piece").agg(F.sum("frequency").alias("frequency"))
 
 
@@ -72,7 +81,7 @@ def with_tokens(table: DataFrame, tokenizer_file: str) -> DataFrame:
     with open(tokenizer_file, encoding="utf-8") as file:
         model = table.sparkSession.sparkContext.broadcast(file.read())
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark runs a task on every core already; threads of the tokenizer's own would only take memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -81,12 +90,14 @@ def with_tokens(table: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in batches:
-            tokens: list[int] = []
-            for at in range(0, len(batch), 1000):
-                tokens += map(len, tokenizer.encode_batch(batch["piece"].iloc[at : at + 1000].tolist(), add_special_tokens=False))
-            yield batch.assign(tokens=tokens)
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                # Encoded as the words of one text, pieces share one result, which names each token's word.
+                words = tokenizer.encode(part["piece"].to_pylist(), is_pretokenized=True, add_special_tokens=False).word_ids
+                tokens = np.bincount(np.array(words, np.int64), minlength=part.num_rows)
+                yield part.append_column("tokens", pa.array(tokens, pa.int64()))
 
-    return table.mapInPandas(run, "piece string, frequency bigint, tokens bigint")
+    return table.mapInArrow(run, "piece string, frequency bigint, tokens bigint")
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT) -> DataFrame:
@@ -102,34 +113,52 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT)
     bound_batches(docs.sparkSession)
     table = written(with_tokens(piece_frequencies(docs), tokenizer_file), "pieces")
     total = table.agg(F.sum("frequency")).first()[0] or 0
-    frequent = table.where(F.col("frequency") >= max(1.0, total * FREQUENT_SHARE)).select("piece", "tokens").toPandas()
-    known = docs.sparkSession.sparkContext.broadcast(dict(zip(frequent["piece"], frequent["tokens"].tolist())))
+    frequent = table.where(F.col("frequency") >= max(1.0, total * FREQUENT_SHARE)).select("piece", "tokens").toArrow()
+    at_start: dict[str, int] = {}
+    after_space: dict[str, int] = {}
+    for part in frequent.to_batches():
+        for piece, n in zip(part["piece"].to_pylist(), part["tokens"].to_pylist()):
+            if SPACED_WORD.match(piece):
+                after_space[piece[1:]] = n
+            else:
+                at_start[piece] = n
+    known = docs.sparkSession.sparkContext.broadcast((at_start, after_space))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at_start, after_space = known.value
+
+        def more(rows: list, rare: list, times: list) -> pa.RecordBatch:
+            none = pa.nulls(len(rows), kind), *[pa.array(repeat(0, len(rows)), pa.int64())] * 2
+            return pa.record_batch([pa.array(rows, pa.int64()), *none, pa.array(rare, pa.string()), pa.array(times, pa.int64())], names)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens_of = known.value
         for batch in batches:
-            sums, rows, rare, times = [], [], [], []
-            for row, text in zip(batch["row"], batch["text"]):
-                tokens = 0
-                for piece, n in pieces(text or "").items():
-                    if (each := tokens_of.get(piece)) is not None:
-                        tokens += n * each
-                    else:
-                        rows.append(row)
-                        rare.append(piece)
-                        times.append(n)
-                sums.append(tokens)
+            kind = batch["doc_id"].type
+            sums, own, own_times, rows, rare, times = [], [], [], [], [], []
+            for row, text in zip(batch["row"].to_pylist(), batch["text"].to_pylist()):
+                first, others = pieces(text or "")
+                found = Counter(f" {word}" for word in filterfalse(after_space.__contains__, others))
+                if first and first not in at_start:
+                    found[first] += 1
+                sums.append(at_start.get(first, 0) + sum(map(after_space.get, others, repeat(0))))
+                # A document's own row carries one of its rare pieces. Without any it takes
+                # its number, zero times, so that such rows do not all meet in one task.
+                piece, n = found.popitem() if found else (str(row), 0)
+                own.append(piece)
+                own_times.append(n)
+                rows += repeat(row, len(found))
+                rare += found
+                times += found.values()
                 if len(rows) >= HELD_ROWS:
-                    yield pd.DataFrame({"row": rows, "doc_id": None, "n_bytes": 0, "known": 0, "piece": rare, "times": times})
+                    yield more(rows, rare, times)
                     rows, rare, times = [], [], []
-            yield pd.DataFrame({"row": batch["row"], "doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "known": sums, "piece": None, "times": 0})
+            yield pa.record_batch([batch["row"], batch["doc_id"], batch["n_bytes"], pa.array(sums, pa.int64()), pa.array(own, pa.string()), pa.array(own_times, pa.int64())], names)
             if rows:
-                yield pd.DataFrame({"row": rows, "doc_id": None, "n_bytes": 0, "known": 0, "piece": rare, "times": times})
+                yield more(rows, rare, times)
 
     ids = docs.schema["doc_id"].dataType.simpleString()
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), "text")
-    parts = numbered.mapInPandas(run, f"row bigint, doc_id {ids}, n_bytes bigint, known bigint, piece string, times bigint")
-    # The row of a document itself has no piece and finds no partner.
+    names = ["row", "doc_id", "n_bytes", "known", "piece", "times"]
+    parts = numbered.mapInArrow(run, f"row bigint, doc_id {ids}, n_bytes bigint, known bigint, piece string, times bigint")
     joined = parts.join(table.select("piece", "tokens"), "piece", "left")
     tokens = F.sum(F.col("known") + F.col("times") * F.coalesce("tokens", F.lit(0)))
     return joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("n_bytes").alias("n_bytes"), tokens.alias("n_tokens")).select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

@@ -21,7 +21,7 @@ from ledgerline.llm.mixing import mix_sources, temperature_weights
 from ledgerline.llm.ngram_model import train as train_ngrams
 from ledgerline.llm.quality import quality_verdicts
 from ledgerline.llm.sharding import shard_by_bytes
-from ledgerline.llm.token_counts import token_counts
+from ledgerline.llm.token_counts import pieces, token_counts
 from ledgerline.llm.toxicity import BlockMaxIndex, toxicity_scores
 from ledgerline.llm.toxicity import train as train_toxicity
 from tests.llm.conftest import sentence
@@ -85,6 +85,20 @@ def test_token_counts_match_the_tokenizer(docs, no_docs):
     assert token_counts(no_docs, path).collect() == []
 
 
+def test_token_counts_of_texts_with_odd_spaces(spark, capsys):
+    # Made-up texts: spaces at the ends and beside other white space, a special string, nulls and repeated rows.
+    texts = [" a", "a ", " ", "  ", "  a b", "a  b c", "a \n b\n\nc d", "a\xa0 b", "no_space", "", None, "to <|endoftext|> end", "a b", "a b"]
+    docs = spark.createDataFrame([(i // 2 or None, text) for i, text in enumerate(texts)], "doc_id int, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    counts = token_counts(docs, path)
+    want = Counter((r.doc_id, len(tokenizer.encode(r.text or "", add_special_tokens=False))) for r in docs.collect())
+    assert Counter((r.doc_id, r.n_tokens) for r in counts.collect()) == want
+    assert pieces("a b b") == ("a", ["b", "b"]) and pieces("  a b ") == ("  a", ["b", ""])
+    counts.explain()
+    assert "MapInPandas" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("shards", [1, 3, 8])
 def test_shards_have_equal_bytes_and_gapless_slots(docs, shards):
     found = shard_by_bytes(docs, shards).collect()
