@@ -50,9 +50,7 @@ def add_to_summary(spark: SparkSession, folder: str, batch_id: int, keys: list[s
     they are now and as they were; every other row keeps its place in the sums.
     """
     counts = [c for c in gained.columns if c not in keys]
-    before = read_batches(spark, folder, T.StructType([*gained.schema, T.StructField("batch", T.LongType())])).where(F.col("batch") < batch_id)
-    latest = before.groupBy("batch").count().agg(F.max("batch").alias("latest"))
-    before = before.join(F.broadcast(latest), F.col("batch") == F.col("latest")).select(*gained.columns)
+    before = read_batches(spark, folder, T.StructType([*gained.schema, T.StructField("batch", T.LongType())])).where(F.col("batch") == batch_id - 1).drop("batch")
     total = before.unionByName(gained).unionByName(lost.select(*keys, *[(-F.col(c)).alias(c) for c in counts])).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
     write_batch(total.select(*gained.columns), folder, batch_id)
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from ledgerline.plans import ledger_reads, reporting, tracking
 from ledgerline.sources.batches import read_batches, write_batch
-from ledgerline.streaming.common import state_before
+from ledgerline.streaming.common import add_to_summary, state_before
 
 
 def plan_text(df, capsys) -> str:
@@ -56,3 +56,13 @@ def test_a_whole_state_is_read_as_it_is(spark, scratch, capsys):
     first, second = (state_before(spark, f"{scratch}/state", "key string, n int", "key", n) for n in (1, 2))
     assert "Exchange" not in plan_text(first, capsys) and "PushedFilters: [IsNotNull(n), GreaterThan(n,1)]" in plan_text(first.where("n > 1"), capsys)
     assert sorted(map(tuple, first.collect())) == [("a", 1), ("b", 1)] and sorted(map(tuple, second.collect())) == [("a", 1), ("b", 2)]
+
+
+def test_a_summary_goes_on_from_the_batch_before_alone(spark, scratch):
+    folder, counts = f"{scratch}/summary", "owner string, n bigint"
+    # Made up: reading this batch as counts would fail.
+    write_batch(spark.createDataFrame([("a", "not a number")], "owner string, n string"), folder, 0)
+    write_batch(spark.createDataFrame([("a", 5), (None, 2)], counts), folder, 1)
+    gained, lost = spark.createDataFrame([("a", 2), (None, 1), ("b", 1)], counts), spark.createDataFrame([("a", 1)], counts)
+    add_to_summary(spark, folder, 2, ["owner"], gained, lost)
+    assert {tuple(r) for r in spark.read.parquet(f"{folder}/batch=2").collect()} == {("a", 6), (None, 3), ("b", 1)}
